@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for the queries it can state."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
