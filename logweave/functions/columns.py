@@ -18,7 +18,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove whitespace (Python's definition) from both ends."""
-    return F.regexp_replace(col_of(c), rf"^{P.WS}+|{P.WS}+\z", "")
+    return F.btrim(col_of(c), F.lit(P.WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

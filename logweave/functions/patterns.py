@@ -9,6 +9,8 @@ so the same text serves the SQL checks). They end with ``\\z`` rather than
 # TAB, LF, VT, FF, CR, U+001C..U+001F, SPACE, U+0085 (NEL), U+00A0 (NBSP).
 WHITESPACE_CLASS = r"\x09-\x0D\x1C-\x20\x85\xA0"
 WS = f"[{WHITESPACE_CLASS}]"
+# The same characters as a plain string, for trimming without a regex.
+WHITESPACE_CHARS = "".join(chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0])
 TOKEN = f"[^{WHITESPACE_CLASS}]+"
 
 # Joins captured groups inside one string. A private-use character cannot

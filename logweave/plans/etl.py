@@ -10,8 +10,8 @@ Three run shapes share one plan:
   empty date and hour -1 and are dropped by the queries' key checks.
 
 Lines are parsed once: one write of the parsed lines (partitioned by
-validity, so
-each side is read by partition pruning) feeds the quarantine, the staged records and all queries.
+validity, so each side is read by partition pruning) feeds the
+quarantine, the staged records and all queries.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from logweave.sources import quarantine as qsink
 from logweave.sources import store as store_io
 from logweave.sources import tsv
 from logweave.sources.logfiles import scan_logs_with_position
+from logweave.sources.tables import spread
 
 QUERY_NAMES = ("q1", "q2", "q3")
 DEFAULT_LABELS = {"standard": "mongodb", "all_hours": "mapreduce", "tsv_batches": "pig"}
@@ -150,7 +151,7 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
         raise ValueError(f"batch size must be at least 1, got {batch_size!r}")
     started = _now()
     # One parse of every line, written once.
-    lines = scan_logs_with_position(spark, paths, names)
+    lines = spread(scan_logs_with_position(spark, paths, names))
     parsed = parse_logs(lines)
     parsed = parsed.withColumn("reason", F.when(~F.col("is_valid"),
                                                 quality.reject_reason("raw_line")))

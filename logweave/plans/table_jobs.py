@@ -21,7 +21,7 @@ from logweave.session import new_work_dir
 from logweave.sources import quarantine as qsink
 from logweave.sources import store as store_io
 from logweave.sources import tsv
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_table, spread
 
 # Parameters of the example jobs over the stored tables.
 EXAMPLE_RUN_ID = "00000000-0000-4000-8000-000000000001"
@@ -33,7 +33,7 @@ POSITION = ["file_name", "line_number"]
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "access_lines")
+    return spread(read_table(spark, folder, "access_lines"))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:

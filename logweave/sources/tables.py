@@ -9,3 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over the session's cores when the scan gives fewer splits.
+
+    A single large row group or a few gzip files would otherwise leave the
+    line parsing to a few tasks. Inputs that already have at least one
+    split per core are returned unchanged, so large inputs pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

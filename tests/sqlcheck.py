@@ -44,5 +44,6 @@ def compare(df, con, sql, ordered: bool = False):
     a, b = rows_of_spark(df), rows_of_duck(con, sql)
     if ordered:
         return a, b, a == b
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
     return a, b, sorted(a, key=key) == sorted(b, key=key)

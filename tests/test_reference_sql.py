@@ -5,7 +5,8 @@ import os
 import pytest
 import sqlcheck
 
-from logweave.operators import parsing_sql, quality_sql, traffic_sql
+from logweave.operators import (batching_sql, feed_sql, parsing_sql, quality_sql, store_sql,
+                                 traffic_sql)
 from logweave.plans import table_jobs as J
 
 CASES = {
@@ -37,6 +38,22 @@ CASES = {
     "malformed_samples": (J.malformed_samples, quality_sql.MALFORMED_SAMPLES_SQL),
     "rejects_by_file": (J.rejects_by_file, quality_sql.REJECTS_BY_FILE_SQL),
     "malformed_rollup": (J.malformed_rollup, quality_sql.MALFORMED_ROLLUP_SQL),
+    "batch_fixed": (J.batch_fixed, batching_sql.BATCH_FIXED_SQL),
+    "batch_by_file": (J.batch_by_file, batching_sql.BATCH_BY_FILE_SQL),
+    "batch_metadata_rows": (J.batch_metadata_rows, batching_sql.BATCH_METADATA_ROWS_SQL),
+    "batch_summary": (J.batch_summary, batching_sql.BATCH_SUMMARY_SQL),
+    "resume_from_batch": (J.resume_from_batch, batching_sql.RESUME_FROM_BATCH_SQL),
+    "batch_progress": (J.batch_progress, batching_sql.BATCH_PROGRESS_SQL),
+    "batch_throughput": (J.batch_throughput, batching_sql.BATCH_THROUGHPUT_SQL),
+    "normalize_records": (J.normalize_records, feed_sql.NORMALIZE_RECORDS_SQL),
+    "drop_missing_keys": (J.drop_missing_keys, feed_sql.DROP_MISSING_KEYS_SQL),
+    "feed_daily_traffic": (J.feed_daily_traffic, feed_sql.FEED_DAILY_TRAFFIC_SQL),
+    "feed_top_resources": (J.feed_top_resources, feed_sql.FEED_TOP_RESOURCES_SQL),
+    "dedupe_feed": (J.dedupe_feed, feed_sql.DEDUPE_FEED_SQL),
+    "latest_run": (J.latest_run, store_sql.LATEST_RUN_SQL),
+    "run_history": (J.run_history, store_sql.RUN_HISTORY_SQL),
+    "compare_runs": (J.compare_runs, store_sql.COMPARE_RUNS_SQL),
+    "run_report": (J.run_report, store_sql.RUN_REPORT_SQL),
 }
 
 
