@@ -31,7 +31,8 @@ def ordered_running_sum(df: DataFrame, weight: Column | None = None, out: str =
                         chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Adds ``out`` = sum of ``weight`` over all rows up to and including this one.
 
-    With no weight every row counts 1, which gives a 1-based ordinal.
+    ``weight`` must be non-negative; with no weight every row counts 1,
+    which gives a 1-based ordinal.
     """
     file_col, line_col = order
     w_expr = F.lit(1).cast("long") if weight is None else weight.cast("long")
@@ -40,14 +41,21 @@ def ordered_running_sum(df: DataFrame, weight: Column | None = None, out: str =
     in_chunk = Window.partitionBy(file_col, "_chunk").orderBy(line_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     numbered = keyed.withColumn("_local", F.sum("_w").over(in_chunk))
-    totals = keyed.groupBy(file_col, "_chunk").agg(F.sum("_w").alias("_n"))
+    # Weights are non-negative counts, so a chunk's total is its largest
+    # running sum. Taking it from the windowed rows lets both branches share
+    # one exchange, so the input is read and parsed once.
+    totals = numbered.groupBy(file_col, "_chunk").agg(F.max("_local").alias("_n"))
     # One row per chunk: bounded by lines / chunk_rows, so one ordered task is fine.
     before = Window.orderBy(file_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(file_col, "_chunk",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, [file_col, "_chunk"])
+    # A null-safe join infers no not-null filters, so both branches keep the
+    # same plan below the window and share its exchange.
+    o = offsets.withColumnsRenamed({file_col: "_of", "_chunk": "_oc"})
+    cond = numbered[file_col].eqNullSafe(o["_of"]) & numbered["_chunk"].eqNullSafe(o["_oc"])
+    return (numbered.join(o, cond)
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_chunk", "_w", "_local", "_offset"))
+            .drop("_chunk", "_w", "_local", "_offset", "_of", "_oc"))
 
 
 def _check_size(size: int) -> None:
