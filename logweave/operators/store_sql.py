@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for views over the result store."""
 
+from logweave.operators.traffic_sql import HOURLY_ERRORS_SQL
+
 _LATEST_CTE = """newest AS (SELECT pipeline, max(started_at) AS ms FROM etl_runs GROUP BY pipeline),
 cand AS (SELECT r.pipeline, min(r.run_id) AS run_id FROM etl_runs r
          JOIN newest n ON r.pipeline = n.pipeline AND r.started_at = n.ms GROUP BY r.pipeline),
@@ -43,3 +45,85 @@ SELECT rec.run_id, rec.pipeline, rec.total_records, rec.malformed_records, rec.n
   CAST(coalesce(q3.hr, 0) AS BIGINT) AS hour_requests,
   CASE WHEN coalesce(q3.hr, 0) > 0 THEN q3.er * 100.0 / q3.hr ELSE 0.0 END AS error_rate_pct
 FROM rec LEFT JOIN m ON true, q1, q3"""
+
+TAG_RESULTS_SQL = f"""SELECT '00000000-0000-4000-8000-000000000001' AS run_id,
+  'mongodb' AS pipeline, 'q3' AS query_name, try_strptime(log_date, '%Y-%m-%d')::DATE AS log_date,
+  CAST(log_hour AS SMALLINT) AS log_hour, error_count AS error_request_count,
+  total_requests AS total_request_count, CAST(error_rate AS DECIMAL(10,6)) AS error_rate,
+  CAST(distinct_error_hosts AS INTEGER) AS distinct_error_hosts
+FROM ({HOURLY_ERRORS_SQL})"""
+
+_TABLES = ["etl_runs", "batch_metadata", "q1_daily_traffic", "q2_top_resources",
+           "q3_hourly_errors", "malformed_record_summary"]
+_CHILDREN = _TABLES[1:]
+_REQUIRED = {
+    "etl_runs": ["run_id", "pipeline", "batch_size", "total_records", "malformed_records",
+                 "num_batches", "avg_batch_size", "runtime_seconds", "started_at",
+                 "completed_at"],
+    "batch_metadata": ["run_id", "pipeline", "batch_id", "batch_size_config",
+                       "records_in_batch"],
+    "q1_daily_traffic": ["run_id", "pipeline", "query_name", "log_date", "status_code",
+                         "request_count", "total_bytes"],
+    "q2_top_resources": ["run_id", "pipeline", "query_name", "resource_path", "request_count",
+                         "total_bytes", "distinct_host_count"],
+    "q3_hourly_errors": ["run_id", "pipeline", "query_name", "log_date", "log_hour",
+                         "error_request_count", "total_request_count", "error_rate",
+                         "distinct_error_hosts"],
+    "malformed_record_summary": ["run_id", "pipeline", "total_malformed", "empty_line_count",
+                                 "missing_brackets_count", "missing_quotes_count",
+                                 "bad_timestamp_count", "bad_status_count", "bad_bytes_count",
+                                 "truncated_count", "unknown_count"],
+}
+_LIMITS = {"run_id": 64, "pipeline": 32, "query_name": 16, "resource_path": 2048}
+_BAD_DATE = ("log_date IS NOT NULL AND NOT coalesce(regexp_matches(log_date, "
+             "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND strftime(try_strptime(log_date, '%Y-%m-%d'), "
+             "'%Y-%m-%d') = log_date, false)")
+_RANGE = {"q1_daily_traffic": "NOT (status_code BETWEEN -32768 AND 32767)",
+          "q2_top_resources": "NOT (distinct_host_count BETWEEN -2147483648 AND 2147483647)",
+          "q3_hourly_errors": "NOT (log_hour BETWEEN -32768 AND 32767) OR NOT "
+                              "(distinct_error_hosts BETWEEN -2147483648 AND 2147483647)"}
+
+
+def _rule_rows(t: str) -> list[str]:
+    rows = [f"SELECT '{t}' AS table_name, 'null_required' AS rule, count(*) FILTER (WHERE "
+            + " OR ".join(f"{c} IS NULL" for c in _REQUIRED[t]) + f") AS violations FROM {t}"]
+    cols = [c for c in _LIMITS if c in _REQUIRED[t]]
+    rows.append(f"SELECT '{t}', 'too_long', count(*) FILTER (WHERE "
+                + " OR ".join(f"coalesce(length({c}) > {_LIMITS[c]}, false)" for c in cols)
+                + f") FROM {t}")
+    if t in ("q1_daily_traffic", "q3_hourly_errors"):
+        rows.append(f"SELECT '{t}', 'bad_date', count(*) FILTER (WHERE {_BAD_DATE}) FROM {t}")
+    if t in _RANGE:
+        rows.append(f"SELECT '{t}', 'out_of_range', count(*) FILTER (WHERE coalesce({_RANGE[t]}, "
+                    f"false)) FROM {t}")
+    if t == "etl_runs":
+        rows.append("SELECT 'etl_runs', 'duplicate_run_id', count(run_id) - count(DISTINCT run_id)"
+                    " FROM etl_runs")
+    else:
+        rows.append(f"SELECT '{t}', 'orphan', count(*) FROM {t} WHERE run_id IS NULL OR run_id "
+                    "NOT IN (SELECT run_id FROM etl_runs WHERE run_id IS NOT NULL)")
+    return rows
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(r for t in _TABLES for r in _rule_rows(t))
+
+_TWO_LATEST = f"""WITH {_LATEST_CTE},
+two AS (SELECT run_id, row_number() OVER (ORDER BY started_at DESC, run_id) AS k
+        FROM latest QUALIFY k <= 2),
+a AS (SELECT log_date, status_code, sum(request_count) AS r, sum(total_bytes) AS b
+      FROM q1_daily_traffic WHERE run_id = (SELECT run_id FROM two WHERE k = 1) GROUP BY ALL),
+b AS (SELECT log_date, status_code, sum(request_count) AS r, sum(total_bytes) AS b
+      FROM q1_daily_traffic WHERE run_id = (SELECT run_id FROM two WHERE k = 2) GROUP BY ALL)"""
+
+RESULT_AGREEMENT_SQL = f"""{_TWO_LATEST}
+SELECT coalesce(a.log_date, b.log_date) AS log_date,
+  coalesce(a.status_code, b.status_code) AS status_code,
+  a.r AS requests_a, b.r AS requests_b, a.b AS bytes_a, b.b AS bytes_b
+FROM a FULL JOIN b ON a.log_date = b.log_date AND a.status_code = b.status_code
+WHERE a.r IS DISTINCT FROM b.r OR a.b IS DISTINCT FROM b.b"""
+
+PURGE_RUN_SQL = f"""WITH {_LATEST_CTE},
+gone AS (SELECT run_id FROM latest ORDER BY started_at DESC, run_id, completed_at DESC LIMIT 1)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_removed FROM {t} "
+    f"WHERE run_id = (SELECT run_id FROM gone)" for t in _TABLES)

@@ -8,6 +8,7 @@ import sqlcheck
 from logweave.operators import (batching_sql, feed_sql, parsing_sql, quality_sql, store_sql,
                                  traffic_sql)
 from logweave.plans import table_jobs as J
+from logweave.sources import sources_sql
 
 CASES = {
     "parse_logs": (J.parse_logs, parsing_sql.PARSE_LOGS_SQL),
@@ -54,6 +55,15 @@ CASES = {
     "run_history": (J.run_history, store_sql.RUN_HISTORY_SQL),
     "compare_runs": (J.compare_runs, store_sql.COMPARE_RUNS_SQL),
     "run_report": (J.run_report, store_sql.RUN_REPORT_SQL),
+    "tag_results": (J.tag_results, store_sql.TAG_RESULTS_SQL),
+    "check_constraints": (J.check_constraints, store_sql.CHECK_CONSTRAINTS_SQL),
+    "result_agreement": (J.result_agreement, store_sql.RESULT_AGREEMENT_SQL),
+    "purge_run": (J.purge_run, store_sql.PURGE_RUN_SQL),
+    "stage_records": (J.stage_records, sources_sql.STAGE_RECORDS_SQL),
+    "scan_records_tsv": (J.scan_records_tsv, sources_sql.SCAN_RECORDS_TSV_SQL),
+    "write_batch_tsv": (J.write_batch_tsv, sources_sql.WRITE_BATCH_TSV_SQL),
+    "export_results": (J.export_results, sources_sql.EXPORT_RESULTS_SQL),
+    "write_quarantine": (J.write_quarantine, sources_sql.WRITE_QUARANTINE_SQL),
 }
 
 
