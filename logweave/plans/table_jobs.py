@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logweave.operators import batching, feed, parsing, quality, store_views, traffic
 from logweave.plans import etl
 from logweave.schemas import RECORD_COLUMNS, STORE_TABLES
-from logweave.session import new_work_dir
+from logweave.session import new_work_dir, remove_own_dir
 from logweave.sources import quarantine as qsink
 from logweave.sources import store as store_io
 from logweave.sources import tsv
@@ -335,12 +335,14 @@ def purge_run(spark, folder):
 
 def stage_records(spark, folder, keep: bool = False):
     path = new_work_dir(spark, "staged")
-    staged = etl.stage_records(records(spark, folder), path).cache()
-    staged.count()
-    if not keep:
-        from logweave.session import remove_own_dir
-        remove_own_dir(spark, path)
-    return staged
+    staged = etl.stage_records(records(spark, folder), path)
+    if keep:
+        return staged
+    # The rows read back outlive the table: a reliable checkpoint in the
+    # shared folder keeps them recoverable after the table is removed.
+    kept = staged.checkpoint(eager=True)
+    remove_own_dir(spark, path)
+    return kept
 
 
 def write_batch_tsv(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):

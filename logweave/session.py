@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (running totals, per-hour host keys) lives in RocksDB on
+    # local disk with changelog checkpoints, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -37,9 +42,13 @@ def shared_root(spark: SparkSession) -> str:
     setting gets a fresh folder of its own (as in tests).
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = sc.getCheckpointDir()
     if d:
         return d
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        sc.setCheckpointDir(d)
+        return sc.getCheckpointDir() or d
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
