@@ -39,7 +39,9 @@ def test_top_resources_is_top_k(spark, sf001):
 
 def test_record_windows_are_partitioned(spark, sf001):
     plan = plan_of(J.batch_fixed(spark, sf001))
-    # Records are numbered in windows partitioned by (file, chunk); the one
-    # unpartitioned window runs over per-chunk totals only.
-    assert plan.count("Window [") == 2
+    # Records are numbered in windows partitioned by (file, chunk); the only
+    # single-partition exchange feeds the window over per-chunk totals.
+    lines = plan.split("\n")
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles and all("HashAggregate" in lines[i + 1] for i in singles)
     assert "hashpartitioning(file_name" in plan
