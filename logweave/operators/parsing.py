@@ -4,7 +4,8 @@ Every rule is a built-in column expression. The line pattern is evaluated
 once per line: its capture groups come back as one array, and a generator
 (``inline`` of a one-element array) sits between that array and its uses,
 so the optimizer cannot copy the regex into each filter or projection
-that reads a field.
+that reads a field. The request is split by a plain projection instead,
+so queries that never read method, path or protocol skip its regex.
 """
 
 from __future__ import annotations
@@ -68,18 +69,20 @@ def split_request(df: DataFrame, request_col: str = "request") -> DataFrame:
     ``METHOD PATH`` or ``METHOD PATH PROTOCOL`` with single spaces split into
     fields; anything else is method ``UNKNOWN`` with the whole request as path.
     """
-    keep = df.columns
-    staged = _barrier(df, keep, _rq=C.shape_groups(request_col, P.REQUEST_SHAPE, 3))
-    rq, req = F.col("_rq"), F.col(request_col)
-    ok = F.size(rq) == 3
-    return staged.select(
-        *keep,
-        F.when(ok, _item(rq, 1)).otherwise(F.when(req.isNotNull(), F.lit("UNKNOWN")))
-        .alias("http_method"),
-        F.when(ok, _item(rq, 2)).otherwise(req).alias("resource_path"),
-        F.when(ok, _item(rq, 3)).otherwise(F.when(req.isNotNull(), F.lit("")))
-        .alias("protocol_version"),
-    )
+    req = F.col(request_col)
+    # A match becomes ["", method, path, protocol]; anything else stays one
+    # element. Each output reads the array once, so Spark evaluates the regex
+    # once when several fields are used and drops it when none is.
+    parts = F.split(F.regexp_replace(req, P.REQUEST_SHAPE,
+                                     P.FIELD_SEP + P.FIELD_SEP.join(["$1", "$2", "$3"])),
+                    P.FIELD_SEP, -1)
+    staged = df.withColumn("_rq", parts)
+    rq = F.col("_rq")
+    return staged.withColumns({
+        "http_method": F.coalesce(_item(rq, 2), F.when(req.isNotNull(), F.lit("UNKNOWN"))),
+        "resource_path": F.coalesce(_item(rq, 3), req),
+        "protocol_version": F.coalesce(_item(rq, 4), F.when(req.isNotNull(), F.lit(""))),
+    }).drop("_rq")
 
 
 def coerce_status_bytes(df: DataFrame, status_col: str = "status_text",
