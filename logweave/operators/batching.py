@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.session import shared_root
+
 DEFAULT_BATCH_SIZE = 50000
 DEFAULT_CHUNK_ROWS = 1 << 20
 
@@ -209,7 +211,9 @@ def batch_adaptive(records: DataFrame, max_bytes: int = 52428800, max_records: i
     ordinal chunk walks its batches sequentially in a grouped pandas
     function, speculatively entering at a batch start found from look-back
     rows; the entry guesses are then checked against the previous chunk's
-    exit and wrong chunks are walked again from the true entry.
+    exit in Spark, and only the chunks found wrong (normally none) get a
+    new entry and another walk. Walks are checkpointed to the shared folder
+    so each is computed once.
     """
     if max_records < 1 or max_bytes < 1:
         raise ValueError("caps must be at least 1")
@@ -278,44 +282,42 @@ def batch_adaptive(records: DataFrame, max_bytes: int = 52428800, max_records: i
         return rows[["chunk", "ordinal", "local_batch", "entry", "n_starts", "exit_start"]]
 
     def walk(entries: DataFrame) -> DataFrame:
-        joined = members.join(F.broadcast(entries), "chunk")
+        joined = members.join(entries, "chunk")
         return joined.groupBy("chunk").applyInPandas(
             lambda p: _adaptive_chunk(p, max_bytes, max_records), schema)
 
+    shared_root(spark)
     n_chunks = base.agg(F.max("own")).first()[0]
     n_chunks = 0 if n_chunks is None else int(n_chunks) + 1
     # Guess: chunk 0 enters at ordinal 1; others at the look-back start, walking
     # forward to their first batch start inside the chunk.
-    guesses = {k: (1 if k == 0 else max(1, k * chunk + 1 - look)) for k in range(n_chunks)}
-    result = None
+    entries = spark.range(n_chunks).select(
+        F.col("id").alias("chunk"),
+        F.when(F.col("id") == 0, F.lit(1)).otherwise(
+            F.greatest(F.lit(1), F.col("id") * chunk + 1 - look)).cast("long").alias("entry"))
+    by_chunk = Window.orderBy("chunk")
     for _ in range(n_chunks + 1):
-        entries = spark.createDataFrame(sorted(guesses.items()), "chunk long, entry long")
-        walked = walk(entries)
-        facts = (walked.groupBy("chunk").agg(F.first("n_starts").alias("n_starts"),
-                                             F.first("exit_start").alias("exit_start"),
-                                             F.min(F.when(F.col("local_batch") > 0,
-                                                          F.col("ordinal"))).alias("first_start"))
-                 .orderBy("chunk").collect())
-        # One row per chunk: the fix-up loop works on chunk facts, never on records.
-        fixes = {}
-        prev_exit = None
-        for r in facts:
-            if r.chunk > 0 and prev_exit is not None and prev_exit != -1 \
-                    and r.first_start != prev_exit:
-                fixes[r.chunk] = prev_exit
-            prev_exit = r.exit_start
-        result = (walked, facts)
-        if not fixes:
+        # Written once: the check below and the final ids both read it.
+        walked = walk(entries).checkpoint(eager=True)
+        facts = walked.groupBy("chunk").agg(
+            F.first("n_starts").alias("n_starts"), F.first("exit_start").alias("exit_start"),
+            F.min(F.when(F.col("local_batch") > 0, F.col("ordinal"))).alias("first_start"))
+        # A chunk is right when its first start is where the previous chunk
+        # left off; by induction from chunk 0 all are right when none differs.
+        prev = F.lag("exit_start").over(by_chunk)
+        wrong = (facts.withColumn("prev_exit", prev)
+                 .where((F.col("chunk") > 0) & (F.col("prev_exit") != -1)
+                        & (F.col("first_start").isNull()
+                           | (F.col("first_start") != F.col("prev_exit"))))
+                 .select("chunk", F.col("prev_exit").alias("entry"))).checkpoint(eager=True)
+        if wrong.limit(1).count() == 0:
             break
-        guesses.update(fixes)
-    walked, facts = result
-    offsets = []
-    acc = 0
-    for r in facts:
-        offsets.append((r.chunk, acc))
-        acc += r.n_starts
-    off = spark.createDataFrame(offsets, "chunk long, boff long")
-    ids = (walked.join(F.broadcast(off), "chunk")
+        entries = (entries.join(wrong.select("chunk"), "chunk", "left_anti")
+                   .unionByName(wrong).checkpoint(eager=True))
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = facts.select("chunk", F.coalesce(F.sum("n_starts").over(before), F.lit(0))
+                           .alias("boff"))
+    ids = (walked.join(offsets, "chunk")
            .select("ordinal", (F.col("boff") + F.col("local_batch")).cast("int")
                    .alias("batch_id")))
     return numbered.join(ids, "ordinal").drop("w", "ordinal")
