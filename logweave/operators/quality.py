@@ -10,7 +10,6 @@ from logweave.functions import patterns as P
 from logweave.schemas import REASONS, SUMMARY_COUNT_COLUMNS
 
 REASON_NAMES = [r for r, _ in REASONS]
-REASON_COLUMN = dict(REASONS)
 
 
 def reject_reason(line_col: str = "raw_line"):
@@ -93,11 +92,6 @@ def malformed_summary(classified: DataFrame, sample_size: int = 5,
                                            "sample_lines")
 
 
-def unknown_only_summary(classified: DataFrame, sample_size: int = 5) -> DataFrame:
-    """The summary form that files every reject under ``unknown``."""
-    return malformed_summary(classified.withColumn("reason", F.lit("unknown")), sample_size)
-
-
 def malformed_rollup(summary: DataFrame) -> DataFrame:
     """Report view: counts folded into five groups plus three 80-character samples."""
     decoded = F.from_json("sample_lines", "array<string>", {"mode": "PERMISSIVE"})

@@ -27,7 +27,7 @@ from logweave.functions.columns import is_calendar_date, ratio_half_even
 from logweave.operators import batching, quality, store_views, traffic
 from logweave.operators.parsing import parse_logs
 from logweave.schemas import RECORD_COLUMNS, STORE_WRITE_ORDER
-from logweave.session import remove_own_dir
+from logweave.session import path_exists, remove_own_dir
 from logweave.sources import quarantine as qsink
 from logweave.sources import store as store_io
 from logweave.sources import tsv
@@ -150,6 +150,9 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
     if not by_file and (batch_size is None or batch_size < 1):
         raise ValueError(f"batch size must be at least 1, got {batch_size!r}")
     started = _now()
+    # Working folders that this run creates, and so may remove afterwards.
+    made = [os.path.join(work_root, d) for d in ("parsed_lines", "staged", "batches")]
+    made = [d for d in made if not path_exists(spark, d)]
     # One parse of every line, written once.
     lines = spread(scan_logs_with_position(spark, paths, names))
     parsed = parse_logs(lines)
@@ -209,7 +212,7 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
                 if bad:
                     raise ValueError(f"{q} holds a log_date that is not a calendar date; "
                                      "nothing was written")
-        tagged = {f"{q}": store_views.tag_results(df, run_id, label, q)
+        tagged = {q: store_views.tag_results(df, run_id, label, q)
                   for q, df in results.items()}
         summary = quality.malformed_summary(rejects)
         children = {
@@ -221,9 +224,7 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
             "malformed_record_summary": summary.select(
                 F.lit(run_id).alias("run_id"), F.lit(label).alias("pipeline"), "*"),
         }
-        written = write_result_store({k: v for k, v in children.items() if v is not None},
-                                     store_root)
-        del written
+        write_result_store({k: v for k, v in children.items() if v is not None}, store_root)
         completed = _now()
         record = run_record(stats, batches, run_id, label,
                             -1 if by_file else batch_size, started, completed,
@@ -234,4 +235,5 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
         return out
     finally:
         if not keep_staged:
-            remove_own_dir(spark, lines_path)
+            for d in made:
+                remove_own_dir(spark, d)

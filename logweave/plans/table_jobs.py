@@ -9,7 +9,6 @@ fresh folder in the session's shared working root.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -394,6 +393,3 @@ def write_result_store(spark, folder):
     }
     return etl.write_result_store(tables, new_work_dir(spark, "store"))
 
-
-def table_folder_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
