@@ -14,6 +14,7 @@ REC = ("file_name string, line_number long, host string, log_date string, log_ho
 
 
 def recs(spark, rows):
+    """Records made up for the test, numbered in one file."""
     return spark.createDataFrame(
         [("f", i + 1, *r) for i, r in enumerate(rows)], REC)
 
@@ -284,6 +285,7 @@ def test_result_agreement(spark):
 
 def test_normalize_records(spark):
     from logweave.operators.feed import normalize_records
+    # Feed deliveries made up for the test, one per alias combination.
     rows = [(1, None, "1.2.3.4", "07/mar/2026:01:02:03 -0400", None, "", "GET", None, "/a",
              None, 0, 404, None, 0, 7),
             (2, "h", None, "2026-03-07 10:00:00", None, None, None, "", "", "HTTP/1.0", None,
