@@ -66,11 +66,9 @@ def derive_date_hour(spark, folder):
 
 
 def split_request(spark, folder):
-    fields = parsing.line_fields(lines(spark, folder))
-    valid = parsing.parse_logs(lines(spark, folder)).where("is_valid").select(*POSITION)
-    req = fields.join(valid, POSITION, "left_semi").select(*POSITION, "request")
-    return parsing.split_request(req, "request").select(
-        *POSITION, "http_method", "resource_path", "protocol_version")
+    # parse_logs applies split_request to each line's request text.
+    return records(spark, folder).select(*POSITION, "http_method", "resource_path",
+                                         "protocol_version")
 
 
 def coerce_status_bytes(spark, folder):
