@@ -117,7 +117,7 @@ def purge_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> Dat
     for name in STORE_WRITE_ORDER:
         df = store_io.read_store_table(spark, root, name)
         removed = df.where(F.col("run_id").eqNullSafe(F.lit(run_id))).count()
-        df.where(~F.col("run_id").eqNullSafe(F.lit(run_id))).write.mode("overwrite") \
+        df.where(~F.col("run_id").eqNullSafe(F.lit(run_id))).write.mode("errorifexists") \
             .parquet(store_io.table_path(out_root, name))
         counts.append((name, removed))
     return spark.createDataFrame(counts, "table_name string, rows_removed long")
@@ -186,7 +186,9 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
             tsv_path = os.path.join(work_root, "batches")
             dated = records.withColumns(dict(zip(("log_date", "log_hour"),
                                                  _calendar_time("timestamp"))))
-            tsv.write_batch_tsv(batching.batch_fixed(dated, batch_size), tsv_path)
+            # Staging of a fresh run replaces the previous run's batch files.
+            tsv.write_batch_tsv(batching.batch_fixed(dated, batch_size), tsv_path,
+                                mode="overwrite")
             query_rows = tsv.scan_records_tsv(spark, tsv_path)
         else:
             query_rows = stage_records(records, os.path.join(work_root, "staged"))

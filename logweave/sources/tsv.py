@@ -26,17 +26,18 @@ TSV_OPTIONS = {
 CORRUPT = "_corrupt_record"
 
 
-def write_batch_tsv(batched: DataFrame, path: str) -> DataFrame:
+def write_batch_tsv(batched: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Writes one tab-separated text file per batch under ``path/batch_id=N``.
 
     Batches are hash-partitioned on their id so each batch is written by
-    exactly one task (a batch is bounded by its configured size). Returns
+    exactly one task (a batch is bounded by its configured size). An
+    existing ``path`` is an error unless ``mode`` says otherwise. Returns
     the lines written per batch, counted from the files themselves.
     """
     if "protocol" not in batched.columns:
         batched = batched.withColumnRenamed("protocol_version", "protocol")
     out = batched.select(*TSV_COLUMNS, "batch_id")
-    (out.repartition("batch_id").write.mode("overwrite").options(**TSV_OPTIONS)
+    (out.repartition("batch_id").write.mode(mode).options(**TSV_OPTIONS)
      .partitionBy("batch_id").csv(path))
     spark = batched.sparkSession
     written = spark.read.text(path)
@@ -61,7 +62,7 @@ def export_results(result: DataFrame, path: str, sep: str = "\t") -> DataFrame:
 
     Returns the written lines read back.
     """
-    result.write.mode("overwrite").options(sep=sep, header="false", quote="",
+    result.write.mode("errorifexists").options(sep=sep, header="false", quote="",
                                            ignoreLeadingWhiteSpace="false",
                                            ignoreTrailingWhiteSpace="false").csv(path)
     spark = result.sparkSession

@@ -9,14 +9,16 @@ micro-batch cannot double count:
 * staged records and quarantined rejects go through the file sink, whose
   commit log makes each micro-batch visible exactly once;
 * running aggregates are kept in Spark's state store and every changed
-  key is written per micro-batch to ``epoch=<id>``, overwritten if that
-  micro-batch is replayed. The current value of a key is its row in the
-  newest epoch.
+  key is written per micro-batch to ``epoch=<id>/attempt=<uuid>``; a
+  replayed micro-batch adds an identical attempt, and readers take one
+  attempt per epoch. The current value of a key is its row in the newest
+  epoch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from logweave.functions.columns import ratio_half_even
 from logweave.operators import quality, traffic
 from logweave.operators.parsing import parse_logs
 from logweave.schemas import QUARANTINE, RECORD_COLUMNS
-from logweave.sources.logfiles import _latin1, qualify
+from logweave.sources.logfiles import latin1_text, qualify
 
 MAX_FILES_PER_TRIGGER = 64
 
@@ -39,7 +41,7 @@ def stream_lines(spark: SparkSession, log_dir: str) -> DataFrame:
            .load(log_dir))
     path = F.col("_metadata.file_path")
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
-    return raw.select(rel.alias("file_name"), _latin1().alias("raw_line"))
+    return raw.select(rel.alias("file_name"), latin1_text().alias("raw_line"))
 
 
 def _run(query) -> None:
@@ -76,14 +78,20 @@ def streaming_quarantine(spark: SparkSession, log_dir: str, quarantine_path: str
 
 def _changelog_writer(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch_id}"))
+        # A replayed micro-batch writes the same rows again under a new
+        # attempt; readers take one attempt per epoch, so nothing is deleted.
+        target = os.path.join(path, f"epoch={epoch_id}", f"attempt=a{uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").parquet(target)
     return write
 
 
 def current_values(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the newest epoch that changed it."""
+    """Each key's row from the newest epoch that changed it (one attempt per epoch)."""
     log = spark.read.parquet(changelog)
-    values = [c for c in log.columns if c not in keys and c != "epoch"]
+    one = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    # One row per micro-batch: a small, known-size table.
+    log = log.join(F.broadcast(one), ["epoch", "attempt"], "left_semi")
+    values = [c for c in log.columns if c not in keys and c not in ("epoch", "attempt")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
     return newest.select(*keys, "v.*")
 
