@@ -160,23 +160,25 @@ def batch_progress(parsed: DataFrame, size: int = DEFAULT_BATCH_SIZE,
     record follows it, and trailing rejects toward the final batch.
     """
     _check_size(size)
-    files = parsed.select("file_name").distinct().select(
-        "file_name", F.row_number().over(Window.orderBy("file_name")).cast("int")
-        .alias("file_idx"))
     run = ordered_running_sum(parsed, F.col("is_valid").cast("int"), "valid_upto",
                               chunk_rows=chunk_rows)
     run = run.withColumn("batch_id", F.when(
         F.col("is_valid"), int_div(F.col("valid_upto") - 1, size) + 1).otherwise(
         int_div(F.col("valid_upto"), size) + 1).cast("int"))
-    total_valid = parsed.agg(F.count_if("is_valid").alias("v"))
-    nb = total_valid.select(int_div(F.col("v") + F.lit(size - 1), size).cast("int").alias("nb"),
-                            "v")
-    per = (run.groupBy("batch_id")
-           .agg(F.max_by(F.struct("file_name", "line_number"),
-                         F.when(F.col("is_valid"), F.struct("file_name", "line_number")))
-                .alias("last"),
-                F.count_if("is_valid").alias("valid_n"),
-                F.count_if(~F.col("is_valid")).alias("reject_n")))
+    # One pass over the lines into one row per (batch, file); the file list,
+    # the batch count and each batch's last record all come from this table.
+    pb = (run.groupBy("batch_id", "file_name")
+          .agg(F.count_if("is_valid").alias("v"), F.count_if(~F.col("is_valid")).alias("r"),
+               F.max(F.when(F.col("is_valid"), F.col("line_number"))).alias("last_line")))
+    files = pb.select("file_name").distinct().select(
+        "file_name", F.row_number().over(Window.orderBy("file_name")).cast("int")
+        .alias("file_idx"))
+    nb = pb.agg(int_div(F.coalesce(F.sum("v"), F.lit(0)) + F.lit(size - 1), size).cast("int")
+                .alias("nb"))
+    per = (pb.groupBy("batch_id")
+           .agg(F.max_by(F.struct(F.col("file_name"), F.col("last_line").alias("line_number")),
+                         F.when(F.col("v") > 0, F.col("file_name"))).alias("last"),
+                F.sum("v").alias("valid_n"), F.sum("r").alias("reject_n")))
     # Rejects after the last valid record fall past the final batch; fold them in.
     per = per.crossJoin(nb).withColumn("bid", F.least(F.col("batch_id"), F.col("nb")))
     per = (per.groupBy("bid").agg(
