@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +20,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        # Hashing the row is deterministic on retry without the sort that
-        # round-robin repartitioning needs for the same guarantee.
-        return df.repartition(target, *[F.col(c) for c in df.columns])
+        # Round-robin references no column, so later projections still
+        # prune the scan to the columns a query reads.
+        return df.repartition(target)
     return df
