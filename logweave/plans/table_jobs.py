@@ -32,7 +32,8 @@ POSITION = ["file_name", "line_number"]
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "access_lines"))
+    # Every job over the lines parses raw_line, so hashing on it prunes nothing.
+    return spread(read_table(spark, folder, "access_lines"), "raw_line")
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,16 +11,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spreads rows over the session's cores when the scan gives fewer splits.
 
     A single large row group or a few gzip files would otherwise leave the
     line parsing to a few tasks. Inputs that already have at least one
     split per core are returned unchanged, so large inputs pay no shuffle.
+    With ``keys`` rows are hashed on those columns (deterministic on retry
+    without a sort, and columns the query reads anyway keep the scan
+    pruned); without, they are dealt round-robin.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        # Round-robin references no column, so later projections still
-        # prune the scan to the columns a query reads.
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if keys:
+        return df.repartition(target, *keys)
+    return df.repartition(target)
