@@ -137,3 +137,11 @@ def test_staged_records_replace_earlier_content(spark, tmp_dir):
     assert len(again) == 1
     both = etl.stage_records(recs, path).collect()
     assert sorted(r.resource_path for r in both) == ["", "/"]
+
+
+def test_positions_without_broadcast(spark, tmp_dir):
+    paths = write_files(tmp_dir)
+    names = ["s1/access_log.1.gz", "s1/access_log.2", "empty.log"]
+    small = logfiles.scan_logs_with_position(spark, paths, names, max_broadcast_splits=0)
+    plain = logfiles.scan_logs_with_position(spark, paths, names)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, plain.collect()))

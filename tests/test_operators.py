@@ -357,3 +357,14 @@ def test_overall_error_rate_ratio_of_sums(spark):
     got = {r.run_id: r.error_rate_pct for r in traffic.overall_error_rate(q3).collect()}
     assert got == {"r": 4.0, "z": 0.0}
     assert F is not None
+
+
+def test_batch_adaptive_fixes_wrong_entry_guesses(spark):
+    # Equal weights keep a walk that starts off-phase off-phase for ever, so
+    # several chunk entry guesses are wrong and must be walked again.
+    rows = [("f", i + 1, "h", "/" + "x" * 16) for i in range(100)]  # weight 82 each
+    df = spark.createDataFrame(rows, "file_name string, line_number long, host string, "
+                               "resource_path string")
+    got = sorted(batching.batch_adaptive(df, 200, 5, chunk_records=16)
+                 .select("line_number", "batch_id").collect())
+    assert [b for _, b in got] == adaptive_model([82] * 100, 200, 5)
