@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logweave.functions.columns import is_calendar_date, ratio_half_even
 from logweave.operators import batching, quality, store_views, traffic
 from logweave.operators.parsing import parse_logs
-from logweave.schemas import RECORD_COLUMNS, STORE_WRITE_ORDER
+from logweave.schemas import RECORD, RECORD_COLUMNS, STORE_WRITE_ORDER
 from logweave.session import path_exists, remove_own_dir
 from logweave.sources import quarantine as qsink
 from logweave.sources import store as store_io
@@ -63,7 +63,6 @@ def _now() -> dt.datetime:
 def stage_records(records: DataFrame, path: str) -> DataFrame:
     """Writes records once (replacing earlier content) and reads them back typed."""
     records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(path)
-    from logweave.schemas import RECORD
     return records.sparkSession.read.schema(RECORD).parquet(path)
 
 
