@@ -196,8 +196,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = written(docs.mapInArrow(describe, "doc_id long, n long, node long, firsts array<long>"), "incidence")
     entries = found.select("node", "n", F.explode("firsts").alias("gram"))
     columns = entries.groupBy("gram").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
+    columns = written(columns.select("gram"), "columns")
     # Copies of one set are a single node here.
-    entries = written(entries.join(columns.select("gram"), "gram", "left_semi").distinct(), "entries")
+    entries = written(entries.join(columns, "gram", "left_semi").distinct(), "entries")
     pivots = written(entries.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("pivot"))
                      .select("gram", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n")), "pivots")
 
