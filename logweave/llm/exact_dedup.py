@@ -47,6 +47,7 @@ def text_names(rows: DataFrame, texts: DataFrame, block_chars: int) -> DataFrame
     names = names.groupBy("digest").agg(F.min("name").alias("name"), F.count("*").alias("blocks"))
     names = names.select("digest", F.when(F.col("blocks") == 1, F.col("name")).otherwise(
         F.raise_error(F.lit("two different blocks share a digest"))).cast("long").alias("name"))
+    names = written(names, "names")
 
     items = rows.select("row_no", F.size("digests").alias("left"), F.posexplode("digests").alias("place", "digest"))
     items = written(items.join(names, "digest").select("row_no", "left", "place", "name"), "items")
