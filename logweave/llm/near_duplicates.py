@@ -10,8 +10,9 @@ that can hold a similar pair are worked out:
    entries of the matrix take part in the search.
 2. In every column (n-gram) each document is paired with the column's pivot,
    so a group of m copies gives about m pairs and not m * m.
-3. The overlaps of these pairs are accumulated over their whole n-gram sets.
-   Pairs whose sizes rule out the similarity are dropped before that.
+3. The overlaps of these pairs are accumulated, first over the entries of the
+   search and, where the sizes of both sets still allow the similarity, over
+   the whole sets.
 4. Documents that did not end in their pivot's component are then paired with
    every other component's documents in the column. What is left out are only
    pairs that are already connected, so the components are exact.
@@ -128,6 +129,21 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction) -> DataFra
     return pairs.join(a, "a").join(b, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(product, "a long, b long")
 
 
+def promising_pairs(pairs: DataFrame, found: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can still be similar by the overlap of their first n-grams.
+
+    Of two sets, all common n-grams up to where the first of the two parts
+    ends are counted; behind it lie at most ``ceil(t * n) - 1`` more.
+    """
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    firsts = written(found.join(heads.join(nodes, "node"), ["node", "doc_id"]).select("node", "n", "firsts"), "firsts")
+    side = lambda x: firsts.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("firsts").alias(f"{x}_firsts"))
+    behind = F.ceil(F.greatest("a_n", "b_n") * percent / F.lit(100)) - 1
+    most = F.size(F.array_intersect("a_firsts", "b_firsts")) + behind
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b"))
+
+
 def needed_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """(node, grams) of at least the documents in ``nodes`` (doc_id, node).
 
@@ -194,33 +210,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "node", "firsts"])
 
     found = written(docs.mapInArrow(describe, "doc_id long, n long, node long, firsts array<long>"), "incidence")
-    entries = found.select("node", "n", F.explode("firsts").alias("gram"))
+    heads = written(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "heads")
+    entries = found.select("node", "n", F.posexplode("firsts").alias("place", "gram"))
     columns = entries.groupBy("gram").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
     columns = written(columns.select("gram"), "columns")
-    # Copies of one set are a single node here.
+    # Copies of one set are a single node here. What is left of a set from the n-gram on bounds the overlap.
+    entries = entries.select("gram", "node", "n", (F.col("n") - F.col("place")).alias("left"))
     entries = written(entries.join(columns, "gram", "left_semi").distinct(), "entries")
-    pivots = written(entries.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("pivot"))
-                     .select("gram", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n")), "pivots")
-
-    could = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    tried = written(entries.join(pivots, "gram").where("node <> pivot").where(could(F.col("n"), F.col("pivot_n")))
-                    .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    ids = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = needed_sets(docs, written(ids.join(entries.select("node").distinct(), "node"), "nodes"), size)
-    links = written(similar_pairs(tried, sets, alike), "links")
-
+    pivots = written(entries.groupBy("gram").agg(F.min(F.struct("node", "n", "left")).alias("pivot")).select(
+        "gram", F.col("pivot.node").alias("a"), F.col("pivot.n").alias("m"), F.col("pivot.left").alias("room")), "pivots")
+    could = F.least("left", "room") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        pairs = written(promising_pairs(pairs, found, heads, percent), "promising")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        sets = needed_sets(docs, written(heads.join(nodes, "node"), "nodes"), size)
+        return written(similar_pairs(pairs, sets, alike), "links")
+
+    tried = written(entries.join(pivots, "gram").where("node <> a").where(could).select("a", F.col("node").alias("b")).distinct(), "pairs")
+    links = links_of(tried)
     parts = connected_components(links)
+
     entries = written(entries.join(parts, "node", "left").select(
-        "gram", "node", "n", F.coalesce("component", "node").alias("part")), "entries")
-    home = entries.join(pivots.select("gram", F.col("pivot").alias("node")), ["gram", "node"]).select("gram", F.col("part").alias("home"))
+        "gram", "node", "n", "left", F.coalesce("component", "node").alias("part")), "entries")
+    home = entries.join(pivots.select("gram", F.col("a").alias("node")), ["gram", "node"]).select("gram", F.col("part").alias("home"))
     strays = written(entries.join(written(home, "home"), "gram").where("part <> home").select(
-        "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("part").alias("other")), "strays")
-    rest = (entries.withColumnRenamed("node", "a").join(strays, "gram").where("part <> other").where(could(F.col("n"), F.col("m")))
+        "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("left").alias("room"), F.col("part").alias("other")), "strays")
+    rest = (entries.withColumnRenamed("node", "a").join(strays, "gram").where("part <> other").where(could)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     rest = written(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        links = links.union(written(similar_pairs(rest, sets, alike), "links"))
-        parts = connected_components(links)
+    more = links_of(rest)
+    if not more.isEmpty():
+        parts = connected_components(links.union(more))
 
     nodes = found.join(parts, "node", "left").select("doc_id", "n", "node", F.coalesce("component", "node").alias("part"))
     nodes = written(nodes, "members")
