@@ -32,8 +32,10 @@ from logweave.llm.components import connected_components
 from logweave.llm.staging import written
 from logweave.llm.words import NOT_SPACE, set_hash, shingle_hashes, split_words, text_slices
 
-#: An n-gram found in more than this share of all documents is ordered last.
-COMMON_SHARE = 0.0005
+#: N-grams counted in at least so many documents are ordered after the others.
+COMMON_FROM = 6
+#: Cells of the table of common n-grams, two megabytes.
+CELLS = 1 << 21
 
 #: Bits of the map that tells which documents' n-gram sets are needed.
 MAP_BITS = 1 << 24
@@ -47,18 +49,17 @@ def text_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words.hashes[a:b], size))
 
 
-def common_shingles(docs: DataFrame, size: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted n-grams that many documents hold, and their order classes; the commoner, the higher.
+def common_classes(docs: DataFrame, size: int) -> np.ndarray:
+    """For every cell of n-gram hashes, an order class: the more documents hold its commonest one, the higher.
 
     Each task counts over its documents and reports n-grams that it met more
     than once. The order only has to be the same for all documents for the
-    join to be exact, so rare n-grams missed here cost time and no result.
-    At most (mean n-grams of a document) / ``share`` n-grams can pass the
-    limit, however many documents there are.
+    join to be exact, so rare n-grams missed here, or raised by a common one
+    in their cell, cost time and no result. The table has a fixed size.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, grams, counts = [], np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        rows = room = 0
+        room = 0
 
         def tally() -> tuple[np.ndarray, np.ndarray]:
             keys, where, fresh = np.unique(np.concatenate([*held, grams]), return_inverse=True, return_counts=True)
@@ -66,7 +67,6 @@ def common_shingles(docs: DataFrame, size: int, share: float) -> tuple[np.ndarra
             return keys[fresh > 1], fresh[fresh > 1]
 
         for batch in batches:
-            rows += batch.num_rows
             for found in text_shingles(batch.column(0), size):
                 held.append(found)
                 room += len(found)
@@ -74,26 +74,18 @@ def common_shingles(docs: DataFrame, size: int, share: float) -> tuple[np.ndarra
                     grams, counts = tally()
                     held, room = [], 0
         grams, counts = tally()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(grams.view(np.int64), 0)), pa.array(np.append(counts, rows)),
-             pa.array(np.append(np.zeros(len(grams), bool), True))], ["gram", "docs", "total"])
+        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "docs"])
 
-    counted = written(docs.select("text").mapInArrow(count, "gram long, docs long, total boolean")
-                      .groupBy("total", "gram").agg(F.sum("docs").alias("docs")), "common")
-    total = counted.where("total").agg(F.sum("docs")).first()[0] or 0
-    least = max(8, total * share)
-    found = counted.where(~F.col("total") & (F.col("docs") > least)).select("gram", "docs").toArrow()
-    grams = found["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], np.log2(found["docs"].to_numpy()[order]).astype(np.int64) + 1
+    counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
+    cells = counted.where(F.col("docs") >= COMMON_FROM).groupBy(F.pmod("gram", F.lit(CELLS)).alias("cell")).agg(F.max("docs").alias("docs")).toArrow()
+    classes = np.zeros(CELLS, np.uint8)
+    classes[cells["cell"].to_numpy()] = np.log2(cells["docs"].to_numpy()).astype(np.uint8) + 1
+    return classes
 
 
-def ordered(grams: np.ndarray, common: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def ordered(grams: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The n-grams with common ones last, else by hash."""
-    if not len(common) or not len(grams):
-        return grams
-    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-    return grams[np.argsort(np.where(common[at] == grams, classes[at], 0), kind="stable")]
+    return grams[np.argsort(classes[(grams & np.uint64(CELLS - 1)).astype(np.int64)], kind="stable")]
 
 
 def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -173,7 +165,7 @@ def needed_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                    percent: int = 80, common_share: float = COMMON_SHARE) -> DataFrame:
+                    percent: int = 80) -> DataFrame:
     """One row per document: its number of distinct n-grams and its component of similar documents.
 
     Words are lower-cased runs of non-blank characters; a document's set are
@@ -191,10 +183,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     alike = Fraction(percent, 100)
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size, common_share))
+    shared = docs.sparkSession.sparkContext.broadcast(common_classes(docs, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, ranks = shared.value
+        classes = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
@@ -204,7 +196,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     sizes.append(n)
                     nodes.append(set_hash(grams) if n else None)
                     need = -(-n * alike.numerator // alike.denominator)
-                    firsts.append(ordered(grams, common, ranks)[:n - need + 1 if n else 0].view(np.int64))
+                    firsts.append(ordered(grams, classes)[:n - need + 1 if n else 0].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "node", "firsts"])
@@ -217,7 +209,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Copies of one set are a single node here. What is left of a set from the n-gram on bounds the overlap.
     entries = entries.select("gram", "node", "n", (F.col("n") - F.col("place")).alias("left"))
     entries = written(entries.join(columns, "gram", "left_semi").distinct(), "entries")
-    pivots = written(entries.groupBy("gram").agg(F.min(F.struct("node", "n", "left")).alias("pivot")).select(
+    # The set with the fewest rare n-grams before this one is the nearest to what its copies have in common.
+    pivots = written(entries.groupBy("gram").agg(F.min(F.struct(F.col("n") - F.col("left"), "node", "n", "left")).alias("pivot")).select(
         "gram", F.col("pivot.node").alias("a"), F.col("pivot.n").alias("m"), F.col("pivot.left").alias("room")), "pivots")
     could = F.least("left", "room") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
 
@@ -227,7 +220,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sets = needed_sets(docs, written(heads.join(nodes, "node"), "nodes"), size)
         return written(similar_pairs(pairs, sets, alike), "links")
 
-    tried = written(entries.join(pivots, "gram").where("node <> a").where(could).select("a", F.col("node").alias("b")).distinct(), "pairs")
+    tried = written(entries.join(pivots, "gram").where("node <> a").where(could)
+                    .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
     links = links_of(tried)
     parts = connected_components(links)
 
