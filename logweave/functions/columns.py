@@ -85,12 +85,13 @@ def log_hour_of_time(c: Column | str) -> Column:
 def ratio_half_even(num: Column | str, den: Column | str, places: int) -> Column:
     """num / den rounded to ``places`` decimals, half to even on the exact fraction.
 
-    Integer arithmetic on longs, so ties are decided exactly rather than on
-    the nearest double. Null (not an error) when den is 0.
+    Decimal integers decide ties exactly rather than on the nearest double,
+    and hold any pair of longs. Null (not an error) when den is 0.
     """
-    num, den = col_of(num).cast("long"), col_of(den).cast("long")
+    num, den = col_of(num).cast("decimal(20,0)"), col_of(den).cast("decimal(20,0)")
+    den = F.nullif(den, F.lit(0).cast("decimal(20,0)"))
     scale = 10 ** places
-    scaled = num * F.lit(scale)
+    scaled = (num * F.lit(scale).cast("decimal(10,0)")).cast("decimal(30,0)")
     r = scaled % den
     # (scaled - r) is an exact multiple of den, so the division is exact.
     q = ((scaled - r) / den).cast("long")

@@ -94,7 +94,9 @@ def malformed_summary(classified: DataFrame, sample_size: int = 5,
 
 def malformed_rollup(summary: DataFrame) -> DataFrame:
     """Report view: counts folded into five groups plus three 80-character samples."""
-    decoded = F.from_json("sample_lines", "array<string>", {"mode": "PERMISSIVE"})
+    # As a field's value, text after the array makes the whole invalid.
+    decoded = F.from_json(F.concat(F.lit('{"lines":'), "sample_lines", F.lit("}")),
+                          "lines array<string>", {"mode": "PERMISSIVE"})["lines"]
     samples = F.coalesce(decoded, F.array().cast("array<string>"))
     return summary.select(
         "run_id", "pipeline", "total_malformed",

@@ -44,20 +44,17 @@ def select_queries(names: str | Sequence[str] | None) -> list[str]:
         return list(QUERY_NAMES)
     if isinstance(names, str):
         names = [n for n in names.replace(",", " ").split()]
-    chosen = []
-    for n in names:
-        k = n.strip().lower()
-        if k == "all":
-            return list(QUERY_NAMES)
-        if k not in QUERY_NAMES:
-            raise ValueError(f"unknown query {n!r}; choose from q1, q2, q3 or all")
-        if k not in chosen:
-            chosen.append(k)
+    chosen = [n.strip().lower() for n in names]
+    for k in chosen:
+        if k != "all" and k not in QUERY_NAMES:
+            raise ValueError(f"unknown query {k!r}; choose from q1, q2, q3 or all")
+    if "all" in chosen:
+        return list(QUERY_NAMES)
     return [q for q in QUERY_NAMES if q in chosen] or list(QUERY_NAMES)
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def stage_records(records: DataFrame, path: str) -> DataFrame:
@@ -72,7 +69,7 @@ def run_record(stats: DataFrame, batches: DataFrame, run_id: str, label: str,
     """The etl_runs row from parse statistics and batch statistics.
 
     ``stats`` has total_lines and parsed_ok; ``batches`` has total_batches.
-    Times are cut to whole seconds; runtime is their difference.
+    Stored times are cut to whole seconds; the runtime keeps three places.
     """
     s = started_at.replace(microsecond=0)
     c = completed_at.replace(microsecond=0)
@@ -129,6 +126,25 @@ def _calendar_time(ts: str):
             F.coalesce(F.hour(t), F.lit(-1)).cast("int"))
 
 
+def check_storable(results: dict[str, DataFrame], store_root: str, run_id: str) -> None:
+    """Fails, before anything is written, on what the store's declared constraints refuse."""
+    spark = next(iter(results.values())).sparkSession
+    if path_exists(spark, store_io.table_path(store_root, "etl_runs")):
+        runs = store_io.read_store_table(spark, store_root, "etl_runs")
+        if not runs.where(F.col("run_id") == run_id).isEmpty():
+            raise ValueError(f"run {run_id!r} is already stored; nothing was written")
+    longest = store_views.MAX_LENGTH["resource_path"]
+    rules = {
+        "log_date": (~is_calendar_date("log_date"), "that is not a calendar date"),
+        "status_code": (~F.col("status_code").between(-32768, 32767), "out of range"),
+        "resource_path": (F.length("resource_path") > longest, f"over {longest} characters"),
+    }
+    for q, df in results.items():
+        for column, (broken, what) in rules.items():
+            if column in df.columns and not df.where(F.coalesce(broken, F.lit(True))).isEmpty():
+                raise ValueError(f"{q} holds a {column} {what}; nothing was written")
+
+
 def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, work_root: str,
                  run_id: str, label: str | None = None, batch_size: int = 50000,
                  queries: str | Sequence[str] | None = None, names: Sequence[str] | None = None,
@@ -169,8 +185,6 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
         rejects = staged_all.where(F.col("side") == "reject")
         records = staged_all.where(F.col("side") == "record").select(
             "file_name", "line_number", *RECORD_COLUMNS)
-        if quarantine_path:
-            qsink.write_quarantine(rejects, quarantine_path)
         stats = quality.parse_stats(staged_all)
         valid_n = stats.select(F.col("parsed_ok").alias("valid"))
 
@@ -206,13 +220,9 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
                 else query_rows
             results["q3"] = (traffic.hourly_errors_all_hours(src) if mode == "all_hours"
                              else traffic.hourly_errors(src))
-        # Impossible dates cannot be stored: fail before anything is written.
-        for q in ("q1", "q3"):
-            if q in results:
-                bad = results[q].where(~is_calendar_date("log_date")).limit(1).count()
-                if bad:
-                    raise ValueError(f"{q} holds a log_date that is not a calendar date; "
-                                     "nothing was written")
+        check_storable(results, store_root, run_id)
+        if quarantine_path:
+            qsink.write_quarantine(rejects, quarantine_path)
         tagged = {q: store_views.tag_results(df, run_id, label, q)
                   for q, df in results.items()}
         summary = quality.malformed_summary(rejects)

@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logweave.functions.columns import parse_integer
 from logweave.schemas import TSV_COLUMNS, TSV_RECORD
 
-# Writer and reader agree on these so tabs, quotes, padding, empty strings
-# and nulls survive a round trip.
-TSV_OPTIONS = {
-    "sep": "\t",
-    "quote": '"',
-    "escape": '"',
-    # Nulls are written as a private-use character that Latin-1 text cannot
-    # hold, so no real value (not even a literal \\N) is mistaken for null.
-    "nullValue": "\uE000",
-    "header": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-CORRUPT = "_corrupt_record"
+# Characters that would end a field or a line, and how they are written. The
+# backslash comes first when writing; a null field is written as \\N.
+ESCAPES = (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
+NULL = "\\N"
+#: Stands for an escaped backslash while reading; Latin-1 text cannot hold it.
+HELD = "\uE000"
+
+
+def escaped(c: str) -> Column:
+    out = F.col(c).cast("string")
+    for raw, written in ESCAPES:
+        out = F.replace(out, F.lit(raw), F.lit(written))
+    return F.coalesce(out, F.lit(NULL))
+
+
+def unescaped(field: Column) -> Column:
+    out = F.replace(field, F.lit(ESCAPES[0][1]), F.lit(HELD))
+    for raw, written in ESCAPES[1:]:
+        out = F.replace(out, F.lit(written), F.lit(raw))
+    return F.when(field != NULL, F.replace(out, F.lit(HELD), F.lit(ESCAPES[0][0])))
+
+
+def typed_lines(lines: DataFrame, layout: list[tuple[str, str]], *keep: str) -> DataFrame:
+    """Fields of the lines with the right number of them and readable numbers."""
+    ok, typed = F.size("fields") == len(layout), []
+    for i, (name, kind) in enumerate(layout):
+        value = unescaped(F.try_element_at("fields", F.lit(i + 1)))
+        if kind != "string":
+            value = value.try_cast(kind) if kind == "double" else parse_integer(value, kind)
+            ok = ok & value.isNotNull()
+        typed.append(value.alias(name))
+    return lines.select(F.split("value", "\t", -1).alias("fields"), *keep).where(ok).select(*typed, *keep)
 
 
 def write_batch_tsv(batched: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -36,9 +52,9 @@ def write_batch_tsv(batched: DataFrame, path: str, mode: str = "errorifexists")
     """
     if "protocol" not in batched.columns:
         batched = batched.withColumnRenamed("protocol_version", "protocol")
-    out = batched.select(*TSV_COLUMNS, "batch_id")
-    (out.repartition("batch_id").write.mode(mode).options(**TSV_OPTIONS)
-     .partitionBy("batch_id").csv(path))
+    line = F.concat_ws("\t", *[escaped(c) for c in TSV_COLUMNS]).alias("value")
+    (batched.select(line, "batch_id").repartition("batch_id").write.mode(mode)
+     .partitionBy("batch_id").text(path))
     spark = batched.sparkSession
     written = spark.read.text(path)
     return (written.groupBy(F.col("batch_id").cast("int").alias("batch_id"))
@@ -50,11 +66,9 @@ def scan_records_tsv(spark: SparkSession, path: str, keep_batch: bool = False) -
 
     Lines with the wrong field count or a non-integer number are dropped.
     """
-    schema = T.StructType(TSV_RECORD.fields + [T.StructField(CORRUPT, T.StringType())])
-    df = (spark.read.options(**TSV_OPTIONS).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT).schema(schema).csv(path))
-    cols = TSV_COLUMNS + (["batch_id"] if keep_batch and "batch_id" in df.columns else [])
-    return df.where(F.col(CORRUPT).isNull()).select(*cols)
+    lines = spark.read.text(path)
+    keep = ["batch_id"] if keep_batch and "batch_id" in lines.columns else []
+    return typed_lines(lines, [(f.name, f.dataType.simpleString()) for f in TSV_RECORD], *keep)
 
 
 def export_results(result: DataFrame, path: str, sep: str = "\t") -> DataFrame:
@@ -62,9 +76,8 @@ def export_results(result: DataFrame, path: str, sep: str = "\t") -> DataFrame:
 
     Returns the written lines read back.
     """
-    result.write.mode("errorifexists").options(sep=sep, header="false", quote="",
-                                           ignoreLeadingWhiteSpace="false",
-                                           ignoreTrailingWhiteSpace="false").csv(path)
+    result.select(F.concat_ws(sep, *[escaped(c) for c in result.columns]).alias("value")) \
+        .write.mode("errorifexists").text(path)
     spark = result.sparkSession
     return spark.read.text(path).select(F.col("value").alias("line"))
 
@@ -83,17 +96,4 @@ RESULT_LAYOUTS = {
 
 def scan_results_tsv(spark: SparkSession, path: str, query: str) -> DataFrame:
     """Reads result part files, keeping lines with the right field count and numbers."""
-    layout = RESULT_LAYOUTS[query.lower()]
-    parts = F.split(F.col("value"), "\t", -1)
-    lines = spark.read.text(path).select(parts.alias("p"))
-    typed = []
-    ok = F.size("p") == len(layout)
-    for i, (name, typ) in enumerate(layout):
-        v = F.try_element_at(F.col("p"), F.lit(i + 1))
-        if typ == "string":
-            typed.append(v.alias(name))
-            continue
-        conv = v.try_cast("double") if typ == "double" else parse_integer(v, typ)
-        ok = ok & conv.isNotNull()
-        typed.append(conv.alias(name))
-    return lines.where(ok).select(*typed)
+    return typed_lines(spark.read.text(path), RESULT_LAYOUTS[query.lower()])

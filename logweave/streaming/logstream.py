@@ -27,19 +27,22 @@ from logweave.functions.columns import ratio_half_even
 from logweave.operators import quality, traffic
 from logweave.operators.parsing import parse_logs
 from logweave.schemas import QUARANTINE, RECORD_COLUMNS
-from logweave.sources.logfiles import latin1_text, qualify
+from logweave.sources.logfiles import latin1_text, plain_path, qualify
 
-MAX_FILES_PER_TRIGGER = 64
+def stream_lines(spark: SparkSession, log_dir: str,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """New files under ``log_dir`` (any depth) as Latin-1 lines with their relative path.
 
-
-def stream_lines(spark: SparkSession, log_dir: str) -> DataFrame:
-    """New files under ``log_dir`` (any depth) as Latin-1 lines with their relative path."""
+    Files count as new whatever their age. ``files_per_trigger`` bounds a
+    micro-batch; without it everything that has arrived is one.
+    """
     root = qualify(spark, log_dir).rstrip("/") + "/"
-    raw = (spark.readStream.format("text")
-           .option("recursiveFileLookup", "true")
-           .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-           .load(log_dir))
-    path = F.col("_metadata.file_path")
+    source = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
+    if files_per_trigger:
+        source = source.option("maxFilesPerTrigger", files_per_trigger)
+    raw = source.load(log_dir)
+    path = plain_path("_metadata.file_path")
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
     return raw.select(rel.alias("file_name"), latin1_text().alias("raw_line"))
 
@@ -86,8 +89,12 @@ def _changelog_writer(path: str):
 
 
 def current_values(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the newest epoch that changed it (one attempt per epoch)."""
-    log = spark.read.parquet(changelog)
+    """Each key's row from the newest epoch that changed it (one finished attempt per epoch)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        os.path.join(changelog, "epoch=*", "attempt=*", "_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    finished = [f.getPath().getParent().toString() for f in found]
+    log = spark.read.option("basePath", changelog).parquet(*finished)
     one = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     # One row per micro-batch: a small, known-size table.
     log = log.join(F.broadcast(one), ["epoch", "attempt"], "left_semi")

@@ -68,7 +68,7 @@ def test_batch_tsv_round_trip(spark, tmp_dir):
     written = tsv.write_batch_tsv(records_df(spark), path).collect()
     assert [(r.batch_id, r.rows_written) for r in written] == [(1, 2), (2, 2)]
     for b in (1, 2):
-        files = [f for f in os.listdir(os.path.join(path, f"batch_id={b}")) if f.endswith(".csv")]
+        files = [f for f in os.listdir(os.path.join(path, f"batch_id={b}")) if f.endswith(".txt")]
         assert len(files) == 1
     back = sorted(tuple(r) for r in tsv.scan_records_tsv(spark, path).collect())
     want = sorted((r.host, r.log_date, r.log_hour, r.http_method, r.resource_path,
@@ -139,9 +139,35 @@ def test_staged_records_replace_earlier_content(spark, tmp_dir):
     assert sorted(r.resource_path for r in both) == ["", "/"]
 
 
-def test_positions_without_broadcast(spark, tmp_dir):
-    paths = write_files(tmp_dir)
-    names = ["s1/access_log.1.gz", "s1/access_log.2", "empty.log"]
-    small = logfiles.scan_logs_with_position(spark, paths, names, max_broadcast_splits=0)
-    plain = logfiles.scan_logs_with_position(spark, paths, names)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, plain.collect()))
+def test_positions_survive_other_splits_names_and_repeats(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "two words%+1.log")
+    with open(path, "w") as f:
+        f.write("".join(f"made-up line {i}\n" for i in range(500)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        lines = logfiles.scan_logs_with_position(spark, [path, path], ["a", "b"])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "90")
+        got = sorted((r.file_name, r.line_number, r.raw_line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted((n, i + 1, f"made-up line {i}") for n in "ab" for i in range(500))
+
+
+def test_batch_files_keep_breaks_and_skip_bad_numbers(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "breaks")
+    odd = records_df(spark).withColumn("resource_path", F.lit("/a\tb\nc\rd\\te\\"))
+    assert sum(r.rows_written for r in tsv.write_batch_tsv(odd, path).collect()) == 4
+    spark.createDataFrame([("h\t2026-03-01\t\tGET\t/\t\t200\t1", 1)], "value string, batch_id int") \
+        .write.mode("append").partitionBy("batch_id").text(path)
+    back = tsv.scan_records_tsv(spark, path)
+    assert back.count() == 4
+    assert {r.resource_path for r in back.select("resource_path").collect()} == {"/a\tb\nc\rd\\te\\"}
+
+
+def test_exported_paths_with_a_tab_come_back(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "q2")
+    q2 = spark.createDataFrame([("/x\ty", 4, 7, 2)], "resource_path string, request_count long, "
+                               "total_bytes long, distinct_hosts long")
+    tsv.export_results(q2, path)
+    assert tsv.scan_results_tsv(spark, path, "q2").collect() == q2.collect()
