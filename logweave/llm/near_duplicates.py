@@ -34,6 +34,8 @@ from logweave.llm.words import NOT_SPACE, set_hash, shingle_hashes, split_words,
 
 #: N-grams counted in at least so many documents are ordered after the others.
 COMMON_FROM = 6
+#: A task compares this many n-grams at a time, which bounds its memory.
+COUNTED_TOGETHER = 2_000_000
 #: Cells of the table of common n-grams, two megabytes.
 CELLS = 1 << 21
 
@@ -57,24 +59,22 @@ def common_classes(docs: DataFrame, size: int) -> np.ndarray:
     join to be exact, so rare n-grams missed here, or raised by a common one
     in their cell, cost time and no result. The table has a fixed size.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, grams, counts = [], np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        room = 0
-
-        def tally() -> tuple[np.ndarray, np.ndarray]:
-            keys, where, fresh = np.unique(np.concatenate([*held, grams]), return_inverse=True, return_counts=True)
-            fresh[where[len(where) - len(grams):]] += counts - 1
-            return keys[fresh > 1], fresh[fresh > 1]
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams = np.sort(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        many = np.diff(np.append(first, len(grams)))
+        return pa.RecordBatch.from_arrays([pa.array(grams[first[many > 1]].view(np.int64)), pa.array(many[many > 1])], ["gram", "docs"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], 0
         for batch in batches:
             for found in text_shingles(batch.column(0), size):
                 held.append(found)
                 room += len(found)
-                if room > 4_000_000:
-                    grams, counts = tally()
+                if room > COUNTED_TOGETHER:
+                    yield repeated(held)
                     held, room = [], 0
-        grams, counts = tally()
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "docs"])
+        yield repeated(held)
 
     counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
     cells = counted.where(F.col("docs") >= COMMON_FROM).groupBy(F.pmod("gram", F.lit(CELLS)).alias("cell")).agg(F.max("docs").alias("docs")).toArrow()
