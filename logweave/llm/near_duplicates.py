@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.staging import written
+from logweave.llm.staging import small_batches, written
 from logweave.llm.words import NOT_SPACE, set_hash, shingle_hashes, split_words, text_slices
 
 #: N-grams counted in at least so many documents are ordered after the others.
@@ -77,7 +77,9 @@ def common_classes(docs: DataFrame, size: int) -> np.ndarray:
         yield repeated(held)
 
     counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-    cells = counted.where(F.col("docs") >= COMMON_FROM).groupBy(F.pmod("gram", F.lit(CELLS)).alias("cell")).agg(F.max("docs").alias("docs")).toArrow()
+    cells = counted.where(F.col("docs") >= COMMON_FROM).groupBy(F.pmod("gram", F.lit(CELLS)).alias("cell")).agg(F.max("docs").alias("docs"))
+    with small_batches(docs.sparkSession):
+        cells = cells.toArrow()
     classes = np.zeros(CELLS, np.uint8)
     classes[cells["cell"].to_numpy()] = np.log2(cells["docs"].to_numpy()).astype(np.uint8) + 1
     return classes

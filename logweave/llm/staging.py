@@ -2,10 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from logweave.session import new_work_dir
 
+#: Python tasks get at most so many rows and about so many bytes at a time.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 2000,
+                "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand rows to Python in small batches.
+
+    Rows with whole texts or n-gram sets are wide: at the usual number of
+    rows a batch, the copies on both sides fill a small executor.
+    """
+    before = {key: spark.conf.get(key) for key in BATCH_LIMITS}
+    for key, most in BATCH_LIMITS.items():
+        spark.conf.set(key, str(most))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared folder and returns that table.
@@ -15,5 +39,6 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     small tables and splits skewed joins of large ones.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+#: The work on a slice of texts takes up to about 60 times its bytes.
+SLICE_BYTES = 1 << 18
 
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = np.arange(256, dtype=np.uint8)
