@@ -11,6 +11,8 @@ shuffled twice. Results do not depend on how the input is partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -106,7 +108,8 @@ def fixed_batch_metadata(spark, valid_count: int | Column, size: int) -> DataFra
     _check_size(size)
     counts = valid_count if isinstance(valid_count, DataFrame) else spark.range(1).select(
         F.lit(int(valid_count)).cast("long").alias("valid"))
-    nb = counts.select("valid", int_div(F.col("valid") + F.lit(size - 1), size).alias("nb"))
+    nb = counts.where("valid > 0").select(
+        "valid", int_div(F.col("valid") + F.lit(size - 1), size).alias("nb"))
     ids = nb.select("valid", F.explode(F.sequence(F.lit(1).cast("long"), F.col("nb")))
                     .alias("b"))
     return (ids.select(F.col("b").cast("int").alias("batch_id"),
@@ -207,119 +210,90 @@ def batch_adaptive(records: DataFrame, max_bytes: int = 52428800, max_records: i
                    chunk_records: int | None = None) -> DataFrame:
     """Batches that close at ``max_records`` records or at ``max_bytes`` of weight.
 
-    When no batch can reach the byte cap before the record cap (the
-    heaviest record times ``max_records - 1`` stays under ``max_bytes``),
-    this is exactly fixed batching by ``max_records``. Otherwise each
-    ordinal chunk walks its batches sequentially in a grouped pandas
-    function, speculatively entering at a batch start found from look-back
-    rows; the entry guesses are then checked against the previous chunk's
-    exit in Spark, and only the chunks found wrong (normally none) get a
-    new entry and another walk. Walks are checkpointed to the shared folder
-    so each is computed once.
+    Where a batch starts depends on all batches before it. To find the starts
+    in a fixed number of passes, records are cut into chunks in input order:
+
+    1. Each chunk works out, for every record at which a batch can first
+       start in it, where the first batch after the chunk starts and how many
+       start inside. Neighbouring answers are alike and stored as runs.
+    2. These small tables are followed from chunk to chunk in one ordered
+       task, a batch of rows at a time.
+    3. Each chunk numbers its records from its now known first start.
     """
     if max_records < 1 or max_bytes < 1:
         raise ValueError("caps must be at least 1")
-    weighted = records.withColumn("w", record_weight())
-    heaviest = weighted.agg(F.max("w")).first()[0]
-    if heaviest is None or heaviest * (max_records - 1) < max_bytes:
-        return batch_fixed(weighted, max_records).drop("ordinal", "w")
-    spark = records.sparkSession
-    numbered = ordered_running_sum(weighted, out="ordinal")
-    # Every batch has at most max_records rows and at most max_bytes/min_w + 1.
-    span = max_records
-    chunk = chunk_records or max(4 * span, 1 << 16)
-    look = 2 * span
-    base = numbered.select("file_name", "line_number", "ordinal", "w",
-                           int_div(F.col("ordinal") - 1, chunk).alias("own"))
-    # A row also serves the previous chunk as look-ahead and the next as look-back.
-    members = base.select("*", F.explode(F.array(
-        F.col("own"),
-        F.when(F.pmod(F.col("ordinal") - 1, chunk) < look, F.col("own") - 1),
-        F.when(F.pmod(F.col("ordinal") - 1, chunk) >= chunk - look, F.col("own") + 1),
-    )).alias("chunk")).where(F.col("chunk").isNotNull() & (F.col("chunk") >= 0))
-    members = members.select("chunk", "ordinal", "w",
-                             (F.col("chunk") * chunk + 1).alias("lo"),
-                             ((F.col("chunk") + 1) * chunk).alias("hi"))
-    schema = ("chunk long, ordinal long, local_batch long, entry long, n_starts long, "
-              "exit_start long")
-
-    # Defined inside so it travels with the task rather than by module import.
-    def _adaptive_chunk(pdf: pd.DataFrame, max_bytes: int, max_records: int) -> pd.DataFrame:
-        """Sequential batch walk over one ordinal range, from a given entry point.
-
-        The frame holds the rows of one chunk plus look-back and look-ahead
-        rows, sorted by ordinal, and the entry ordinal in ``entry``. Returns
-        each chunk row's batch index relative to the chunk, and chunk facts.
-        """
+    # A batch then never skips a whole chunk.
+    chunk = max(chunk_records or max(4 * max_records, 1 << 16), max_records)
+    shared_root(records.sparkSession)
+    # Written once: all steps below read the same numbers.
+    numbered = ordered_running_sum(records.withColumn("w", record_weight()),
+                                   out="ordinal").checkpoint(eager=True)
+    place = F.col("ordinal") - 1
+    rows = numbered.select("ordinal", "w", int_div(place, chunk).alias("chunk"))
+    # The records after a chunk tell where its last batch ends.
+    ahead = rows.where((F.col("chunk") > 0) & (F.pmod(place, chunk) < max_records)).withColumn(
+        "chunk", F.col("chunk") - 1)
+
+    # Defined inside so they travel with the task rather than by module import.
+    def next_starts(weights: np.ndarray) -> np.ndarray:
+        """For a batch that starts at each row, the row at which the next one starts."""
+        total = np.append(0, np.cumsum(weights))
+        full = np.searchsorted(total, total[:-1] + max_bytes, side="left")
+        by_count = np.arange(len(weights)) + max_records
+        return np.where(full <= len(weights), np.minimum(full, by_count), by_count)
+
+    def exits(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ordinal")
+        number, first = int(pdf["chunk"].iloc[0]), int(pdf["ordinal"].iloc[0])
+        size = min(chunk, len(pdf))
+        leave = next_starts(pdf["w"].to_numpy())[:size].tolist()
+        starts = [1] * size
+        for i in range(size - 1, -1, -1):
+            if leave[i] < size:
+                starts[i] = starts[leave[i]] + 1
+                leave[i] = leave[leave[i]]
+        many = min(size, max_records)
+        leave, starts = np.array(leave[:many]), np.array(starts[:many])
+        # In a run the exit stays the same or moves along with the entry.
+        step, same = np.diff(leave), np.diff(starts) == 0
+        heads, moves, at = [], [], 0
+        breaks = {k: np.append(np.flatnonzero((step != k) | ~same), many - 1) for k in (0, 1)}
+        while at < many:
+            ends = [int(breaks[k][np.searchsorted(breaks[k], at)]) for k in (0, 1)]
+            heads.append(at)
+            moves.append(int(ends[1] > ends[0]))
+            at = max(ends) + 1
+        return pd.DataFrame({"chunk": number, "entry": first + np.array(heads), "leave": first + leave[heads],
+                             "moves": moves, "starts": starts[heads]})
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        entry, before, last = 1, 0, None
+        for pdf in batches:
+            found = []
+            for run in pdf.itertuples(index=False):
+                if last is not None and run.chunk != last.chunk:
+                    found.append((last.chunk, entry, before))
+                    entry, before = last.leave + last.moves * (entry - last.entry), before + last.starts
+                    last = None
+                if last is None or run.entry <= entry:
+                    last = run
+            yield pd.DataFrame(found, columns=["chunk", "entry", "before"])
+        if last is not None:
+            yield pd.DataFrame([(last.chunk, entry, before)], columns=["chunk", "entry", "before"])
+
+    def number_rows(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ordinal")
-        ords = pdf["ordinal"].to_numpy()
-        wts = pdf["w"].to_numpy()
-        lo, hi, entry = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0]), int(pdf["entry"].iloc[0])
-        starts = []
-        n = len(ords)
-        i = int((ords < entry).sum())
-        count = 0
-        total = 0
-        first = True
-        while i < n:
-            if first or count >= max_records or total >= max_bytes:
-                starts.append(int(ords[i]))
-                count, total, first = 0, 0, False
-                if ords[i] > hi:
-                    break
-            count += 1
-            total += int(wts[i])
-            i += 1
-        in_chunk = [s for s in starts if lo <= s <= hi]
-        exit_start = next((s for s in starts if s > hi), None)
-        mask = (ords >= lo) & (ords <= hi)
-        rows = pdf.loc[mask, ["ordinal"]].copy()
-        # Number of this chunk's batch starts at or before each row.
-        rows["local_batch"] = np.searchsorted(np.asarray(in_chunk, dtype="int64"), ords[mask],
-                                              side="right")
-        rows["chunk"] = int(pdf["chunk"].iloc[0])
-        rows["entry"] = entry
-        rows["n_starts"] = len(in_chunk)
-        rows["exit_start"] = -1 if exit_start is None else exit_start
-        return rows[["chunk", "ordinal", "local_batch", "entry", "n_starts", "exit_start"]]
-
-    def walk(entries: DataFrame) -> DataFrame:
-        joined = members.join(entries, "chunk")
-        return joined.groupBy("chunk").applyInPandas(
-            lambda p: _adaptive_chunk(p, max_bytes, max_records), schema)
-
-    shared_root(spark)
-    n_chunks = base.agg(F.max("own")).first()[0]
-    n_chunks = 0 if n_chunks is None else int(n_chunks) + 1
-    # Guess: chunk 0 enters at ordinal 1; others at the look-back start, walking
-    # forward to their first batch start inside the chunk.
-    entries = spark.range(n_chunks).select(
-        F.col("id").alias("chunk"),
-        F.when(F.col("id") == 0, F.lit(1)).otherwise(
-            F.greatest(F.lit(1), F.col("id") * chunk + 1 - look)).cast("long").alias("entry"))
-    by_chunk = Window.orderBy("chunk")
-    for _ in range(n_chunks + 1):
-        # Written once: the check below and the final ids both read it.
-        walked = walk(entries).checkpoint(eager=True)
-        facts = walked.groupBy("chunk").agg(
-            F.first("n_starts").alias("n_starts"), F.first("exit_start").alias("exit_start"),
-            F.min(F.when(F.col("local_batch") > 0, F.col("ordinal"))).alias("first_start"))
-        # A chunk is right when its first start is where the previous chunk
-        # left off; by induction from chunk 0 all are right when none differs.
-        prev = F.lag("exit_start").over(by_chunk)
-        wrong = (facts.withColumn("prev_exit", prev)
-                 .where((F.col("chunk") > 0) & (F.col("prev_exit") != -1)
-                        & (F.col("first_start").isNull()
-                           | (F.col("first_start") != F.col("prev_exit"))))
-                 .select("chunk", F.col("prev_exit").alias("entry"))).checkpoint(eager=True)
-        if wrong.limit(1).count() == 0:
-            break
-        entries = (entries.join(wrong.select("chunk"), "chunk", "left_anti")
-                   .unionByName(wrong).checkpoint(eager=True))
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = facts.select("chunk", F.coalesce(F.sum("n_starts").over(before), F.lit(0))
-                           .alias("boff"))
-    ids = (walked.join(offsets, "chunk")
-           .select("ordinal", (F.col("boff") + F.col("local_batch")).cast("int")
-                   .alias("batch_id")))
+        following = next_starts(pdf["w"].to_numpy())
+        at, starts = int(pdf["entry"].iloc[0] - pdf["ordinal"].iloc[0]), np.zeros(len(pdf), np.int64)
+        while at < len(pdf):
+            starts[at] = 1
+            at = int(following[at])
+        return pd.DataFrame({"ordinal": pdf["ordinal"], "batch_id": pdf["before"] + np.cumsum(starts)})
+
+    runs = rows.unionByName(ahead).groupBy("chunk").applyInPandas(
+        exits, "chunk long, entry long, leave long, moves long, starts long")
+    entries = (runs.repartition(1).sortWithinPartitions("chunk", "entry")
+               .mapInPandas(follow, "chunk long, entry long, before long").checkpoint(eager=True))
+    ids = rows.join(entries, "chunk").groupBy("chunk").applyInPandas(
+        number_rows, "ordinal long, batch_id int")
     return numbered.join(ids, "ordinal").drop("w", "ordinal")

@@ -114,14 +114,13 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 def latest_run(runs: DataFrame) -> DataFrame:
     """Newest run per label: latest start, then smallest id, then latest completion."""
-    newest = runs.groupBy("pipeline").agg(F.max("started_at").alias("_ms"))
-    cand = (runs.join(F.broadcast(newest), "pipeline")
-            .where(F.col("started_at") == F.col("_ms"))
-            .groupBy("pipeline").agg(F.min("run_id").alias("run_id")))
-    rows = runs.join(F.broadcast(cand), ["pipeline", "run_id"])
-    best = rows.groupBy("pipeline").agg(
+    per_run = runs.where("pipeline is not null").groupBy("pipeline", "run_id").agg(
+        F.max("started_at").alias("newest"),
         F.max_by(F.struct(*[c for c in RUN_FIELDS if c != "pipeline"]),
                  F.struct("completed_at", "started_at", "total_records")).alias("r"))
+    first = F.struct(-F.unix_micros("newest"), F.col("run_id").isNull(), F.col("run_id"))
+    best = (per_run.where("newest is not null").groupBy("pipeline")
+            .agg(F.min_by("r", first).alias("r")).where("r.run_id is not null"))
     return best.select("pipeline", "r.run_id", "r.started_at", "r.completed_at",
                        "r.total_records", "r.malformed_records", "r.num_batches",
                        "r.avg_batch_size", "r.runtime_seconds")

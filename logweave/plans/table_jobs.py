@@ -202,8 +202,8 @@ def batch_progress(spark, folder):
 
 
 def batch_metadata_rows(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):
-    b = batching.batch_fixed(records(spark, folder).select(*POSITION), size)
-    return batching.batch_metadata_rows(b, size)
+    valid = records(spark, folder).agg(F.count(F.lit(1)).alias("valid"))
+    return batching.fixed_batch_metadata(spark, valid, size)
 
 
 def batch_summary(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):

@@ -20,12 +20,12 @@ def recs(spark, rows):
 
 
 def test_daily_traffic_counts_and_bytes(spark):
-    df = recs(spark, [("h", "2026-03-01", 1, "/", 200, b) for b in (100, 200, 300)])
-    assert traffic.daily_traffic(df).collect()[0][2:] == (3, 600)
+    df = recs(spark, [("h", "2026-03-01", 1, "/", 200, b) for b in (17, 0, 4096, 17)])
+    assert traffic.daily_traffic(df).collect()[0][2:] == (4, 4130)
 
 
 def test_top_resources_keeps_twenty(spark):
-    df = recs(spark, [("h", "d", 0, f"/p{i}", 200, 1) for i in range(25)])
+    df = recs(spark, [("h", "d", 0, f"/p{i}", 200, 1) for i in range(33)])
     assert traffic.top_resources(df).count() == 20
 
 
@@ -38,21 +38,21 @@ def test_top_resources_ties_by_path(spark):
 
 
 def test_resource_stats_distinct_hosts_and_empty_path(spark):
-    df = recs(spark, [(h, "d", 0, "/x", 200, 1) for h in ["h1", "h2", "h3", "h1"]]
-              + [("h9", "d", 0, "", 200, 5)])
+    df = recs(spark, [(h, "d", 0, "/x", 200, 1) for h in ["ash", "elm", "ash", "oak", "elm"]]
+              + [("fir", "d", 0, "", 200, 5)])
     rows = {r.resource_path: r for r in traffic.resource_stats(df).collect()}
-    assert rows["/x"].request_count == 4 and rows["/x"].distinct_hosts == 3
+    assert rows["/x"].request_count == 5 and rows["/x"].distinct_hosts == 3
     assert "" not in rows
     assert "" in {r.resource_path for r in traffic.resource_stats(df, keep_empty=True).collect()}
 
 
 def test_hourly_errors_rates_and_hosts(spark):
-    one_hour = [("a", "d", 1, "/", s, 1) for s in (200, 404, 500, 301)]
+    one_hour = [("a", "d", 1, "/", s, 1) for s in (204, 410, 302, 503, 429, 206, 200, 304)]
     other = [("a", "d", 2, "/", 200, 1)] * 4 + [("b", "d", 2, "/", 500, 1)]
     third = [(h, "d", 3, "/", 503, 1) for h in ("a", "b", "a")] + [("c", "d", 4, "/", 200, 1)]
     df = recs(spark, one_hour + other + third)
     rows = {r.log_hour: r for r in traffic.hourly_errors(df).collect()}
-    assert (rows[1].error_count, rows[1].total_requests, rows[1].error_rate) == (2, 4, 0.5)
+    assert (rows[1].error_count, rows[1].total_requests, rows[1].error_rate) == (3, 8, 0.375)
     assert rows[2].error_rate == 0.2
     assert rows[3].distinct_error_hosts == 2
     assert 4 not in rows
@@ -74,8 +74,8 @@ def test_rate_rounds_half_to_even(spark):
 
 
 def test_parse_stats_rate_and_empty(spark):
-    df = spark.createDataFrame([(True,)] * 8 + [(False,)] * 2, "is_valid boolean")
-    assert quality.parse_stats(df).collect()[0].parse_rate == 0.8
+    df = spark.createDataFrame([(True,)] * 3 + [(False,)] * 5, "is_valid boolean")
+    assert quality.parse_stats(df).collect()[0].parse_rate == 0.375
     empty = spark.createDataFrame([], "is_valid boolean")
     r = quality.parse_stats(empty).collect()[0]
     assert (r.total_lines, r.parse_rate) == (0, 0.0)
@@ -130,7 +130,7 @@ def positions(spark, per_file):
     return spark.createDataFrame(rows, "file_name string, line_number long")
 
 
-@pytest.mark.parametrize("n,size,expected", [(10, 5, [5, 5]), (7, 3, [3, 3, 1]), (0, 5, [])])
+@pytest.mark.parametrize("n,size,expected", [(12, 4, [4, 4, 4]), (11, 6, [6, 5]), (0, 2, [])])
 def test_batch_fixed_sizes(spark, n, size, expected):
     b = batching.batch_fixed(positions(spark, [("a", n)]) if n else
                              spark.createDataFrame([], "file_name string, line_number long"), size)
@@ -359,12 +359,26 @@ def test_overall_error_rate_ratio_of_sums(spark):
     assert F is not None
 
 
-def test_batch_adaptive_fixes_wrong_entry_guesses(spark):
-    # Equal weights keep a walk that starts off-phase off-phase for ever, so
-    # several chunk entry guesses are wrong and must be walked again.
-    rows = [("f", i + 1, "h", "/" + "x" * 16) for i in range(100)]  # weight 82 each
+def adaptive_batches(spark, lengths, *caps, chunk):
+    """Batch ids for paths of the given lengths, and the weights of their records."""
+    rows = [("f", i + 1, "h", "x" * n) for i, n in enumerate(lengths)]
     df = spark.createDataFrame(rows, "file_name string, line_number long, host string, "
                                "resource_path string")
-    got = sorted(batching.batch_adaptive(df, 200, 5, chunk_records=16)
-                 .select("line_number", "batch_id").collect())
-    assert [b for _, b in got] == adaptive_model([82] * 100, 200, 5)
+    got = batching.batch_adaptive(df, *caps, chunk_records=chunk).select("line_number", "batch_id")
+    return [b for _, b in sorted(got.collect())], [n + 65 for n in lengths]
+
+
+def test_batch_adaptive_keeps_phase_over_chunks(spark):
+    # Equal weights: the first start decides every later one.
+    got, weights = adaptive_batches(spark, [17] * 100, 200, 5, chunk=16)
+    assert got == adaptive_model(weights, 200, 5)
+
+
+def test_batch_adaptive_last_record_past_a_chunk(spark):
+    got, weights = adaptive_batches(spark, [1990] + [3] * 40, 2000, 10, chunk=40)
+    assert got == adaptive_model(weights, 2000, 10) and got[-1] == 5
+
+
+def test_no_records_have_no_batches(spark):
+    assert batching.fixed_batch_metadata(spark, 0, 4).collect() == []
+    assert adaptive_batches(spark, [], 100, 3, chunk=8) == ([], [])
