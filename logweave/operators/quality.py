@@ -145,3 +145,16 @@ def rejects_by_file(parsed_classified: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull())
             .select("file_name", "reason", F.col("n").alias("rejects"),
                     (F.col("n") / F.col("lines")).alias("share")))
+
+
+def repeated_line_report(parsed: DataFrame) -> DataFrame:
+    """Per file, lines that exactly repeat the line before them: a sign of re-sent data.
+
+    ``repeated_records`` are those that traffic figures count again. Lines of
+    one file are sorted in one task, which spills when a file is large.
+    """
+    before = F.lag("raw_line").over(Window.partitionBy("file_name").orderBy("line_number"))
+    lines = parsed.select("file_name", "is_valid", (F.col("raw_line") == before).alias("again"))
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("total_lines"), F.count_if("again").alias("repeated_lines"),
+        F.count_if(F.col("again") & F.col("is_valid")).alias("repeated_records"))

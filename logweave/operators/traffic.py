@@ -193,3 +193,26 @@ def overall_error_rate(q3_stored: DataFrame) -> DataFrame:
         "error_rate_pct",
         F.coalesce(F.try_divide(F.col("total_errors") * F.lit(100.0), F.col("total_requests")),
                    F.lit(0.0)))
+
+
+def status_class_traffic(records: DataFrame) -> DataFrame:
+    """Requests and bytes per date and status class; statuses outside 200-599 are ``other``."""
+    status = F.col("status_code")
+    known = F.concat(F.floor(status / 100).cast("string"), F.lit("xx"))
+    name = F.when(status.between(200, 599), known).otherwise("other")
+    return records.groupBy("log_date", name.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.coalesce(F.sum("bytes_transferred"), F.lit(0)).cast("long").alias("total_bytes"))
+
+
+def host_case_variants(records: DataFrame) -> DataFrame:
+    """Hosts written in more than one letter case, with their spellings and requests.
+
+    Requests are first counted per spelling, so a busy host is one row per
+    partition in the shuffle.
+    """
+    spelt = records.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    return (spelt.groupBy(F.lower("host").alias("host_lower"))
+            .agg(F.sort_array(F.collect_list("host")).alias("spellings"),
+                 F.sum("n").alias("request_count"))
+            .where(F.size("spellings") > 1))

@@ -64,3 +64,15 @@ OVERALL_ERROR_RATE_SQL = """SELECT run_id, total_errors, total_requests,
 FROM (SELECT run_id, CAST(coalesce(sum(error_request_count), 0) AS BIGINT) AS total_errors,
   CAST(coalesce(sum(total_request_count), 0) AS BIGINT) AS total_requests
   FROM q3_hourly_errors GROUP BY run_id)"""
+
+STATUS_CLASS_TRAFFIC_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT log_date, CASE WHEN status_code BETWEEN 200 AND 299 THEN '2xx'
+    WHEN status_code BETWEEN 300 AND 399 THEN '3xx' WHEN status_code BETWEEN 400 AND 499 THEN '4xx'
+    WHEN status_code BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class,
+  count(*) AS request_count, CAST(coalesce(sum(bytes_transferred), 0) AS BIGINT) AS total_bytes
+FROM records GROUP BY ALL"""
+
+HOST_CASE_VARIANTS_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT lower(host) AS host_lower, list_sort(list(DISTINCT host)) AS spellings,
+  count(*) AS request_count
+FROM records GROUP BY lower(host) HAVING count(DISTINCT host) > 1"""

@@ -147,6 +147,14 @@ def approx_hourly_errors(spark, folder):
     return traffic.approx_hourly_errors(records(spark, folder))
 
 
+def status_class_traffic(spark, folder):
+    return traffic.status_class_traffic(records(spark, folder))
+
+
+def host_case_variants(spark, folder):
+    return traffic.host_case_variants(records(spark, folder))
+
+
 # --- quality ---------------------------------------------------------------
 
 def parse_stats(spark, folder):
@@ -180,6 +188,10 @@ def rejects_by_file(spark, folder):
     return quality.rejects_by_file(p)
 
 
+def repeated_line_report(spark, folder):
+    return quality.repeated_line_report(parsed_lines(spark, folder))
+
+
 # --- batching --------------------------------------------------------------
 
 def batch_fixed(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):

@@ -382,3 +382,12 @@ def test_batch_adaptive_last_record_past_a_chunk(spark):
 def test_no_records_have_no_batches(spark):
     assert batching.fixed_batch_metadata(spark, 0, 4).collect() == []
     assert adaptive_batches(spark, [], 100, 3, chunk=8) == ([], [])
+
+
+def test_repeated_lines_are_counted_per_file(spark):
+    rows = [("a", 1, "x", True), ("a", 3, "x", True), ("a", 4, "x ", True), ("a", 6, "", False),
+            ("a", 7, "", False), ("a", 8, "x", True), ("b", 1, "x", True)]
+    df = spark.createDataFrame(rows, "file_name string, line_number long, raw_line string, "
+                               "is_valid boolean")
+    got = sorted(tuple(r) for r in quality.repeated_line_report(df).collect())
+    assert got == [("a", 6, 2, 1), ("b", 1, 0, 0)]

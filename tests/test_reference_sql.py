@@ -31,6 +31,8 @@ CASES = {
     "frequent_visitors": (J.frequent_visitors, traffic_sql.FREQUENT_VISITORS_SQL),
     "traffic_totals": (J.traffic_totals, traffic_sql.TRAFFIC_TOTALS_SQL),
     "overall_error_rate": (J.overall_error_rate, traffic_sql.OVERALL_ERROR_RATE_SQL),
+    "status_class_traffic": (J.status_class_traffic, traffic_sql.STATUS_CLASS_TRAFFIC_SQL),
+    "host_case_variants": (J.host_case_variants, traffic_sql.HOST_CASE_VARIANTS_SQL),
     "classify_malformed": (J.classify_malformed, quality_sql.CLASSIFY_MALFORMED_SQL),
     "parse_stats": (J.parse_stats, quality_sql.PARSE_STATS_SQL),
     "file_record_counts": (J.file_record_counts, quality_sql.FILE_RECORD_COUNTS_SQL),
