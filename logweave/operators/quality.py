@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
@@ -158,3 +158,30 @@ def repeated_line_report(parsed: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("total_lines"), F.count_if("again").alias("repeated_lines"),
         F.count_if(F.col("again") & F.col("is_valid")).alias("repeated_records"))
+
+
+def late_line_report(records: DataFrame) -> DataFrame:
+    """Per file and day, lines earlier than the line before them, and how late they are.
+
+    Sizes the lateness that a streaming job must allow for. Lines without a
+    real calendar time are passed over. Times are compared as instants, with
+    their offsets taken off; the delay is against the latest instant so far
+    in the file. Lines of one file are sorted in one task, as few numbers.
+    """
+    def part(start: int) -> Column:
+        return F.substring("timestamp", start, 2).try_cast("int")
+
+    offset = part(23) * 3600 + part(25) * 60
+    offset = F.when(F.substring("timestamp", 22, 1) == "-", -offset).otherwise(offset)
+    days = F.unix_date(F.when(C.is_calendar_date("log_date"), F.try_to_date("log_date", "yyyy-MM-dd")))
+    instant = days.cast("long") * 86400 + F.col("log_hour") * 3600 + part(16) * 60 + part(19) - offset
+    real = F.col("log_hour").between(0, 23) & (part(16) < 60) & (part(19) < 60)
+    timed = records.where(real).select("file_name", "line_number", "log_date", instant.alias("at"))
+    order = Window.partitionBy("file_name").orderBy("line_number", "at")
+    so_far = F.max("at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    seen = timed.where("at is not null").withColumns(
+        {"late": F.col("at") < F.lag("at").over(order), "delay": so_far - F.col("at")})
+    return seen.groupBy("file_name", "log_date").agg(
+        F.count(F.lit(1)).alias("timed_lines"), F.count_if("late").alias("late_lines"),
+        F.coalesce(F.max(F.when(F.col("late"), F.col("delay"))), F.lit(0)).cast("long")
+        .alias("max_delay_seconds"))

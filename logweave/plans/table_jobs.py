@@ -192,6 +192,10 @@ def repeated_line_report(spark, folder):
     return quality.repeated_line_report(parsed_lines(spark, folder))
 
 
+def late_line_report(spark, folder):
+    return quality.late_line_report(records(spark, folder))
+
+
 # --- batching --------------------------------------------------------------
 
 def batch_fixed(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):

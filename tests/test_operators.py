@@ -391,3 +391,16 @@ def test_repeated_lines_are_counted_per_file(spark):
                                "is_valid boolean")
     got = sorted(tuple(r) for r in quality.repeated_line_report(df).collect())
     assert got == [("a", 6, 2, 1), ("b", 1, 0, 0)]
+
+
+def test_late_lines_by_instant(spark):
+    # Times made up for the test; the third is later as written but earlier as an instant.
+    times = ["04/Mar/2026:10:00:00 +0000", "04/Mar/2026:10:05:00 +0000", "04/Mar/2026:11:03:00 +0100",
+             "04/Mar/2026:10:01:00 +0000", "30/Feb/2026:01:00:00 +0000", "04/Mar/2026:10:01:00 +0000",
+             "04/Mar/2026:09:00:75 +0000", "05/Mar/2026:00:00:00 -0130"]
+    dates = ["2026-03-04"] * 4 + ["2026-02-30"] + ["2026-03-04"] * 2 + ["2026-03-05"]
+    rows = [("f", i + 1, t, d, int(t[12:14])) for i, (t, d) in enumerate(zip(times, dates))]
+    df = spark.createDataFrame(rows, "file_name string, line_number long, timestamp string, "
+                               "log_date string, log_hour int")
+    got = sorted(tuple(r) for r in quality.late_line_report(df).collect())
+    assert got == [("f", "2026-03-04", 5, 2, 240), ("f", "2026-03-05", 1, 0, 0)]
