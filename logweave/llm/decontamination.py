@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.staging import release_memory
 from logweave.llm.words import ALNUM, split_words, text_slices
 
 WINDOW = 10
@@ -219,7 +220,9 @@ def benchmark_hits(text: Column, benchmark: DataFrame, id_col: str = "item_id",
 
     @F.arrow_udf(returnType=FINDINGS)
     def hits(texts: pa.Array) -> pa.Array:
-        return search(texts, shared.value)
+        found = search(texts, shared.value)
+        release_memory()
+        return found
 
     return hits(text)
 

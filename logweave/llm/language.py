@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.staging import release_memory, releasing
 from logweave.llm.words import text_slices
 
 BUCKETS = 1 << 16
@@ -103,7 +104,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(total[held], docs))], ["bucket", "docs"])
 
-    found = docs.mapInArrow(count, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toArrow()
+    found = docs.mapInArrow(releasing(count), "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").alias("docs")).toArrow()
     out = np.zeros(BUCKETS + 1)  # the last one, also -1, has the number of documents
     out[found["bucket"].to_numpy()] = found["docs"].to_numpy()
     return out[:-1], int(out[-1])
@@ -123,7 +124,7 @@ def sample_vectors(docs: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
                 [batch.column("lang"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
                 ["lang", "buckets", "shares"])
 
-    found = docs.select("doc_id", "lang", "text").mapInArrow(vectors, "lang string, buckets array<int>, shares array<float>").toArrow()
+    found = docs.select("doc_id", "lang", "text").mapInArrow(releasing(vectors), "lang string, buckets array<int>, shares array<float>").toArrow()
     return [(lang.as_py(), b.values.to_numpy(), v.values.to_numpy()) for lang, b, v in zip(*found.columns)]
 
 
@@ -200,6 +201,7 @@ def detect_language(text: Column, model: LanguageModel, docs: DataFrame) -> Colu
     @F.arrow_udf(returnType="struct<lang: string, score: double>")
     def detect(texts: pa.Array) -> pa.Array:
         best, score = shared.value.predict(texts)
+        release_memory()
         names = pa.array([*shared.value.languages, UNKNOWN])
         return pa.StructArray.from_arrays([names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score)], ["lang", "score"])
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.staging import small_batches, written
+from logweave.llm.staging import releasing, small_batches, written
 from logweave.llm.words import NOT_SPACE, set_hash, shingle_hashes, split_words, text_slices
 
 #: N-grams counted in at least so many documents are ordered after the others.
@@ -76,7 +76,7 @@ def common_classes(docs: DataFrame, size: int) -> np.ndarray:
                     held, room = [], 0
         yield repeated(held)
 
-    counted = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
+    counted = docs.select("text").mapInArrow(releasing(count), "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
     cells = counted.where(F.col("docs") >= COMMON_FROM).groupBy(F.pmod("gram", F.lit(CELLS)).alias("cell")).agg(F.max("docs").alias("docs"))
     with small_batches(docs.sparkSession):
         cells = cells.toArrow()
@@ -120,7 +120,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction) -> DataFra
 
     a = sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams"))
     b = sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(product, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(releasing(product), "a long, b long")
 
 
 def promising_pairs(pairs: DataFrame, found: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
@@ -162,7 +162,7 @@ def needed_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
                 grams = [g.view(np.int64) for g in text_shingles(part.column("text"), size)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "grams"])
 
-    found = docs.select("doc_id", slot.alias("slot"), "text").mapInArrow(sets, "doc_id long, grams array<long>")
+    found = docs.select("doc_id", slot.alias("slot"), "text").mapInArrow(releasing(sets), "doc_id long, grams array<long>")
     return written(found.join(nodes, "doc_id").select("node", "grams"), "sets")
 
 
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "node", "firsts"])
 
-    found = written(docs.mapInArrow(describe, "doc_id long, n long, node long, firsts array<long>"), "incidence")
+    found = written(docs.mapInArrow(releasing(describe), "doc_id long, n long, node long, firsts array<long>"), "incidence")
     heads = written(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "heads")
     entries = found.select("node", "n", F.posexplode("firsts").alias("place", "gram"))
     columns = entries.groupBy("gram").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
