@@ -23,6 +23,8 @@ from logweave.session import shared_root
 
 DEFAULT_BATCH_SIZE = 50000
 DEFAULT_CHUNK_ROWS = 1 << 20
+#: Batch ids made from one row at a time.
+IDS_TOGETHER = 1 << 16
 
 
 def int_div(a: Column, b: int | Column) -> Column:
@@ -110,8 +112,11 @@ def fixed_batch_metadata(spark, valid_count: int | Column, size: int) -> DataFra
         F.lit(int(valid_count)).cast("long").alias("valid"))
     nb = counts.where("valid > 0").select(
         "valid", int_div(F.col("valid") + F.lit(size - 1), size).alias("nb"))
-    ids = nb.select("valid", F.explode(F.sequence(F.lit(1).cast("long"), F.col("nb")))
-                    .alias("b"))
+    # In two steps, so that no array grows with the number of batches by itself.
+    starts = nb.select("valid", "nb", F.explode(F.sequence(
+        F.lit(1).cast("long"), F.greatest("nb", F.lit(1)), F.lit(IDS_TOGETHER).cast("long"))).alias("start"))
+    ids = starts.select("valid", F.explode(F.sequence(
+        F.col("start"), F.least("nb", F.col("start") + F.lit(IDS_TOGETHER - 1)))).alias("b"))
     return (ids.select(F.col("b").cast("int").alias("batch_id"),
                        F.lit(int(size)).cast("int").alias("batch_size_config"),
                        F.least(F.lit(size).cast("long"),
@@ -122,6 +127,15 @@ def fixed_batch_metadata(spark, valid_count: int | Column, size: int) -> DataFra
             .orderBy("batch_id"))
 
 
+def fixed_batch_summary(counts: DataFrame, size: int) -> DataFrame:
+    """``batch_summary`` of fixed batches from the record count (column ``valid``) alone."""
+    _check_size(size)
+    batches = int_div(F.col("valid") + F.lit(size - 1), size).cast("int")
+    return counts.select("valid", batches.alias("total_batches")).select(
+        "total_batches", F.col("total_batches").alias("non_empty_batches"),
+        F.coalesce(ratio_half_even("valid", "total_batches", 2), F.lit(0.0)).alias("avg_batch_size"))
+
+
 def batch_summary(batched: DataFrame) -> DataFrame:
     """One row: total_batches, non_empty_batches, avg_batch_size (2 places, 0.0 if none)."""
     per = batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))

@@ -169,7 +169,7 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
     made = [os.path.join(work_root, d) for d in ("parsed_lines", "staged", "batches")]
     made = [d for d in made if not path_exists(spark, d)]
     # One parse of every line, written once.
-    lines = spread(scan_logs_with_position(spark, paths, names), "raw_line")
+    lines = spread(scan_logs_with_position(spark, paths, names), "file_name", "line_number")
     parsed = parse_logs(lines)
     parsed = parsed.withColumn("reason", F.when(~F.col("is_valid"),
                                                 quality.reject_reason("raw_line")))

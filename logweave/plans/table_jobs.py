@@ -20,7 +20,7 @@ from logweave.session import new_work_dir, remove_own_dir
 from logweave.sources import quarantine as qsink
 from logweave.sources import store as store_io
 from logweave.sources import tsv
-from logweave.sources.tables import read_table, spread
+from logweave.sources.tables import read_table, spread, written_once
 
 # Parameters of the example jobs over the stored tables.
 EXAMPLE_RUN_ID = "00000000-0000-4000-8000-000000000001"
@@ -32,8 +32,7 @@ POSITION = ["file_name", "line_number"]
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    # Every job over the lines parses raw_line, so hashing on it prunes nothing.
-    return spread(read_table(spark, folder, "access_lines"), "raw_line")
+    return spread(read_table(spark, folder, "access_lines"))
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +165,8 @@ def file_record_counts(spark, folder):
 
 
 def malformed_summary(spark, folder):
-    return quality.malformed_summary(rejects(spark, folder))
+    # Counts and samples are read from one copy, so that lines are parsed once.
+    return quality.malformed_summary(written_once(rejects(spark, folder), "rejects"))
 
 
 def malformed_rollup(spark, folder):
@@ -204,7 +204,8 @@ def batch_fixed(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):
 
 
 def batch_by_file(spark, folder):
-    return batching.batch_by_file(records(spark, folder).select(*POSITION)).select(
+    positions = written_once(records(spark, folder).select(*POSITION), "positions")
+    return batching.batch_by_file(positions).select(
         *POSITION, "batch_id")
 
 
@@ -223,8 +224,8 @@ def batch_metadata_rows(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):
 
 
 def batch_summary(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):
-    b = batching.batch_fixed(records(spark, folder).select(*POSITION), size)
-    return batching.batch_summary(b)
+    valid = records(spark, folder).agg(F.count(F.lit(1)).alias("valid"))
+    return batching.fixed_batch_summary(valid, size)
 
 
 def batch_throughput(spark, folder):
@@ -241,11 +242,9 @@ def resume_from_batch(spark, folder, last_batch_id: int = 0,
 
 
 def run_record(spark, folder, size: int = batching.DEFAULT_BATCH_SIZE):
-    p = parsed_lines(spark, folder)
-    stats = quality.parse_stats(p)
-    batches = batching.fixed_batch_metadata(
-        spark, stats.select(F.col("parsed_ok").alias("valid")), size).agg(
-        F.count(F.lit(1)).alias("total_batches"))
+    stats = written_once(quality.parse_stats(parsed_lines(spark, folder)), "stats")
+    batches = batching.fixed_batch_summary(
+        stats.select(F.col("parsed_ok").alias("valid")), size).select("total_batches")
     return etl.run_record(stats, batches, EXAMPLE_RUN_ID, EXAMPLE_LABEL, size,
                           EXAMPLE_STARTED, EXAMPLE_COMPLETED)
 
@@ -386,8 +385,11 @@ def write_quarantine(spark, folder):
 
 
 def write_result_store(spark, folder):
-    r = records(spark, folder)
-    p = parsed_lines(spark, folder)
+    # Every table is made from one parse; only rejects keep their line.
+    raw = F.when(~F.col("is_valid"), F.col("raw_line"))
+    p = written_once(parsed_lines(spark, folder).withColumn("raw_line", raw), "parsed")
+    r, bad = parsing.split_valid(p)
+    bad = quality.classify_malformed(bad.select(*POSITION, "raw_line"))
     stats = quality.parse_stats(p)
     meta = batching.fixed_batch_metadata(spark, stats.select(F.col("parsed_ok").alias("valid")),
                                          batching.DEFAULT_BATCH_SIZE)
@@ -400,7 +402,7 @@ def write_result_store(spark, folder):
                                                     EXAMPLE_LABEL, "q2"),
         "q3_hourly_errors": store_views.tag_results(traffic.hourly_errors(r), EXAMPLE_RUN_ID,
                                                     EXAMPLE_LABEL, "q3"),
-        "malformed_record_summary": quality.malformed_summary(rejects(spark, folder))
+        "malformed_record_summary": quality.malformed_summary(bad)
         .select(*tags, "*"),
         "etl_runs": etl.run_record(stats, meta.agg(F.count(F.lit(1)).alias("total_batches")),
                                    EXAMPLE_RUN_ID, EXAMPLE_LABEL, batching.DEFAULT_BATCH_SIZE,

@@ -203,6 +203,14 @@ def test_batch_summary_and_metadata(spark):
     meta = batching.fixed_batch_metadata(spark, 9, 4).collect()
     assert [m.records_in_batch for m in meta] == [4, 4, 1]
     assert [m.records_in_batch for m in batching.batch_metadata_rows(b, 4).collect()] == [4, 4, 1]
+    assert batching.fixed_batch_summary(spark.sql("SELECT 9L AS valid"), 4).collect()[0] == s
+    assert batching.fixed_batch_summary(spark.sql("SELECT 0L AS valid"), 4).collect()[0].avg_batch_size == 0.0
+
+
+def test_metadata_of_many_batches(spark):
+    ids = batching.fixed_batch_metadata(spark, 200_001, 2).agg(
+        F.count("batch_id"), F.countDistinct("batch_id"), F.max("batch_id"), F.sum("records_in_batch"))
+    assert tuple(ids.first()) == (100_001, 100_001, 100_001, 200_001)
 
 
 def test_resume_keeps_ids(spark):
