@@ -27,13 +27,27 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAIN)).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own for every row, ``_row``, as ids may be null or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones.
 
-    Rows that repeat an id are one document: the first one read stays.
+    Rows are compared one by one, whatever their ids: of similar rows with
+    the same id the first one stays, and one without an id only stays if no
+    row of its group has one.
     """
-    groups = written(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    near = near_duplicates(docs, id_col="_row").where("doc_id <> component_id")
+    near = written(near.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("component")), "near")
+    firsts = near.select(F.col("component").alias("_row"), "component").distinct()
+    members = written(near.union(firsts).join(docs.select("_row", "doc_id"), "_row"), "members")
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    stay = members.groupBy("component").agg(best.alias("best")).select("best._row")
+    copies = written(members.select("_row").join(stay, "_row", "left_anti"), "copies")
+    return docs.join(copies, "_row", "left_anti").drop("_row")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +60,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or drops documents so that sources reach their target weights."""
-    taken = written(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")), "taken")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    docs = numbered(docs)
+    taken = written(mix_sources(docs, keep=("_row",)).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies")), "taken")
+    return docs.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_row", "_copies", "_copy")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

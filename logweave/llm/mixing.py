@@ -50,29 +50,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with the number of copies that the mix takes.
 
     Sizes are words. Documents without words take no copies, and a null
     source is a source of its own. Repeated rows are drawn together. Reruns
     with one seed agree. Each source ends within half of one document of its
-    target. Other columns are not read.
+    target. Columns named in ``keep`` are handed on; others are not read.
 
-    Returns doc_id, source, size, source_size, target, copies, taken.
+    Returns doc_id, source, size, source_size, target, copies, taken and ``keep``.
     """
     rows = written(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col, F.lit(seed)).alias("tie")), "sizes")
+                               word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col, F.lit(seed)).alias("tie"), *keep), "sizes")
     sizes = written(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = written(source_targets(sizes, weights, most).select(
         F.col("source").alias("of"), "source_size", "target", ratio.alias("ratio"), F.floor(ratio + 1e-9).alias("whole")), "targets")
 
     p = F.least(F.greatest(F.col("ratio") - F.col("whole"), F.lit(1e-9)), F.lit(1 - 1e-9))
-    u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    drawn = F.when(F.col("doc_id").isNull(), F.col("tie")).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    u = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rank = (u / (1 - u)) / (p / (1 - p))
     rest = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "tie", "source_size", "target", "whole", rest.alias("rest"), rank.alias("rank"))
+        "doc_id", "source", "size", "tie", "source_size", "target", "whole", rest.alias("rest"), rank.alias("rank"), *keep)
     # Maps ranks from 0 to infinity to equal steps, in order.
     rows = rows.withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS))
     upto = Window.partitionBy("source").orderBy("step")
@@ -90,4 +92,4 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "more", F.coalesce(F.col("step") < F.col("cut_step"), F.col("rest") > 0).cast("long")).unionByName(edge)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("more")).otherwise(0)
     return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                       (F.col("size") * copies).alias("taken"))
+                       (F.col("size") * copies).alias("taken"), *keep)

@@ -148,3 +148,13 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, documents, tmp_path):
             out = stage(spark, docs, str(tmp_path))
             assert name == "sharding" or out.columns == docs.columns
             assert out.count() <= 3 * docs.count()
+
+
+def test_pipeline_stages_judge_rows_and_not_ids(spark, prose, tmp_path):
+    one, two, three, four = (prose(seed, 60) for seed in (21, 22, 23, 24))
+    rows = [(7, one), (7, one), (3, two), (9, two), (9, three), (None, four), (None, four), (None, one)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, str(tmp_path))
+    want = Counter([(7, one), (3, two), (9, three), (None, four)])
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == want
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.mixed(spark, kept, str(tmp_path)).collect()) == want
