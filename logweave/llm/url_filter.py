@@ -2,7 +2,7 @@
 
 A rule names a host and a path prefix. Pages that no rule names may still be
 another address of one: a redirect, a canonical link, or the same address
-with a fragment or tracking parameters. These links join addresses to groups
+with a fragment, tracking parameters or other letter case in its host. These links join addresses to groups
 (connected components), and a group's explicit decisions hold for all of it.
 An explicit allow anywhere in a group outweighs a block.
 """
@@ -16,6 +16,7 @@ from logweave.llm.components import connected_components
 from logweave.llm.staging import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SCHEME = "[A-Za-z][A-Za-z0-9+.-]*"
 #: Query parameters that say where a visitor came from, not what is shown.
 TRACKING = r"(?:utm_[a-z]+|gclid|fbclid|msclkid)=[^&#]*"
 
@@ -34,20 +35,48 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(after_scheme(url), r"^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_origin(url: Column) -> Column:
+    """Scheme, :// and host as written; empty if the address does not start with a scheme."""
+    return F.regexp_extract(url, rf"^{SCHEME}://[^/?#]*", 0)
+
+
 def plain_url(url: Column) -> Column:
-    """The address without fragment and tracking parameters."""
+    """The address without fragment and tracking parameters, scheme and host with A-Z in lower case."""
     kept = F.regexp_replace(F.regexp_replace(url, r"#.*\z", ""), rf"(?<=[?&]){TRACKING}(?:&|\z)", "")
-    return F.regexp_replace(kept, r"[?&]+\z", "")
+    kept = F.regexp_replace(kept, r"[?&]+\z", "")
+    origin = url_origin(kept)
+    return F.concat(F.translate(origin, UPPER, LOWER), F.substring(kept, F.length(origin) + 1, F.length(kept)))
+
+
+def without_dots(url: Column) -> Column:
+    """The address with the steps . and .. of its path taken."""
+    origin, path = url_origin(url), url_path(url)
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    rest = F.substring(url, F.length(origin) + F.length(path) + 1, F.length(url))
+    return F.when(F.contains(path, F.lit("/.")), F.concat(origin, F.lit("/"), F.array_join(taken, "/"), rest)).otherwise(url)
 
 
 def linked_url(url: Column, html: Column, tag: str, attribute: str) -> Column:
-    """The absolute address in the first such tag, or null."""
+    """The absolute address in the first such tag, or null.
+
+    Relative ones start from the page's scheme, host, folder or path. Those
+    of another kind, such as mailto:, and places within the page are null.
+    """
     found = F.regexp_extract(F.regexp_extract(html, tag, 0), attribute, 1)
     found = F.replace(F.trim(found), F.lit("&amp;"), F.lit("&"))
-    scheme = F.substring_index(url, "://", 1)
-    return (F.when(F.instr(found, "://") > 0, found)
-            .when(F.startswith(found, F.lit("//")), F.concat(scheme, F.lit(":"), found))
-            .when(F.startswith(found, F.lit("/")), F.concat(scheme, F.lit("://"), url_host(url), found)))
+    origin, path = url_origin(url), url_path(url)
+    folder = F.regexp_extract(path, r"^.*/", 0)
+    starts = lambda text: F.startswith(found, F.lit(text))
+    return without_dots(
+        F.when(url_origin(found) != "", found)
+        .when((found == "") | starts("#") | (origin == "") | F.rlike(found, F.lit(rf"^{SCHEME}:")), None)
+        .when(starts("//"), F.concat(F.substring_index(origin, "//", 1), found))
+        .when(starts("/"), F.concat(origin, found))
+        .when(starts("?"), F.concat(origin, F.when(path == "", "/").otherwise(path), found))
+        .otherwise(F.concat(origin, F.when(folder == "", "/").otherwise(folder), found)))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -87,7 +116,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     links = alias_links(pages)
-    links = written(links.union(redirects.select("a", "b")) if redirects is not None else links, "links")
+    links = written(links.union(redirects.select(plain_url(F.col("a")), plain_url(F.col("b")))) if redirects is not None else links, "links")
     urls = pages.select("url").union(links.select("b")).where("url is not null").distinct()
     ruled = written(matching_rules(urls, rules), "ruled")
     groups = connected_components(links)

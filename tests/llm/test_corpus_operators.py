@@ -113,6 +113,20 @@ def test_aliases_share_decisions_and_allow_wins(spark):
                    6: ("bad.test/x/", "block")}
 
 
+def test_relative_links_and_letter_case_reach_aliases(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = spark.createDataFrame([
+        (1, "http://a.test/bad/home.html", None), (2, "http://b.test/bad/x?id=3", None), (3, "http://Mirror.test/a", None),
+        (4, "http://a.test/go", refresh.format("bad/home.html")), (5, "http://a.test/in/deep/page", '<link rel=canonical href="../../bad/./home.html">'),
+        (6, "http://b.test/bad/x", refresh.format("?id=3")), (7, "http://mirror.test/a", '<link rel="canonical" href="HTTP://B.test/bad/x?id=3">'),
+        (8, "http://c.test", refresh.format("home.html")), (9, "http://c.test/home.html", refresh.format("//A.test/bad/home.html")),
+        (10, "http://d.test/", refresh.format("mailto:a")), (11, "http://d.test/mailto:a", refresh.format("/bad?u=http://a.test/bad/home.html"))],
+        "page_id long, url string, html string")
+    rules = spark.createDataFrame([("a.test", "/bad/home", "block"), ("b.test", "/bad/x", "block")], "host string, path string, decision string")
+    got = {r.page_id for r in url_filter.filter_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert got == set(range(1, 10))
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers.
     text = "a@b.c@d.e, 300.1.1.1, 1.2.3.4, 4111 1111-1111 1111, +49 (30) 12-34-56"
