@@ -6,11 +6,13 @@ each word has a potential for every kind from its shape, neighbouring words
 share a potential, and so do distant words with the same letters and digits.
 Loopy message passing makes the labels of a document agree, so that a number
 that is spelt out once is also found where it is written in another way.
+Neighbouring words that together repeat a known number are one word here.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\s]+")
 TELLING = re.compile(r"[0-9@]")
+#: A word that can be part of a number written with blanks.
+NUMERIC = re.compile(r"[\"'(\[<{+]*[0-9][0-9()./+-]*[\"')\]>},;:.!?]*")
+#: No number has more digits.
+LONGEST = 19
+#: A phone number may return without so many first digits, its country code.
+COUNTRY = 3
 
 Span = tuple[str, int, int]
 
@@ -98,6 +106,42 @@ def shape(word: str) -> list[float]:
             digits >= 7, digits >= 13, 4 <= digits < 13, digits < 4, min(many, 24) / 24]
 
 
+def number_key(text: str) -> str:
+    """The digits of a number without leading zeros and a (0) within."""
+    return digits_of(text.replace("(0)", "")).lstrip("0")
+
+
+def repeated_numbers(text: str, words: list[tuple[int, int, int]], known: list[Span]) -> dict[int, tuple[int, tuple[int, int]]]:
+    """Words that write a known card or phone number in another way.
+
+    ``words`` are (start, end, kind), and those with a kind are left out. Maps the first
+    word of each repeat to its last one and to the known number's start and end.
+    """
+    keys: dict[str, tuple[int, int]] = {}
+    for kind, start, end in known:
+        if kind in ("card", "phone"):
+            key = number_key(text[start:end])
+            for cut in range(COUNTRY + 1 if kind == "phone" else 1):
+                if len(short := key[cut:].lstrip("0")) >= SHORTEST:
+                    keys.setdefault(short, (start, end))
+    found: dict[int, tuple[int, tuple[int, int]]] = {}
+    free = 0
+    for last in range(len(words) if keys else 0):
+        best, first = None, last
+        while first >= free and not words[first][2] and NUMERIC.fullmatch(text, *words[first][:2]):
+            start, end = words[first][0], words[last][1]
+            if end - start > 3 * LONGEST or first < last and (
+                    text[words[first][1] - 1] in ",;:!?" or text[words[first][1]:words[first + 1][0]].strip() not in ("", "-", "/")):
+                break
+            if (key := number_key(text[start:end])) in keys:
+                best = first, keys[key]
+            first -= 1
+        if best:
+            found[best[0]] = last, best[1]
+            free = last + 1
+    return found
+
+
 class Sites:
     """The words with a digit or @ of some texts, as the nodes of one graph."""
 
@@ -107,28 +151,45 @@ class Sites:
         self.shapes: list[list[float]] = []
         self.kind: list[int] = []
         self.edges: tuple[list, list] = ([], [])  # between neighbours, between alike words
+        self.repeats: list[tuple[int, int]] = []  # from a known number to the same one written in another way
 
     def add(self, number: int, text: str, known: list[Span]) -> None:
         taken, at = sorted((a, b, KINDS.index(k) + 1) for k, a, b in known), 0
-        last: dict[str, int] = {}
+        words, places = [], []
         for place, word in enumerate(WORD.finditer(text)):
             if not TELLING.search(word[0]):
                 continue
-            node = len(self.text)
             while at < len(taken) and taken[at][1] <= word.start():
                 at += 1
-            self.kind.append(taken[at][2] if at < len(taken) and taken[at][0] < word.end() else 0)
+            words.append((*word.span(), taken[at][2] if at < len(taken) and taken[at][0] < word.end() else 0))
+            places.append(place)
+        repeats, origins, until = repeated_numbers(text, words, known), [], -1
+        first, last = len(self.text), {}
+        for i, (start, end, kind) in enumerate(words):
+            if i <= until:
+                continue
+            node = len(self.text)
+            until, origin = repeats.get(i, (i, None))
+            end = words[until][1]
+            # A repeat is judged by how the known number is written.
+            looks = origin or (start, end)
+            self.kind.append(kind)
             self.text.append(number)
-            self.span.append(word.span())
-            self.shapes.append(shape(word[0]))
-            if last.get("place") == place - 1:
+            self.span.append((start, end))
+            self.shapes.append(shape(text[looks[0]:looks[1]]))
+            if last.get("place") == places[i] - 1:
                 self.edges[0].append((node - 1, node))
-            last["place"] = place
-            key = "".join(c for c in word[0].lower() if c.isalnum())
+            last["place"] = places[until]
+            if origin:
+                origins.append((origin[0], node))
+                continue
+            key = "".join(c for c in text[start:end].lower() if c.isalnum())
             if len(key) >= SHORTEST:
                 if key in last:
                     self.edges[1].append((last[key], node))
                 last[key] = node
+        starts = [start for start, _ in self.span[first:]]
+        self.repeats += [(first + bisect_right(starts, origin) - 1, node) for origin, node in origins]
 
 
 def propagate(own: np.ndarray, edges: list[np.ndarray], bonds: np.ndarray, rounds: int = 12) -> np.ndarray:
@@ -187,6 +248,9 @@ def fit_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "do
             sites = Sites()
             for i, text in telling_texts(batch.column(0)):
                 sites.add(i, text, patterns(text))
+            for known, again in sites.repeats:  # the patterns miss these, but they are of the same kind
+                sites.kind[again] = sites.kind[known]
+            sites.edges[1].extend(sites.repeats)
             columns = sites.kind, np.ravel(sites.shapes), np.ravel(sites.edges[0]), np.ravel(sites.edges[1])
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.list_(kind)) for x, kind in zip(
                 columns, (pa.int32(), pa.float64(), pa.int64(), pa.int64()))], ["kind", "shapes", "near", "alike"])
@@ -212,13 +276,17 @@ def added_spans(sites: Sites, texts: dict[int, str], model: tuple[np.ndarray, np
     known = np.flatnonzero(kind)
     own[known] -= 50
     own[known, kind[known]] += 50
-    belief = propagate(own, [np.array(e, np.int64).reshape(-1, 2) for e in sites.edges], bonds)
+    near, alike = sites.edges
+    belief = propagate(own, [np.array(e, np.int64).reshape(-1, 2) for e in (near, alike + sites.repeats)], bonds)
     best = belief.argmax(axis=1)
     for i in np.flatnonzero((kind == 0) & (best > 0) & (belief.max(axis=1) >= SURE)).tolist():
         start, end = sites.span[i]
         word = texts[sites.text[i]][start:end]
         start += len(word) - len(word.lstrip("\"'(<[{,;:"))
         end -= len(word) - len(word.rstrip("\"')>]},;:.!?"))
+        core = texts[sites.text[i]][start:end]
+        if core.count(")") > core.count("(") and start > sites.span[i][0]:  # the area code of a number
+            start -= 1
         if sum(c.isalnum() for c in word) >= SHORTEST and start < end:
             yield sites.text[i], (KINDS[best[i] - 1], start, end)
 

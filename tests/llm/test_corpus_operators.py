@@ -134,6 +134,16 @@ def test_personal_data_patterns():
         ("email", "a@b.c"), ("ip", "1.2.3.4"), ("card", "4111 1111-1111 1111"), ("phone", "+49 (30) 12-34-56")]
 
 
+def test_numbers_are_found_again_in_another_form(spark):
+    # Made-up numbers.
+    texts = ["Call +49 30 1234 5678 today, or dial 030 1234 5678, please.", "(017) 555-7713 is the same as +1 17 555-7713",
+             "card 4111 1111 1111 1111, then 4111.1111.1111.1111", "+49 30 1234 5678 in 2019 100 200 and 1234 5679"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text"), personal_data.fit_personal_data(docs), docs).alias("f")).collect()
+    assert {r.doc_id: [(x.kind, texts[r.doc_id][x.start:x.end]) for x in r.f if not x.base] for r in found} == {
+        0: [("phone", "030 1234 5678")], 1: [("phone", "(017) 555-7713")], 2: [("card", "4111.1111.1111.1111")], 3: []}
+
+
 def test_secrets_and_random_strings(spark, documents):
     # Made-up credentials.
     key = "x7Gq9ZpLw2Kd81VnQ4Tb0RmE"
