@@ -2,7 +2,7 @@
 
 Every source has a target number of words. A document is first taken in as
 many whole copies as all of its source can be. For the rest each document
-has an inclusion probability p and a random number u between 0 and 1 that
+has an inclusion probability p, which grows with its length, and a random number u between 0 and 1 that
 depends only on the document. Ranked by the odds of u divided by the odds of
 p, the first documents that fill the rest of the target get one more copy.
 """
@@ -17,6 +17,8 @@ from logweave.llm.staging import written
 #: A source is repeated at most this often.
 MOST_COPIES = 3
 WEIGHTS = (5, 2, 1)
+#: Documents whose length differs by less than one such step of a doubling share a probability.
+LENGTH_STEPS = 8
 #: Ranks are split into this many steps before the cut-off is searched in one of them.
 STEPS = 1024
 
@@ -49,6 +51,26 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
             .select("source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
+def length_class(size: Column) -> Column:
+    """The length rounded down to a step, so that a source has few classes however many documents it has."""
+    return F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(size, F.lit(1))) * LENGTH_STEPS + 1e-9) / LENGTH_STEPS)
+
+
+def inclusion_rates(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """(rate_of, rate): each source's factor from length class to inclusion probability.
+
+    With ``min(1, rate * class)`` as probabilities the expected number of
+    words is the source's ``rest``. Classes that reach 1 are the longest ones.
+    """
+    classes = (rows.where("size > 0").groupBy("source", length_class(F.col("size")).alias("class")).agg(F.sum("size").alias("words"))
+               .join(targets, F.col("source").eqNullSafe(F.col("of"))).select("of", "rest", "class", "words"))
+    longest = Window.partitionBy("of").orderBy(F.desc("class"))
+    certain = F.coalesce(F.sum("words").over(longest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    onward = F.sum(F.col("class") * F.col("words")).over(longest.rowsBetween(0, Window.unboundedFollowing))
+    return (classes.withColumn("rate", (F.col("rest") - certain) / onward).where(F.col("rate") * F.col("class") <= 1 + 1e-12)
+            .groupBy(F.col("of").alias("rate_of")).agg(F.max_by("rate", "class").alias("rate")))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0,
                 keep: tuple[str, ...] = ()) -> DataFrame:
@@ -57,7 +79,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Sizes are words. Documents without words take no copies, and a null
     source is a source of its own. Repeated rows are drawn together. Reruns
     with one seed agree. Each source ends within half of one document of its
-    target. Columns named in ``keep`` are handed on; others are not read.
+    target. Within a source, long documents are drawn more often, in
+    proportion to their length as far as that stays below certainty. Columns named in ``keep`` are handed on; others are not read.
 
     Returns doc_id, source, size, source_size, target, copies, taken and ``keep``.
     """
@@ -65,16 +88,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col, F.lit(seed)).alias("tie"), *keep), "sizes")
     sizes = written(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = written(source_targets(sizes, weights, most).select(
-        F.col("source").alias("of"), "source_size", "target", ratio.alias("ratio"), F.floor(ratio + 1e-9).alias("whole")), "targets")
+    rest = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
+    targets = written(source_targets(sizes, weights, most).withColumn("whole", F.floor(ratio + 1e-9)).select(
+        F.col("source").alias("of"), "source_size", "target", "whole", rest.alias("rest")), "targets")
+    rates = written(inclusion_rates(rows, targets), "rates")
+    targets = targets.join(rates, F.col("of").eqNullSafe(F.col("rate_of")), "left")
 
-    p = F.least(F.greatest(F.col("ratio") - F.col("whole"), F.lit(1e-9)), F.lit(1 - 1e-9))
+    p = F.least(F.greatest(F.coalesce("rate", F.lit(0.0)) * length_class(F.col("size")), F.lit(1e-9)), F.lit(1 - 1e-9))
     drawn = F.when(F.col("doc_id").isNull(), F.col("tie")).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     u = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rank = (u / (1 - u)) / (p / (1 - p))
-    rest = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "tie", "source_size", "target", "whole", rest.alias("rest"), rank.alias("rank"), *keep)
+        "doc_id", "source", "size", "tie", "source_size", "target", "whole", "rest", rank.alias("rank"), *keep)
     # Maps ranks from 0 to infinity to equal steps, in order.
     rows = rows.withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS))
     upto = Window.partitionBy("source").orderBy("step")

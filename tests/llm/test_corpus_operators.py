@@ -101,6 +101,14 @@ def test_mix_reaches_its_targets(spark, prose):
     assert sorted(rows, key=str) == sorted(mix_sources(docs, weights=(5, 2, 1)).collect(), key=str)
 
 
+def test_mix_draws_long_documents_more_often(spark, prose):
+    rows = [(i, prose(i, 40 if i % 2 else 10), "a") for i in range(800)] + [(1000 + i, prose(i, 40), "b") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = Counter(r.size for r in mix_sources(docs, weights=(1, 1)).where("source = 'a' and copies = 1").collect())
+    # 12,000 of 20,000 words at four times the probability: 282 long and 71 short ones on average.
+    assert abs(drawn[40] - 282) < 20 and abs(drawn[10] - 71) < 30
+
+
 def test_aliases_share_decisions_and_allow_wins(spark):
     pages = spark.createDataFrame([
         (1, "http://mirror.test/a", '<link rel="canonical" href="https://bad.test/x/1">'), (2, "http://mirror.test/b", None),
