@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from logweave.llm import personal_data as pii
 from logweave.llm import secrets as keys
+from logweave.llm.clustering import cluster_vectors
 from logweave.llm.decontamination import benchmark_hits
 from logweave.llm.exact_dedup import exact_duplicates
 from logweave.llm.language import detect_language, fit_languages
 from logweave.llm.mixing import mix_sources
 from logweave.llm.near_duplicates import near_duplicates
+from logweave.llm.packing import pack_sequences
 from logweave.llm.quality import fit_quality, quality_score
 from logweave.llm.sharding import shard_documents
+from logweave.llm.staging import written
+from logweave.llm.tokens import token_pieces
 from logweave.llm.url_filter import filter_urls
+from logweave.llm.whitening import whiten
 from logweave.sources.tables import read_table
 
 #: Documents with at least this quality count as good.
@@ -105,3 +110,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(fold("doc_id", 4) != 2))
     found = docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), detect_language(F.col("text"), model, docs).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four strongest directions of all, at unit variance."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in token sequences of 2048."""
+    pieces = token_pieces(read_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("item"))
+    pieces = written(pieces, "pieces")
+    return pieces.join(pack_sequences(pieces), "item").drop("item")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's nearest of eight centroids, with a digest of that centroid."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda c: c.cast("string")), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
