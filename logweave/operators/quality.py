@@ -15,7 +15,9 @@ REASON_NAMES = [r for r, _ in REASONS]
 def reject_reason(line_col: str = "raw_line"):
     """The first of eight reasons that applies to the unstripped line."""
     raw = F.col(line_col)
-    ts = F.regexp_extract(raw, r"^[^\[]*\[([^\]]*)\]", 1)
+    # Between the first [ and the first ] of the line; empty if that ] comes first.
+    opened, closed = F.locate("[", raw), F.locate("]", raw)
+    ts = F.substring(raw, opened + 1, F.greatest(closed - opened - 1, F.lit(0)))
     after = F.substring_index(raw, '"', -1)
     toks = F.regexp_extract_all(after, F.lit(f"({P.TOKEN})"), F.lit(1))
     status_tok = F.try_element_at(toks, F.lit(1))
@@ -24,7 +26,7 @@ def reject_reason(line_col: str = "raw_line"):
         F.when(C.is_blank(raw), "empty_line")
         .when(~raw.contains("[") | ~raw.contains("]"), "missing_brackets")
         .when(~raw.contains('"'), "missing_quotes")
-        .when(~raw.rlike(r"^[^\[]*\[[^\]]*\]") | ~C.time_shape_ok(ts), "bad_timestamp")
+        .when(~C.time_shape_ok(ts), "bad_timestamp")
         .when(C.token_count(raw) < 7, "truncated")
         .when(status_tok.isNull() | C.parse_integer(status_tok, "int").isNull(),
               "bad_status_code")
@@ -94,9 +96,9 @@ def malformed_summary(classified: DataFrame, sample_size: int = 5,
 
 def malformed_rollup(summary: DataFrame) -> DataFrame:
     """Report view: counts folded into five groups plus three 80-character samples."""
-    # As a field's value, text after the array makes the whole invalid.
-    decoded = F.from_json(F.concat(F.lit('{"lines":'), "sample_lines", F.lit("}")),
-                          "lines array<string>", {"mode": "PERMISSIVE"})["lines"]
+    # As an element, text after the array makes a second element or the whole invalid.
+    wrapped = F.from_json(F.concat(F.lit("["), "sample_lines", F.lit("]")), "array<array<string>>")
+    decoded = F.when(F.size(wrapped) == 1, wrapped[0])
     samples = F.coalesce(decoded, F.array().cast("array<string>"))
     return summary.select(
         "run_id", "pipeline", "total_malformed",

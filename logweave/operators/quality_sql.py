@@ -10,8 +10,8 @@ REJECT_REASON_SQL = f"""CASE
   WHEN regexp_matches(raw_line, '^{WS}*\\z') THEN 'empty_line'
   WHEN NOT contains(raw_line, '[') OR NOT contains(raw_line, ']') THEN 'missing_brackets'
   WHEN NOT contains(raw_line, '"') THEN 'missing_quotes'
-  WHEN NOT regexp_matches(raw_line, '^[^\\[]*\\[[^\\]]*\\]')
-    OR NOT regexp_matches(regexp_extract(raw_line, '^[^\\[]*\\[([^\\]]*)\\]', 1),
+  WHEN NOT regexp_matches(substr(raw_line, strpos(raw_line, '[') + 1,
+      greatest(strpos(raw_line, ']') - strpos(raw_line, '[') - 1, 0)),
                           '{TIME_SHAPE}') THEN 'bad_timestamp'
   WHEN len(regexp_extract_all(raw_line, '{TOKEN}')) < 7 THEN 'truncated'
   WHEN len({_AFTER_QUOTE}) < 1

@@ -127,3 +127,27 @@ gone AS (SELECT run_id FROM latest ORDER BY started_at DESC, run_id, completed_a
 """ + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_removed FROM {t} "
     f"WHERE run_id = (SELECT run_id FROM gone)" for t in _TABLES)
+
+
+def _first_rule(t: str) -> str:
+    """CASE with the first rule that a row of ``t`` breaks by itself."""
+    cases = [("null_required", " OR ".join(f"{c} IS NULL" for c in _REQUIRED[t])),
+             ("too_long", " OR ".join(f"length({c}) > {n}" for c, n in _LIMITS.items() if c in _REQUIRED[t]))]
+    if "log_date" in _REQUIRED[t]:
+        cases.append(("bad_date", _BAD_DATE))
+    if t in _RANGE:
+        cases.append(("out_of_range", _RANGE[t]))
+    return "CASE " + " ".join(f"WHEN {test} THEN '{rule}'" for rule, test in cases) + " END"
+
+
+MIGRATE_STORE_SQL = f"""WITH runs AS (SELECT run_id, {_first_rule("etl_runs")} AS rule, row_number() OVER (
+    PARTITION BY run_id, {_first_rule("etl_runs")} IS NULL ORDER BY completed_at) AS k FROM etl_runs),
+outcomes AS (SELECT 'etl_runs' AS table_name,
+    coalesce(rule, CASE WHEN k = 1 THEN 'moved' ELSE 'duplicate_run_id' END) AS outcome FROM runs
+""" + "\n".join(
+    f"UNION ALL SELECT '{t}', coalesce({_first_rule(t)}, CASE WHEN run_id IN "
+    f"(SELECT run_id FROM runs WHERE rule IS NULL) THEN 'moved' ELSE 'orphan' END) FROM {t}"
+    for t in _CHILDREN) + ")" + f"""
+SELECT table_name, outcome, count(*) AS row_count FROM outcomes GROUP BY ALL
+UNION ALL SELECT t, 'moved', 0 FROM (SELECT unnest({_TABLES}) AS t)
+WHERE t NOT IN (SELECT table_name FROM outcomes WHERE outcome = 'moved')"""

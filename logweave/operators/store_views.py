@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.columns import is_calendar_date
+from logweave.operators.constraints import row_rules
 
 RUN_FIELDS = ["run_id", "pipeline", "batch_size", "total_records", "malformed_records",
               "num_batches", "avg_batch_size", "runtime_seconds", "started_at", "completed_at"]
@@ -49,27 +50,6 @@ def tag_results(result: DataFrame, run_id: str, label: str, query_name: str) ->
     raise ValueError(f"unknown query {query_name!r}")
 
 
-# Columns that may be null in each store table.
-NULLABLE = {
-    "batch_metadata": {"started_at", "completed_at"},
-    "malformed_record_summary": {"sample_lines"},
-}
-MAX_LENGTH = {"run_id": 64, "pipeline": 32, "query_name": 16, "resource_path": 2048}
-SMALLINT_COLUMNS = {"q1_daily_traffic": ["status_code"], "q3_hourly_errors": ["log_hour"]}
-INT_COLUMNS = {"q2_top_resources": ["distinct_host_count"],
-               "q3_hourly_errors": ["distinct_error_hosts"]}
-DATE_TABLES = {"q1_daily_traffic", "q3_hourly_errors"}
-CHILD_TABLES = ["batch_metadata", "q1_daily_traffic", "q2_top_resources",
-                "q3_hourly_errors", "malformed_record_summary"]
-
-
-def _any(conds):
-    out = F.lit(False)
-    for c in conds:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
-
-
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, rule): one conditional-count pass per table.
 
@@ -78,19 +58,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     run_ids = tables["etl_runs"].select("run_id").where(F.col("run_id").isNotNull()).distinct()
     for name, df in tables.items():
-        cols = df.columns
-        rules = {
-            "null_required": _any([F.col(c).isNull() for c in cols
-                                   if c not in NULLABLE.get(name, set())]),
-            "too_long": _any([F.length(c) > n for c, n in MAX_LENGTH.items() if c in cols]),
-        }
-        if name in DATE_TABLES:
-            rules["bad_date"] = F.col("log_date").isNotNull() & ~F.coalesce(
-                is_calendar_date(F.col("log_date").cast("string")), F.lit(False))
-        if name in SMALLINT_COLUMNS or name in INT_COLUMNS:
-            rules["out_of_range"] = _any(
-                [~F.col(c).between(-32768, 32767) for c in SMALLINT_COLUMNS.get(name, [])]
-                + [~F.col(c).between(-2147483648, 2147483647) for c in INT_COLUMNS.get(name, [])])
+        rules = row_rules(df.columns)
         agg = df.agg(*[F.count_if(cond).alias(r) for r, cond in rules.items()],
                      F.count("run_id").alias("_rows"),
                      F.countDistinct("run_id").alias("_ids"))
@@ -101,7 +69,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                                     F.lit("duplicate_run_id").alias("rule"),
                                     (F.col("_rows") - F.col("_ids")).cast("long").alias("violations")))
         parts.append(agg.select(F.inline(F.array(*stacked))))
-        if name in CHILD_TABLES:
+        if name != "etl_runs":
             orphans = df.join(run_ids, "run_id", "left_anti").agg(
                 F.count(F.lit(1)).cast("long").alias("violations"))
             parts.append(orphans.select(F.lit(name).alias("table_name"),

@@ -12,6 +12,10 @@ Three run shapes share one plan:
 Lines are parsed once: one write of the parsed lines (partitioned by
 validity, so each side is read by partition pruning) feeds the
 quarantine, the staged records and all queries.
+
+Real logs hold lines with impossible dates or endless paths. Results made
+from them break the store's constraints; such rows are set aside beside the
+store, with their values and the broken rule, and everything else is stored.
 """
 
 from __future__ import annotations
@@ -23,8 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.columns import is_calendar_date, ratio_half_even
+from logweave.functions.columns import ratio_half_even
 from logweave.operators import batching, quality, store_views, traffic
+from logweave.operators.constraints import broken_rule, check_run_names
 from logweave.operators.parsing import parse_logs
 from logweave.schemas import RECORD, RECORD_COLUMNS, STORE_WRITE_ORDER
 from logweave.session import path_exists, remove_own_dir
@@ -108,8 +113,14 @@ def write_result_store(tables: dict[str, DataFrame], root: str) -> DataFrame:
 
 
 def purge_run(spark: SparkSession, root: str, run_id: str, out_root: str) -> DataFrame:
-    """Writes a copy of the store without one run's rows; returns rows removed per table."""
+    """Writes a copy of the store without one run's rows; returns rows removed per table.
+
+    Results of the run that were set aside are left out of the copy as well.
+    """
     counts = []
+    refused = store_io.read_store_table(spark, root, store_io.REFUSED).where(F.col("run_id") != run_id)
+    if not refused.isEmpty():
+        refused.write.mode("errorifexists").parquet(store_io.table_path(out_root, store_io.REFUSED))
     for name in STORE_WRITE_ORDER:
         df = store_io.read_store_table(spark, root, name)
         removed = df.where(F.col("run_id").eqNullSafe(F.lit(run_id))).count()
@@ -126,23 +137,29 @@ def _calendar_time(ts: str):
             F.coalesce(F.hour(t), F.lit(-1)).cast("int"))
 
 
-def check_storable(results: dict[str, DataFrame], store_root: str, run_id: str) -> None:
-    """Fails, before anything is written, on what the store's declared constraints refuse."""
-    spark = next(iter(results.values())).sparkSession
+def check_new_run(spark: SparkSession, store_root: str, run_id: str, label: str) -> None:
+    """Refuses a run that the store could not hold or already holds, before anything is written."""
+    check_run_names(run_id, label)
     if path_exists(spark, store_io.table_path(store_root, "etl_runs")):
         runs = store_io.read_store_table(spark, store_root, "etl_runs")
         if not runs.where(F.col("run_id") == run_id).isEmpty():
             raise ValueError(f"run {run_id!r} is already stored; nothing was written")
-    longest = store_views.MAX_LENGTH["resource_path"]
-    rules = {
-        "log_date": (~is_calendar_date("log_date"), "that is not a calendar date"),
-        "status_code": (~F.col("status_code").between(-32768, 32767), "out of range"),
-        "resource_path": (F.length("resource_path") > longest, f"over {longest} characters"),
-    }
-    for q, df in results.items():
-        for column, (broken, what) in rules.items():
-            if column in df.columns and not df.where(F.coalesce(broken, F.lit(True))).isEmpty():
-                raise ValueError(f"{q} holds a {column} {what}; nothing was written")
+
+
+def checked_result(result: DataFrame, path: str) -> DataFrame:
+    """The result, worked out once into ``path``, with the first store constraint each row breaks."""
+    stored = [{"distinct_hosts": "distinct_host_count"}.get(c, c) for c in result.columns]
+    result.toDF(*stored).withColumn("rule", broken_rule(stored)).toDF(*result.columns, "rule") \
+        .write.mode("overwrite").parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
+def refused_rows(checked: DataFrame, run_id: str, label: str, query: str) -> DataFrame:
+    """The rows that break a constraint, as the store keeps them aside."""
+    values = [c for c in checked.columns if c != "rule"]
+    return checked.where("rule is not null").select(
+        F.lit(run_id).alias("run_id"), F.lit(label).alias("pipeline"), F.lit(query).alias("query_name"),
+        "rule", F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("result"))
 
 
 def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, work_root: str,
@@ -155,7 +172,10 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
     ``paths`` are log files in input order, ``names`` the file names to
     record for them. Rejects are appended to ``quarantine_path`` (if given),
     valid records staged under ``work_root``, results and statistics
-    appended to the store at ``store_root``, with the run record last.
+    appended to the store at ``store_root``, with the run record last. Result
+    rows that the store's constraints do not admit go to its table
+    ``refused_results`` instead. A run id that is stored already, or an id or
+    label that is too long, is an error before anything is read or written.
     """
     if mode not in DEFAULT_LABELS:
         raise ValueError(f"unknown mode {mode!r}")
@@ -164,9 +184,10 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
     by_file = mode == "all_hours" and batch_size == -1
     if not by_file and (batch_size is None or batch_size < 1):
         raise ValueError(f"batch size must be at least 1, got {batch_size!r}")
+    check_new_run(spark, store_root, run_id, label)
     started = _now()
     # Working folders that this run creates, and so may remove afterwards.
-    made = [os.path.join(work_root, d) for d in ("parsed_lines", "staged", "batches")]
+    made = [os.path.join(work_root, d) for d in ("parsed_lines", "staged", "batches", "results")]
     made = [d for d in made if not path_exists(spark, d)]
     # One parse of every line, written once.
     lines = spread(scan_logs_with_position(spark, paths, names), "file_name", "line_number")
@@ -220,11 +241,16 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
                 else query_rows
             results["q3"] = (traffic.hourly_errors_all_hours(src) if mode == "all_hours"
                              else traffic.hourly_errors(src))
-        check_storable(results, store_root, run_id)
+        checked = {q: checked_result(df, os.path.join(work_root, "results", q))
+                   for q, df in results.items()}
         if quarantine_path:
             qsink.write_quarantine(rejects, quarantine_path)
-        tagged = {q: store_views.tag_results(df, run_id, label, q)
-                  for q, df in results.items()}
+        tagged = {q: store_views.tag_results(df.where("rule is null"), run_id, label, q)
+                  for q, df in checked.items()}
+        for q, df in checked.items():
+            refused = refused_rows(df, run_id, label, q)
+            if not refused.isEmpty():
+                store_io.append_store_table(refused, store_root, store_io.REFUSED)
         summary = quality.malformed_summary(rejects)
         children = {
             "batch_metadata": meta.select(F.lit(run_id).alias("run_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import batching, feed, parsing, quality, store_views, traffic
-from logweave.plans import etl
+from logweave.plans import etl, migration
 from logweave.schemas import RECORD_COLUMNS, STORE_TABLES
 from logweave.session import new_work_dir, remove_own_dir
 from logweave.sources import quarantine as qsink
@@ -344,6 +344,12 @@ def purge_run(spark, folder):
     return etl.purge_run(spark, folder, row[0] if row else "", new_work_dir(spark, "store"))
 
 
+def migrate_store(spark, folder):
+    """Moves the stored tables into strictly typed ones in a fresh folder."""
+    out = new_work_dir(spark, "migrated")
+    return migration.migrate_store(store(spark, folder), f"{out}/store", f"{out}/refused")
+
+
 # --- sinks -----------------------------------------------------------------
 
 def stage_records(spark, folder, keep: bool = False):

@@ -124,3 +124,20 @@ STORE_TABLES = {
 # Children are written before the run record, which is written last.
 STORE_WRITE_ORDER = ["batch_metadata", "q1_daily_traffic", "q2_top_resources",
                      "q3_hourly_errors", "malformed_record_summary", "etl_runs"]
+
+# The same tables with the types that the store's constraints declare.
+STRICT_TYPES = {"log_date": T.DateType(), "status_code": T.ShortType(), "log_hour": T.ShortType(),
+                "distinct_host_count": T.IntegerType(), "distinct_error_hosts": T.IntegerType()}
+STRICT_TABLES = {
+    name: T.StructType([T.StructField(f.name, STRICT_TYPES.get(f.name, f.dataType)) for f in table.fields])
+    for name, table in STORE_TABLES.items()
+}
+
+# Results that a run computed but that the store's constraints do not admit.
+REFUSED_RESULTS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("pipeline", T.StringType()),
+    T.StructField("query_name", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("result", T.StringType()),
+])

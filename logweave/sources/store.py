@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.schemas import STORE_TABLES
+from logweave.schemas import REFUSED_RESULTS, STORE_TABLES
+
+#: Beside the tables: results that the constraints do not admit, with the rule they break.
+REFUSED = "refused_results"
+SCHEMAS = STORE_TABLES | {REFUSED: REFUSED_RESULTS}
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,7 +30,7 @@ def store_exists(spark: SparkSession, root: str, name: str) -> bool:
 
 def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One store table with its stored columns; empty if it was never written."""
-    schema = STORE_TABLES[name]
+    schema = SCHEMAS[name]
     if not store_exists(spark, root, name):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(table_path(root, name))
@@ -34,7 +38,7 @@ def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def append_store_table(df: DataFrame, root: str, name: str) -> None:
-    schema = STORE_TABLES[name]
+    schema = SCHEMAS[name]
     out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     out.write.mode("append").parquet(table_path(root, name))
 

@@ -63,7 +63,8 @@ REJECTS = [
     (line(time="2026-04-17T08:30:45"), "bad_timestamp"),
     (line(time="17/APR/2026:08:30:45 +0200"), "bad_timestamp"),
     (line(time="-"), "bad_timestamp"),
-    ('client7.example [17/Apr/2026:08:30:45 +0200] "PUT"', "truncated"),
+    ("a] " + line(), "bad_timestamp"),
+    (line("PATCH /basket HTTP/1.1").partition(" /basket")[0], "truncated"),
     (line(tail="- 12"), "bad_status_code"),
     (line(tail="77777777777 12"), "bad_status_code"),
     (line(tail="206 9 \"http://ref.example/\" \"agent\""), "bad_status_code"),

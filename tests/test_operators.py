@@ -114,7 +114,7 @@ def test_samples_first_n(spark):
 
 def test_rollup_bad_json(spark):
     rows = [("r", "p", 4, 1, 0, 0, 1, 0, 0, 1, 1, s) for s in
-            ['["a", "b", "c", "d"]', None, "[\"cut", "{}"]]
+            ['["a", "b", "c", "d"]', None, "[\"cut", "{}", '["a"],"x":1', '["a"],["b"]', '"a"']]
     df = spark.createDataFrame(rows, "run_id string, pipeline string, total_malformed long, "
                                "empty_line_count long, missing_brackets_count long, "
                                "missing_quotes_count long, bad_timestamp_count long, "
@@ -122,7 +122,7 @@ def test_rollup_bad_json(spark):
                                "truncated_count long, unknown_count long, sample_lines string")
     out = quality.malformed_rollup(df).collect()
     assert out[0].samples == ["a", "b", "c"] and out[0].other == 1
-    assert [r.samples for r in out[1:]] == [[], [], []]
+    assert [r.samples for r in out[1:]] == [[]] * 6
 
 
 def positions(spark, per_file):

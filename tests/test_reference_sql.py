@@ -61,6 +61,7 @@ CASES = {
     "check_constraints": (J.check_constraints, store_sql.CHECK_CONSTRAINTS_SQL),
     "result_agreement": (J.result_agreement, store_sql.RESULT_AGREEMENT_SQL),
     "purge_run": (J.purge_run, store_sql.PURGE_RUN_SQL),
+    "migrate_store": (J.migrate_store, store_sql.MIGRATE_STORE_SQL),
     "stage_records": (J.stage_records, sources_sql.STAGE_RECORDS_SQL),
     "scan_records_tsv": (J.scan_records_tsv, sources_sql.SCAN_RECORDS_TSV_SQL),
     "write_batch_tsv": (J.write_batch_tsv, sources_sql.WRITE_BATCH_TSV_SQL),

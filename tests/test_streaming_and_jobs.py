@@ -1,6 +1,7 @@
 """Restartable streams and the end-to-end run, on small made-up log files."""
 
 import gzip
+import json
 import os
 
 import pytest
@@ -80,12 +81,12 @@ def test_streaming_quarantine(spark, tmp_dir):
                           ("c/log.3.gz", "missing_brackets", "no brackets here")])
 
 
-def run(spark, tmp_dir, names, **kw):
+def run(spark, tmp_dir, names, run_id="run-1", **kw):
     logs = os.path.join(tmp_dir, "logs")
     write(logs, names)
     return etl.run_pipeline(spark, [os.path.join(logs, n) for n in names],
                             os.path.join(tmp_dir, "store"), os.path.join(tmp_dir, "work"),
-                            "run-1", names=names, quarantine_path=os.path.join(tmp_dir, "q"),
+                            run_id, names=names, quarantine_path=os.path.join(tmp_dir, "q"),
                             **kw)
 
 
@@ -107,25 +108,39 @@ def test_standard_run_stores_everything(spark, tmp_dir):
     assert spark.read.json(os.path.join(tmp_dir, "q")).count() == 3
 
 
-def test_impossible_date_fails_before_writing(spark, tmp_dir):
-    FILES["d/log.4.gz"] = [line(1, day="31").replace("/Mar/", "/Feb/")]
+def test_results_that_break_a_constraint_are_set_aside(spark, tmp_dir):
+    long_path = "/made/up/" + "x" * 2048
+    FILES["d/log.4.gz"] = [line(1, day="31").replace("/Mar/", "/Feb/"), line(2, status=99999),
+                           line(3).replace("/p3", long_path)]
+    assert long_path in FILES["d/log.4.gz"][2]
     try:
-        with pytest.raises(ValueError):
-            run(spark, tmp_dir, ["a/log.1.gz", "d/log.4.gz"], queries="q1")
-        assert not os.path.exists(os.path.join(tmp_dir, "store"))
-        rec = run(spark, os.path.join(tmp_dir, "again"), ["a/log.1.gz", "d/log.4.gz"],
-                  queries="Q2").collect()[0]
-        assert rec.total_records == 33
-        tsv = run(spark, os.path.join(tmp_dir, "tsv"), ["a/log.1.gz", "d/log.4.gz"],
-                  mode="tsv_batches").collect()[0]
-        assert tsv.runtime_seconds == 0 and tsv.pipeline == "pig"
-        q1 = store.read_store_table(spark, os.path.join(tmp_dir, "tsv", "store"),
-                                    "q1_daily_traffic")
-        assert q1.agg(F.sum("request_count")).first()[0] == 30
+        for mode in ("standard", "all_hours", "tsv_batches"):
+            root = os.path.join(tmp_dir, mode)
+            rec = run(spark, root, ["a/log.1.gz", "d/log.4.gz"], mode=mode).collect()[0]
+            assert rec.total_records == len(FILES["a/log.1.gz"]) + 3
+            stored = {n: store.read_store_table(spark, os.path.join(root, "store"), n)
+                      for n in ("q1_daily_traffic", "q2_top_resources", "q3_hourly_errors", store.REFUSED)}
+            refused = stored[store.REFUSED].collect()
+            assert {r.run_id for r in refused} == {rec.run_id}
+            found = {(r.query_name, r.rule) for r in refused}
+            real_only = mode == "tsv_batches"
+            dated = {("q1", "bad_date")} | ({("q3", "bad_date")} if mode == "all_hours" else set())
+            assert found == {("q1", "out_of_range"), ("q2", "too_long")} | (set() if real_only else dated)
+            counted = stored["q1_daily_traffic"].agg(F.sum("request_count")).first()[0]
+            aside = sum(json.loads(r.result)["request_count"] for r in refused if r.query_name == "q1")
+            assert counted + aside == rec.total_records - rec.malformed_records - real_only
+            assert stored["q3_hourly_errors"].count() > 0
     finally:
         del FILES["d/log.4.gz"]
 
 
+@pytest.mark.parametrize("names", [{"run_id": "r" * 65}, {"label": "l" * 33}])
+def test_names_too_long_for_the_store_fail_before_writing(spark, tmp_dir, names):
+    with pytest.raises(ValueError):
+        run(spark, tmp_dir, ["a/log.1.gz"], **names)
+    assert not os.path.exists(os.path.join(tmp_dir, "store")) and not os.path.exists(os.path.join(tmp_dir, "work"))
+
+
 def test_all_hours_run(spark, tmp_dir):
     rec = run(spark, tmp_dir, sorted(FILES), batch_size=-1, mode="all_hours").collect()[0]
     assert (rec.num_batches, rec.batch_size, rec.pipeline) == (3, -1, "mapreduce")
