@@ -11,7 +11,7 @@ shuffled twice. Results do not depend on how the input is partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import bisect
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,8 @@ from logweave.session import shared_root
 
 DEFAULT_BATCH_SIZE = 50000
 DEFAULT_CHUNK_ROWS = 1 << 20
+#: Neighbouring chunks whose tables of batch starts are combined at a time.
+CHUNKS_TOGETHER = 64
 #: Batch ids made from one row at a time.
 IDS_TOGETHER = 1 << 16
 
@@ -221,7 +223,7 @@ def record_weight() -> Column:
 
 
 def batch_adaptive(records: DataFrame, max_bytes: int = 52428800, max_records: int = 200000,
-                   chunk_records: int | None = None) -> DataFrame:
+                   chunk_records: int | None = None, together: int = CHUNKS_TOGETHER) -> DataFrame:
     """Batches that close at ``max_records`` records or at ``max_bytes`` of weight.
 
     Where a batch starts depends on all batches before it. To find the starts
@@ -230,12 +232,14 @@ def batch_adaptive(records: DataFrame, max_bytes: int = 52428800, max_records: i
     1. Each chunk works out, for every record at which a batch can first
        start in it, where the first batch after the chunk starts and how many
        start inside. Neighbouring answers are alike and stored as runs.
-    2. These small tables are followed from chunk to chunk in one ordered
-       task, a batch of rows at a time.
-    3. Each chunk numbers its records from its now known first start.
+    2. The tables of ``together`` neighbouring chunks are combined into one of
+       the same kind, and these again, until one is left.
+    3. Back from there to the single chunks, each table tells where the first
+       batch starts in the next one. No task reads the tables of all chunks.
+    4. Each chunk numbers its records from its now known first start.
     """
-    if max_records < 1 or max_bytes < 1:
-        raise ValueError("caps must be at least 1")
+    if max_records < 1 or max_bytes < 1 or together < 2:
+        raise ValueError("caps must be at least 1, and chunks together at least 2")
     # A batch then never skips a whole chunk.
     chunk = max(chunk_records or max(4 * max_records, 1 << 16), max_records)
     shared_root(records.sparkSession)
@@ -277,37 +281,59 @@ def batch_adaptive(records: DataFrame, max_bytes: int = 52428800, max_records: i
             heads.append(at)
             moves.append(int(ends[1] > ends[0]))
             at = max(ends) + 1
-        return pd.DataFrame({"chunk": number, "entry": first + np.array(heads), "leave": first + leave[heads],
-                             "moves": moves, "starts": starts[heads]})
-
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        entry, before, last = 1, 0, None
-        for pdf in batches:
-            found = []
-            for run in pdf.itertuples(index=False):
-                if last is not None and run.chunk != last.chunk:
-                    found.append((last.chunk, entry, before))
-                    entry, before = last.leave + last.moves * (entry - last.entry), before + last.starts
-                    last = None
-                if last is None or run.entry <= entry:
-                    last = run
-            yield pd.DataFrame(found, columns=["chunk", "entry", "before"])
-        if last is not None:
-            yield pd.DataFrame([(last.chunk, entry, before)], columns=["chunk", "entry", "before"])
+        return pd.DataFrame({"chunk": number, "entry": first + np.array(heads), "upto": first + np.append(heads[1:], many) - 1,
+                             "leave": first + leave[heads], "moves": moves, "starts": starts[heads]})
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        """One table for neighbouring ones: where a batch that starts in the first leaves the last."""
+        tables = [list(t.itertuples(index=False)) for _, t in pdf.sort_values(["chunk", "entry"]).groupby("chunk")]
+        found = [[r.entry, r.upto, r.leave, r.moves, r.starts] for r in tables[0]]
+        for table in tables[1:]:
+            heads, merged = [r.entry for r in table], []
+            for entry, upto, leave, moves, starts in found:
+                while entry <= upto:
+                    run = table[bisect.bisect_right(heads, leave) - 1]
+                    # A run that moves along may meet several runs of the next table.
+                    end = min(upto, entry + run.upto - leave) if moves and leave <= run.upto else upto
+                    piece = [entry, end, run.leave + run.moves * (leave - run.entry), moves * run.moves, starts + run.starts]
+                    last = merged[-1] if merged else None
+                    if last and last[3:] == piece[3:] and last[2] + last[3] * (entry - last[0]) == piece[2]:
+                        last[1] = end
+                    else:
+                        merged.append(piece)
+                    entry, leave = end + 1, leave + moves * (end + 1 - entry)
+            found = merged
+        out = pd.DataFrame(found, columns=["entry", "upto", "leave", "moves", "starts"])
+        out.insert(0, "chunk", int(pdf["above"].iloc[0]))
+        return out
+
+    def follow(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The first start in each of the neighbouring chunks, from that in the first of them."""
+        entry, before, found = int(pdf["first"].iloc[0]), int(pdf["so_far"].iloc[0]), []
+        for chunk, table in pdf.sort_values(["chunk", "entry"]).groupby("chunk"):
+            found.append((chunk, entry, before))
+            run = table.iloc[max(0, int(np.searchsorted(table["entry"], entry, side="right")) - 1)]
+            entry, before = int(run["leave"] + run["moves"] * (entry - run["entry"])), before + int(run["starts"])
+        return pd.DataFrame(found, columns=["chunk", "first", "so_far"])
 
     def number_rows(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ordinal")
         following = next_starts(pdf["w"].to_numpy())
-        at, starts = int(pdf["entry"].iloc[0] - pdf["ordinal"].iloc[0]), np.zeros(len(pdf), np.int64)
+        at, starts = int(pdf["first"].iloc[0] - pdf["ordinal"].iloc[0]), np.zeros(len(pdf), np.int64)
         while at < len(pdf):
             starts[at] = 1
             at = int(following[at])
-        return pd.DataFrame({"ordinal": pdf["ordinal"], "batch_id": pdf["before"] + np.cumsum(starts)})
-
-    runs = rows.unionByName(ahead).groupBy("chunk").applyInPandas(
-        exits, "chunk long, entry long, leave long, moves long, starts long")
-    entries = (runs.repartition(1).sortWithinPartitions("chunk", "entry")
-               .mapInPandas(follow, "chunk long, entry long, before long").checkpoint(eager=True))
-    ids = rows.join(entries, "chunk").groupBy("chunk").applyInPandas(
-        number_rows, "ordinal long, batch_id int")
+        return pd.DataFrame({"ordinal": pdf["ordinal"], "batch_id": pdf["so_far"] + np.cumsum(starts)})
+
+    table = "chunk long, entry long, upto long, leave long, moves long, starts long"
+    levels = [rows.unionByName(ahead).groupBy("chunk").applyInPandas(exits, table).checkpoint(eager=True)]
+    above = int_div(F.col("chunk"), together).alias("above")
+    while not levels[-1].where("chunk > 0").isEmpty():
+        levels.append(levels[-1].select("*", above).groupBy("above").applyInPandas(combine, table).checkpoint(eager=True))
+    firsts = records.sparkSession.createDataFrame([(0, 1, 0)], "chunk long, first long, so_far long")
+    for level in reversed(levels[:-1]):
+        known = firsts.withColumnRenamed("chunk", "above")
+        firsts = (level.select("*", above).join(known, "above").groupBy("above")
+                  .applyInPandas(follow, "chunk long, first long, so_far long").checkpoint(eager=True))
+    ids = rows.join(firsts, "chunk").groupBy("chunk").applyInPandas(number_rows, "ordinal long, batch_id int")
     return numbered.join(ids, "ordinal").drop("w", "ordinal")

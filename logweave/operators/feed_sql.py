@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the alias-named record feed."""
 
+from logweave.operators.parsing_sql import PARSED_LINES_CTE
+
 _TEXT_TIME = "try_strptime(trim(substr(\"timestamp\", 1, 20)), '%d/%b/%Y:%H:%M:%S')"
 
 NORMALIZED_CTE = f"""normalized AS (
@@ -35,3 +37,7 @@ FROM normalized WHERE resource_path <> '' AND host IS NOT NULL
 GROUP BY resource_path ORDER BY request_count DESC, resource_path LIMIT 20"""
 
 DEDUPE_FEED_SQL = "SELECT DISTINCT ON (feed_id) * FROM record_feed"
+
+UNIFIED_RECORDS_SQL = f"""WITH {PARSED_LINES_CTE}, {NORMALIZED_CTE}
+SELECT 'log' AS source, host, log_date, log_hour, http_method, resource_path, protocol_version, status_code, bytes_transferred FROM records
+UNION ALL SELECT 'feed', * EXCLUDE (feed_id) FROM (SELECT DISTINCT ON (feed_id) * FROM normalized)"""

@@ -1,0 +1,40 @@
+"""Looking back at earlier rows of long ordered sequences, without one task per sequence."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def with_earlier(df: DataFrame, keys: list[str], part: str, order: list[str], last: dict[str, Column],
+                 highest: dict[str, Column] | None = None) -> DataFrame:
+    """Adds values of the row before each row, and highest values among all rows before it.
+
+    The rows of one sequence share ``keys`` and are ordered by ``part`` and then
+    ``order``. Windows only span one part. What a part hands on, its last row
+    and its highest values, is a small row; the parts of a sequence are put in
+    order by themselves and joined back to their rows. So a file or host with
+    a large share of all rows is spread over as many tasks as it has parts.
+
+    ``last`` names the values taken from the row before, ``highest`` those
+    taken over all rows before; both are null where there is none.
+    """
+    highest = highest or {}
+    names = [*last, *highest]
+    within = Window.partitionBy(*keys, part).orderBy(*order)
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    row = F.struct(*[v.alias(n) for n, v in last.items()])
+    rows = df.withColumns({"_last": F.lag(row).over(within),
+                           **{f"_{n}": F.max(v).over(before) for n, v in highest.items()}})
+    # Taken from the windowed rows, so that both branches share one exchange.
+    ends = rows.groupBy(*keys, part).agg(
+        F.max_by(row, F.struct(*order)).alias("_end"), *[F.max(v).alias(f"_top_{n}") for n, v in highest.items()])
+    across = Window.partitionBy(*keys).orderBy(part)
+    so_far = across.rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(*[F.col(k).alias(f"_of_{k}") for k in [*keys, part]], F.lag("_end").over(across).alias("_handed"),
+                         *[F.max(f"_top_{n}").over(so_far).alias(f"_from_{n}") for n in highest])
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, part]]
+    joined = rows.join(handed, same)
+    taken = F.coalesce("_last", "_handed")
+    return joined.select(*[c for c in df.columns if c not in names], *[taken[n].alias(n) for n in last],
+                         *[F.greatest(f"_{n}", f"_from_{n}").alias(n) for n in highest])

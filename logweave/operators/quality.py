@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
 from logweave.functions import patterns as P
+from logweave.operators.ordered import with_earlier
 from logweave.schemas import REASONS, SUMMARY_COUNT_COLUMNS
 
 REASON_NAMES = [r for r, _ in REASONS]
+#: Lines of a file that are compared in one group.
+RANGE_LINES = 1 << 18
 
 
 def reject_reason(line_col: str = "raw_line"):
@@ -149,41 +152,36 @@ def rejects_by_file(parsed_classified: DataFrame) -> DataFrame:
                     (F.col("n") / F.col("lines")).alias("share")))
 
 
-def repeated_line_report(parsed: DataFrame) -> DataFrame:
+def repeated_line_report(parsed: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
     """Per file, lines that exactly repeat the line before them: a sign of re-sent data.
 
-    ``repeated_records`` are those that traffic figures count again. Lines of
-    one file are sorted in one task, which spills when a file is large.
+    ``repeated_records`` are those that traffic figures count again. Lines are
+    compared per range of a file's lines, and a range's first line with the
+    last one of the range before, so that no task holds a whole file.
     """
-    before = F.lag("raw_line").over(Window.partitionBy("file_name").orderBy("line_number"))
-    lines = parsed.select("file_name", "is_valid", (F.col("raw_line") == before).alias("again"))
+    lines = parsed.select("file_name", "line_number", "raw_line", "is_valid",
+                          F.floor((F.col("line_number") - 1) / range_lines).alias("part"))
+    lines = with_earlier(lines, ["file_name"], "part", ["line_number"], last={"before": F.col("raw_line")})
+    lines = lines.select("file_name", "is_valid", (F.col("raw_line") == F.col("before")).alias("again"))
     return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("total_lines"), F.count_if("again").alias("repeated_lines"),
         F.count_if(F.col("again") & F.col("is_valid")).alias("repeated_records"))
 
 
-def late_line_report(records: DataFrame) -> DataFrame:
+def late_line_report(records: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
     """Per file and day, lines earlier than the line before them, and how late they are.
 
     Sizes the lateness that a streaming job must allow for. Lines without a
     real calendar time are passed over. Times are compared as instants, with
     their offsets taken off; the delay is against the latest instant so far
-    in the file. Lines of one file are sorted in one task, as few numbers.
+    in the file. Each range of a file's lines takes the last and the latest
+    instant from the ranges before it.
     """
-    def part(start: int) -> Column:
-        return F.substring("timestamp", start, 2).try_cast("int")
-
-    offset = part(23) * 3600 + part(25) * 60
-    offset = F.when(F.substring("timestamp", 22, 1) == "-", -offset).otherwise(offset)
-    days = F.unix_date(F.when(C.is_calendar_date("log_date"), F.try_to_date("log_date", "yyyy-MM-dd")))
-    instant = days.cast("long") * 86400 + F.col("log_hour") * 3600 + part(16) * 60 + part(19) - offset
-    real = F.col("log_hour").between(0, 23) & (part(16) < 60) & (part(19) < 60)
-    timed = records.where(real).select("file_name", "line_number", "log_date", instant.alias("at"))
-    order = Window.partitionBy("file_name").orderBy("line_number", "at")
-    so_far = F.max("at").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    seen = timed.where("at is not null").withColumns(
-        {"late": F.col("at") < F.lag("at").over(order), "delay": so_far - F.col("at")})
+    timed = records.select("file_name", "line_number", "log_date", C.instant("timestamp", "log_date", "log_hour").alias("at"),
+                           F.floor((F.col("line_number") - 1) / range_lines).alias("part")).where("at is not null")
+    seen = with_earlier(timed, ["file_name"], "part", ["line_number", "at"],
+                        last={"before": F.col("at")}, highest={"latest": F.col("at")})
+    late = F.col("at") < F.col("before")
     return seen.groupBy("file_name", "log_date").agg(
-        F.count(F.lit(1)).alias("timed_lines"), F.count_if("late").alias("late_lines"),
-        F.coalesce(F.max(F.when(F.col("late"), F.col("delay"))), F.lit(0)).cast("long")
-        .alias("max_delay_seconds"))
+        F.count(F.lit(1)).alias("timed_lines"), F.count_if(late).alias("late_lines"),
+        F.coalesce(F.max(F.when(late, F.col("latest") - F.col("at"))), F.lit(0)).cast("long").alias("max_delay_seconds"))

@@ -84,3 +84,8 @@ MALFORMED_ROLLUP_SQL = """SELECT run_id, pipeline, total_malformed,
        THEN list_transform((CAST(sample_lines AS JSON)::VARCHAR[])[1:3], lambda s: substr(s, 1, 80))
        ELSE [] END AS samples
 FROM malformed_record_summary"""
+
+REPEATED_LINE_REPORT_SQL = f"""WITH {PARSED_LINES_CTE}, compared AS (
+  SELECT file_name, is_valid, raw_line = lag(raw_line) OVER (PARTITION BY file_name ORDER BY line_number) AS again FROM parsed)
+SELECT file_name, count(*) AS total_lines, count(*) FILTER (WHERE again) AS repeated_lines,
+  count(*) FILTER (WHERE again AND is_valid) AS repeated_records FROM compared GROUP BY file_name"""

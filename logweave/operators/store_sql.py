@@ -151,3 +151,10 @@ outcomes AS (SELECT 'etl_runs' AS table_name,
 SELECT table_name, outcome, count(*) AS row_count FROM outcomes GROUP BY ALL
 UNION ALL SELECT t, 'moved', 0 FROM (SELECT unnest({_TABLES}) AS t)
 WHERE t NOT IN (SELECT table_name FROM outcomes WHERE outcome = 'moved')"""
+
+TRAFFIC_HISTORY_SQL = """WITH started AS (SELECT run_id, max(started_at) AS started FROM etl_runs GROUP BY run_id),
+chosen AS (SELECT log_date, run_id FROM q1_daily_traffic JOIN started USING (run_id)
+  QUALIFY row_number() OVER (PARTITION BY log_date ORDER BY started DESC, run_id) = 1)
+SELECT log_date, status_code, CAST(sum(request_count) AS BIGINT) AS request_count,
+  CAST(sum(total_bytes) AS BIGINT) AS total_bytes, run_id
+FROM q1_daily_traffic JOIN chosen USING (log_date, run_id) GROUP BY log_date, status_code, run_id"""

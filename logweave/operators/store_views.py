@@ -183,3 +183,18 @@ def result_agreement(q1_stored: DataFrame, run_a: str, run_b: str) -> DataFrame:
     return (j.where(differs)
             .select("log_date", "status_code", "requests_a", "requests_b", "bytes_a", "bytes_b")
             .orderBy("log_date", "status_code"))
+
+
+def traffic_history(runs: DataFrame, q1_stored: DataFrame) -> DataFrame:
+    """Daily traffic over all runs: each date has the figures of the newest run that covers it.
+
+    Runs overlap in dates. A date is taken from one run as a whole, so its
+    figures always belong together.
+    """
+    started = runs.groupBy("run_id").agg(F.max("started_at").alias("started"))
+    stored = (q1_stored.groupBy("run_id", "log_date", "status_code")
+              .agg(F.sum("request_count").alias("request_count"), F.sum("total_bytes").alias("total_bytes"))
+              .join(started, "run_id"))
+    newest = F.struct(-F.unix_micros("started"), "run_id")
+    chosen = stored.groupBy("log_date").agg(F.min_by("run_id", newest).alias("run_id"))
+    return stored.join(chosen, ["log_date", "run_id"]).select("log_date", "status_code", "request_count", "total_bytes", "run_id")

@@ -9,12 +9,13 @@ fresh folder in the session's shared working root.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import batching, feed, parsing, quality, store_views, traffic
-from logweave.plans import etl, migration
+from logweave.operators import batching, feed, parsing, pseudonyms, quality, store_views, traffic, visits
+from logweave.plans import etl, migration, unified
 from logweave.schemas import RECORD_COLUMNS, STORE_TABLES
 from logweave.session import new_work_dir, remove_own_dir
 from logweave.sources import quarantine as qsink
@@ -154,6 +155,38 @@ def host_case_variants(spark, folder):
     return traffic.host_case_variants(records(spark, folder))
 
 
+# --- visitors --------------------------------------------------------------
+
+def visitor_sessions(spark, folder):
+    return visits.visitor_sessions(records(spark, folder))
+
+
+def navigation_steps(spark, folder):
+    return visits.navigation_steps(records(spark, folder))
+
+
+def request_bursts(spark, folder):
+    return visits.request_bursts(records(spark, folder))
+
+
+def broken_paths(spark, folder):
+    return visits.broken_paths(records(spark, folder))
+
+
+def unique_visitors(spark, folder):
+    return visits.unique_visitors(records(spark, folder))
+
+
+def visitor_path_tfidf(spark, folder):
+    return visits.path_tfidf(records(spark, folder))
+
+
+def pseudonymized_records(spark, folder, secret: bytes | None = None):
+    """Records with pseudonyms for hosts, from a written copy; without a secret, under one that nobody knows."""
+    shared = pseudonyms.pseudonymized_records(records(spark, folder), secret or secrets.token_bytes(32))
+    return written_once(shared.select(*POSITION, *RECORD_COLUMNS), "shared")
+
+
 # --- quality ---------------------------------------------------------------
 
 def parse_stats(spark, folder):
@@ -269,6 +302,13 @@ def feed_top_resources(spark, folder):
                          "request_count", "resource_path")
 
 
+def unified_records(spark, folder):
+    """Log lines and record feed in one table below a fresh folder."""
+    root = new_work_dir(spark, "unified")
+    return unified.load_unified_records(lines(spark, folder), read_table(spark, folder, "record_feed"),
+                                        f"{root}/records", f"{root}/quarantine")
+
+
 def dedupe_feed(spark, folder):
     return feed.dedupe_feed(read_table(spark, folder, "record_feed"))
 
@@ -323,6 +363,10 @@ def read_run_results(spark, folder):
     return out
 
 
+def traffic_history(spark, folder):
+    return store_views.traffic_history(read_table(spark, folder, "etl_runs"), read_table(spark, folder, "q1_daily_traffic"))
+
+
 def _two_latest_runs(spark, folder) -> tuple[str, str]:
     latest = store_views.latest_run(store_io.read_store_table(spark, folder, "etl_runs"))
     ids = [r.run_id for r in latest.orderBy(F.desc("started_at"), "run_id").limit(2).collect()]

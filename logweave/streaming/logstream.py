@@ -9,16 +9,16 @@ micro-batch cannot double count:
 * staged records and quarantined rejects go through the file sink, whose
   commit log makes each micro-batch visible exactly once;
 * running aggregates are kept in Spark's state store and every changed
-  key is written per micro-batch to ``epoch=<id>/attempt=<uuid>``; a
-  replayed micro-batch adds an identical attempt, and readers take one
-  attempt per epoch. The current value of a key is its row in the newest
-  epoch.
+  key is written per micro-batch to a folder with its epoch's number; a
+  replayed micro-batch adds an identical one, and readers take one folder
+  per epoch. The current value of a key is its row in the newest
+  epoch. ``merge_changes`` folds these changes into one snapshot, so that
+  readers of a long-running stream open that and the few changes since.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ from logweave.operators import quality, traffic
 from logweave.operators.parsing import parse_logs
 from logweave.schemas import QUARANTINE, RECORD_COLUMNS
 from logweave.sources.logfiles import latin1_text, plain_path, qualify
+from logweave.sources.snapshots import current_version, finished_folders, remove_written, write_folder
+
+DAILY_KEYS = ("log_date", "status_code")
+HOURLY_KEYS = ("log_date", "log_hour", "host")
 
 def stream_lines(spark: SparkSession, log_dir: str,
                  files_per_trigger: int | None = None) -> DataFrame:
@@ -79,49 +83,78 @@ def streaming_quarantine(spark: SparkSession, log_dir: str, quarantine_path: str
         "file", "reason", "raw_line", "batch_id")
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # A replayed micro-batch writes the same rows again under a new
-        # attempt; readers take one attempt per epoch, so nothing is deleted.
-        target = os.path.join(path, f"epoch={epoch_id}", f"attempt=a{uuid.uuid4().hex}")
-        batch.write.mode("errorifexists").parquet(target)
-    return write
-
-
-def current_values(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the newest epoch that changed it (one finished attempt per epoch)."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-        os.path.join(changelog, "epoch=*", "attempt=*", "_SUCCESS"))
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    finished = [f.getPath().getParent().toString() for f in found]
-    log = spark.read.option("basePath", changelog).parquet(*finished)
-    one = log.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    # One row per micro-batch: a small, known-size table.
-    log = log.join(F.broadcast(one), ["epoch", "attempt"], "left_semi")
-    values = [c for c in log.columns if c not in keys and c not in ("epoch", "attempt")]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
-    return newest.select(*keys, "v.*")
+def _current_state(spark: SparkSession, changelog: str, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """(each key's newest row with its epoch, the last epoch); None while nothing has been stored."""
+    snapshot = current_version(spark, changelog)
+    merged = snapshot[0] if snapshot else -1
+    changes = {e: paths for e, paths in finished_folders(spark, changelog, "epoch").items() if e > merged}
+    # A replayed micro-batch wrote the same rows twice; one of its folders counts.
+    folders = ([snapshot[1]] if snapshot else []) + [paths[0] for paths in changes.values()]
+    if not folders:
+        return None, merged
+    rows = spark.read.parquet(*folders)
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v")).select(*keys, "v.*")
+    return newest, max([merged, *changes])
+
+
+def merge_changes(spark: SparkSession, changelog: str, keys: Sequence[str]) -> None:
+    """Folds the changes that a stream has stored so far into one snapshot.
+
+    ``keys`` are those of the stream's aggregate, ``DAILY_KEYS`` or
+    ``HOURLY_KEYS``. Readers switch to the snapshot at once when it is
+    complete. If the merge stops before, they still read the changes, and the
+    next merge starts anew. Without new changes nothing is written. What was
+    merged is removed as far as this process wrote it; folders of earlier
+    processes are no longer read and may be deleted at any time. Read results
+    anew after a merge, as those from before it refer to removed files.
+    """
+    before = current_version(spark, changelog)
+    state, last = _current_state(spark, changelog, keys)
+    if state is not None and (before is None or last > before[0]):
+        write_folder(state, changelog, "version", last)
+    merged = current_version(spark, changelog)
+    if merged:
+        old = [p for e, paths in finished_folders(spark, changelog, "epoch").items() if e <= merged[0] for p in paths]
+        old += [p for paths in finished_folders(spark, changelog, "version").values() for p in paths if p != merged[1]]
+        remove_written(spark, old)
 
 
 def _run_aggregate(agg: DataFrame, changelog: str, checkpoint: str) -> None:
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_folder(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), changelog, "epoch", epoch_id)
+
     _run(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_changelog_writer(changelog)).trigger(availableNow=True).start())
+         .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def stored_state(spark: SparkSession, changelog: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Each key's current row; an empty table while nothing has been stored."""
+    state, _ = _current_state(spark, changelog, keys)
+    return spark.createDataFrame([], schema) if state is None else state.drop("epoch")
 
 
 def streaming_daily_traffic(spark: SparkSession, log_dir: str, changelog: str,
                             checkpoint: str) -> DataFrame:
     """Running requests and bytes per (date, status); returns the current totals.
 
-    No watermark: late lines always count toward their own date.
+    No watermark: late lines always count toward their own date. Without any
+    log file yet the result is empty.
     """
     records = parse_logs(stream_lines(spark, log_dir)).where("is_valid")
     agg = (records.groupBy("log_date", "status_code")
            .agg(F.count(F.lit(1)).alias("request_count"),
                 F.sum("bytes_transferred").alias("total_bytes")))
     _run_aggregate(agg, changelog, checkpoint)
-    return (current_values(spark, changelog, ["log_date", "status_code"])
-            .select("log_date", "status_code", "request_count",
-                    F.col("total_bytes").cast("long").alias("total_bytes"))
+    return stored_daily_traffic(spark, changelog)
+
+
+def stored_daily_traffic(spark: SparkSession, changelog: str) -> DataFrame:
+    """Daily traffic as the stream has stored it so far."""
+    state = stored_state(spark, changelog, DAILY_KEYS,
+                         "log_date string, status_code int, request_count long, total_bytes long")
+    return (state.select("log_date", "status_code", "request_count",
+                         F.col("total_bytes").cast("long").alias("total_bytes"))
             .orderBy("log_date", "status_code"))
 
 
@@ -138,7 +171,13 @@ def streaming_hourly_errors(spark: SparkSession, log_dir: str, changelog: str,
            .agg(F.count(F.lit(1)).alias("requests"),
                 F.count_if(traffic.is_error()).alias("errors")))
     _run_aggregate(agg, changelog, checkpoint)
-    state = current_values(spark, changelog, ["log_date", "log_hour", "host"])
+    return stored_hourly_errors(spark, changelog)
+
+
+def stored_hourly_errors(spark: SparkSession, changelog: str) -> DataFrame:
+    """Hourly errors as the stream has stored them so far."""
+    state = stored_state(spark, changelog, HOURLY_KEYS,
+                         "log_date string, log_hour int, host string, requests long, errors long")
     hourly = (state.groupBy("log_date", "log_hour")
               .agg(F.sum("errors").alias("error_count"),
                    F.sum("requests").alias("total_requests"),

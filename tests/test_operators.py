@@ -174,14 +174,14 @@ def adaptive_model(weights, max_bytes, max_records):
     return out
 
 
-@pytest.mark.parametrize("max_bytes,max_records,chunk", [(100, 10, None), (10**9, 2, None),
-                                                         (300, 7, 16), (150, 4, 16)])
-def test_batch_adaptive_equals_sequential_walk(spark, max_bytes, max_records, chunk):
+@pytest.mark.parametrize("max_bytes,max_records,chunk,together", [
+    (100, 10, None, 64), (10**9, 2, None, 64), (300, 7, 16, 64), (150, 4, 16, 3), (900, 12, 12, 2), (10**9, 7, 9, 2)])
+def test_batch_adaptive_equals_sequential_walk(spark, max_bytes, max_records, chunk, together):
     # Path lengths vary so weights (host + path + 64) vary too.
     rows = [("f", i + 1, "h", "/" + "p" * ((i * 37) % 50)) for i in range(120)]
     df = spark.createDataFrame(rows, "file_name string, line_number long, host string, "
                                "resource_path string")
-    got = sorted(batching.batch_adaptive(df, max_bytes, max_records, chunk_records=chunk)
+    got = sorted(batching.batch_adaptive(df, max_bytes, max_records, chunk_records=chunk, together=together)
                  .select("line_number", "batch_id").collect())
     weights = [len(r[3]) + len(r[2]) + 64 for r in rows]
     assert [b for _, b in got] == adaptive_model(weights, max_bytes, max_records)

@@ -6,7 +6,7 @@ import pytest
 import sqlcheck
 
 from logweave.operators import (batching_sql, feed_sql, parsing_sql, quality_sql, store_sql,
-                                 traffic_sql)
+                                 traffic_sql, visits_sql)
 from logweave.plans import table_jobs as J
 from logweave.sources import sources_sql
 
@@ -61,6 +61,16 @@ CASES = {
     "check_constraints": (J.check_constraints, store_sql.CHECK_CONSTRAINTS_SQL),
     "result_agreement": (J.result_agreement, store_sql.RESULT_AGREEMENT_SQL),
     "purge_run": (J.purge_run, store_sql.PURGE_RUN_SQL),
+    "visitor_sessions": (J.visitor_sessions, visits_sql.VISITOR_SESSIONS_SQL),
+    "navigation_steps": (J.navigation_steps, visits_sql.NAVIGATION_STEPS_SQL),
+    "request_bursts": (J.request_bursts, visits_sql.REQUEST_BURSTS_SQL),
+    "broken_paths": (J.broken_paths, visits_sql.BROKEN_PATHS_SQL),
+    "unique_visitors": (J.unique_visitors, visits_sql.UNIQUE_VISITORS_SQL),
+    "visitor_path_tfidf": (J.visitor_path_tfidf, visits_sql.VISITOR_PATH_TFIDF_SQL),
+    "unified_records": (J.unified_records, feed_sql.UNIFIED_RECORDS_SQL),
+    "traffic_history": (J.traffic_history, store_sql.TRAFFIC_HISTORY_SQL),
+    "repeated_line_report": (J.repeated_line_report, quality_sql.REPEATED_LINE_REPORT_SQL),
+    "late_line_report": (J.late_line_report, visits_sql.LATE_LINE_REPORT_SQL),
     "migrate_store": (J.migrate_store, store_sql.MIGRATE_STORE_SQL),
     "stage_records": (J.stage_records, sources_sql.STAGE_RECORDS_SQL),
     "scan_records_tsv": (J.scan_records_tsv, sources_sql.SCAN_RECORDS_TSV_SQL),

@@ -73,6 +73,34 @@ def test_streaming_aggregates_match_batch(spark, tmp_dir):
     assert hourly.collect() == traffic.hourly_errors(recs).collect()
 
 
+def test_streams_without_any_file_are_empty(spark, tmp_dir):
+    os.makedirs(os.path.join(tmp_dir, "logs"))
+    for stream in (logstream.streaming_daily_traffic, logstream.streaming_hourly_errors):
+        place = os.path.join(tmp_dir, stream.__name__)
+        for _ in range(2):
+            assert stream(spark, os.path.join(tmp_dir, "logs"), place, place + "-checkpoint").count() == 0
+            logstream.merge_changes(spark, place, logstream.DAILY_KEYS)
+
+
+def test_merged_changes_keep_every_figure(spark, tmp_dir):
+    recs = parse_logs(batch_lines(spark)).where("is_valid")
+    places = {"daily": (logstream.streaming_daily_traffic, logstream.stored_daily_traffic, logstream.DAILY_KEYS, traffic.daily_traffic),
+              "hourly": (logstream.streaming_hourly_errors, logstream.stored_hourly_errors, logstream.HOURLY_KEYS, traffic.hourly_errors)}
+    for name, (stream, stored, keys, plain) in places.items():
+        log = os.path.join(tmp_dir, name)
+        for group in sorted(FILES):
+            write(os.path.join(tmp_dir, name + "-logs"), [group])
+            before = stream(spark, os.path.join(tmp_dir, name + "-logs"), log, log + "-checkpoint").collect()
+            # A merge that stopped halfway leaves a folder without _SUCCESS.
+            os.makedirs(os.path.join(log, "version=999.stopped"))
+            for _ in range(2):
+                logstream.merge_changes(spark, log, keys)
+                assert stored(spark, log).collect() == before
+            os.rmdir(os.path.join(log, "version=999.stopped"))
+            assert len(os.listdir(log)) == 1
+        assert before == plain(recs).collect()
+
+
 def test_streaming_quarantine(spark, tmp_dir):
     q = run_in_groups(tmp_dir, lambda logs: logstream.streaming_quarantine(
         spark, logs, os.path.join(tmp_dir, "q"), os.path.join(tmp_dir, "qk")))
