@@ -9,18 +9,17 @@ characters follow each other clearly more as in random ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.vectors import summed
 from logweave.llm.words import text_slices
 
 KINDS = ("assign", "access", "hex", "random")
-#: About so many documents are used to train the models.
-SAMPLE = 2000
 #: Shorter strings are not judged by the models.
 SHORTEST = 20
 #: Least mean log-likelihood ratio of a character.
@@ -53,13 +52,18 @@ def patterns(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def pair_counts(strings: Iterable[str]) -> np.ndarray:
-    """How often each character follows each other one."""
-    pairs = np.zeros((len(ALPHABET), len(ALPHABET)), np.int64)
-    codes = CODE[np.frombuffer("\n".join(strings).encode(), np.uint8)]
+def pair_counts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How often each character follows each other one between neighbouring ``edges`` of the bytes."""
+    codes = CODE[data]
     inner = (codes[:-1] >= 0) & (codes[1:] >= 0)
-    np.add.at(pairs, (codes[:-1][inner], codes[1:][inner]), 1)
-    return pairs
+    inner[edges[(edges > 0) & (edges < len(data))] - 1] = False
+    pairs = codes[:-1][inner] * len(ALPHABET) + codes[1:][inner]
+    return np.bincount(pairs, minlength=len(ALPHABET) ** 2)
+
+
+def pairs_of(strings: list[str]) -> np.ndarray:
+    """``pair_counts`` of separate strings."""
+    return pair_counts(np.frombuffer("\n".join(strings).encode(), np.uint8), np.zeros(0, np.int64))
 
 
 def log_transitions(pairs: np.ndarray) -> np.ndarray:
@@ -72,31 +76,36 @@ def random_strings(many: int = 8000, length: int = 40) -> list[str]:
     return ["".join(draw.choice(list(KEY_ALPHABETS[i % len(KEY_ALPHABETS)]), length)) for i in range(many)]
 
 
-def fit_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample: int = SAMPLE) -> np.ndarray:
+def known_and_other_pairs(batch: pa.RecordBatch) -> np.ndarray:
+    """Character pairs within what the fixed patterns find, assignments aside, and in all other strings."""
+    found = np.zeros((2, len(ALPHABET) ** 2), np.int64)
+    texts = batch.column(0)
+    for _, data, offsets in text_slices(texts):
+        found[1] += pair_counts(data, offsets)
+    for _, text in telling_texts(texts):
+        spans = patterns(text)
+        found[0] += pairs_of([text[a:b] for kind, a, b in spans if kind != "assign"])
+        # One character more on each side: a pair across the border belongs to no other string.
+        taken: list[list[int]] = []
+        for a, b in sorted((max(0, a - 1), b + 1) for _, a, b in spans):
+            if taken and a < taken[-1][1] - 1:
+                taken[-1][1] = max(taken[-1][1], b)
+            else:
+                taken.append([a, b])
+        found[1] -= pairs_of([text[a:b] for a, b in taken])
+    return found
+
+
+def fit_secrets(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The table of log-likelihood ratios of character pairs.
 
-    Labelled samples are the secrets that the fixed patterns find in about ``sample`` documents,
-    together with generated keys, against all other words and identifiers of those documents.
+    Labelled samples are the secrets that the fixed patterns find in all
+    documents, together with generated keys, against all other strings there.
+    Tasks count into a table of fixed size, which Spark adds up.
     """
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < share * (1 << 30)).select(text_col)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            secret, usual = [], []
-            for text in batch.column(0).fill_null("").to_pylist():
-                known = patterns(text)
-                secret += [text[a:b] for kind, a, b in known if kind != "assign"]
-                cuts = [0, *(x for _, a, b in known for x in (a, b)), len(text)]
-                for a, b in zip(cuts[::2], cuts[1::2]):
-                    usual += STRING.findall(text[a:b])
-            yield pa.RecordBatch.from_arrays([pa.array([pair_counts(x).ravel()], pa.list_(pa.int64())) for x in (secret, usual)], ["secret", "usual"])
-
-    secret, usual = pair_counts(random_strings()), pair_counts([])
-    for row in drawn.mapInArrow(count, "secret array<long>, usual array<long>").collect():
-        secret = secret + np.reshape(row.secret, secret.shape)
-        usual = usual + np.reshape(row.usual, usual.shape)
-    return log_transitions(secret) - log_transitions(usual)
+    shape = (len(ALPHABET), len(ALPHABET))
+    secret, usual = summed(docs.select(text_col), known_and_other_pairs, (2, shape[0] * shape[1]), "int64")
+    return log_transitions((secret + pairs_of(random_strings())).reshape(shape)) - log_transitions(usual.reshape(shape))
 
 
 def random_runs(text: str, ratios: np.ndarray) -> Iterator[Span]:
