@@ -2,8 +2,9 @@
 
 Groups of equal texts stay together. Sorted from large to small, each unit
 enters the shard whose remaining room fits it most tightly, found in a
-balanced tree of the shards' remaining room; the smallest capacity at which
-everything fits is searched for, which makes the shards nearly equal.
+balanced tree of the shards' remaining room. With a given capacity that
+takes few shards. With a given number of shards the smallest capacity at which
+everything fits is searched for, which makes them nearly equal.
 
 The number of packed units is bounded whatever the number of documents:
 a group enters by itself only if it is large compared to a shard, the many
@@ -80,7 +81,7 @@ class Rooms:
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each unit; ``sizes`` must fall and none may exceed ``capacity``."""
+    """The bin of each unit; ``sizes`` must fall. One that exceeds ``capacity`` has a bin of its own."""
     rooms, bins, out = Rooms(), 0, []
     for size in sizes:
         room, bin_ = rooms.take_tightest(size) or (capacity, bins)
@@ -111,11 +112,14 @@ def document_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text",
+                    capacity: int | None = None) -> DataFrame:
     """One row per document with its shard and its place in it.
 
-    Shards are nearly equal in bytes, and documents with equal texts share
-    a shard unless all of them together exceed one. Null and empty texts
+    Shards are nearly equal in bytes. With a ``capacity`` in bytes there are as
+    few shards of at most that size as best fit finds, whatever ``shards`` says;
+    only a document that is larger by itself exceeds it. Documents with equal
+    texts share a shard unless all of them together exceed one. Null and empty texts
     count as equal. Every row of a repeated id is placed. Other columns are
     not read. Places are numbered from 0 without gaps; rows with the same id
     and text may swap places between runs.
@@ -126,7 +130,9 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     rows = written(docs.select(F.col(id_col).alias("doc_id"), document_size(F.col(text_col)).alias("size"),
                                F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("twins")), "sizes")
     total, count = rows.agg(F.sum("size"), F.count("*")).first()
-    fair = (total or 0) / shards
+    if capacity:
+        shards = max(1, -(-(total or 0) // capacity))
+    fair = capacity or (total or 0) / shards
     # At most shards / LARGE groups can be large.
     large = [(r.twins, 1 if r.total <= fair else PIECES) for r in
              rows.groupBy("twins").agg(F.sum("size").alias("total")).where(F.col("total") >= fair * LARGE).collect()]
@@ -138,7 +144,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", t
     # At most PIECES * shards bundles, as many pieces, and the large groups.
     units = rows.groupBy("unit").agg(F.sum("size").alias("total")).collect()
     units.sort(key=lambda r: (-r.total, r.unit))
-    places = [(r.unit, shard) for r, shard in zip(units, pack_into([r.total for r in units], shards))]
+    sizes = [r.total for r in units]
+    places = [(r.unit, shard) for r, shard in zip(units, best_fit(sizes, capacity) if capacity else pack_into(sizes, shards))]
     places = docs.sparkSession.createDataFrame(places, "unit long, shard int")
     run = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(max(64, (count or 0) // (shards * RUN_ROWS))))
     rows = rows.join(F.broadcast(places), "unit").select("doc_id", "size", "text_crc32", "shard", run.alias("run"))
