@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.staging import written
+from logweave.llm.staging import clearing, written
 
 
+@clearing
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) of every node on an edge; the component is its smallest node.
 
@@ -39,4 +40,4 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .union(offers.where("offer < top").select(F.col("parent").alias("node"), nothing.alias("old"), F.col("offer").alias("parent")))
             .groupBy("node").agg(F.min("parent").alias("parent"), F.max("old").alias("old")), "parents")
         if parents.where("parent <> old").isEmpty():
-            return parents.select("node", F.col("parent").alias("component"))
+            return written(parents.select("node", F.col("parent").alias("component")), "components", lasting=True)

@@ -2,8 +2,8 @@
 
 Every source has a target number of words. A document is first taken in as
 many whole copies as all of its source can be. For the rest each document
-has an inclusion probability p, which grows with its length, and a random number u between 0 and 1 that
-depends only on the document. Ranked by the odds of u divided by the odds of
+has an inclusion probability p, which grows with its length, and a random
+number u between 0 and 1 that depends only on the document. Ranked by the odds of u divided by the odds of
 p, the first documents that fill the rest of the target get one more copy.
 """
 
@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.staging import written
+from logweave.llm.staging import clearing, written
 
 #: A source is repeated at most this often.
 MOST_COPIES = 3
 WEIGHTS = (5, 2, 1)
 #: Documents whose length differs by less than one such step of a doubling share a probability.
 LENGTH_STEPS = 8
-#: Ranks are split into this many steps before the cut-off is searched in one of them.
+#: The cut-off of a source is searched in so many steps of its ranks, and again within one of them.
 STEPS = 1024
 
 
@@ -71,50 +71,80 @@ def inclusion_rates(rows: DataFrame, targets: DataFrame) -> DataFrame:
             .groupBy(F.col("of").alias("rate_of")).agg(F.max_by("rate", "class").alias("rate")))
 
 
+def last_taken(rows: DataFrame, rounds: int = 3) -> DataFrame:
+    """(taken_of, last): of each source the last document, in the order of ``key``, that fills its ``rest``.
+
+    ``rows`` has source, size, rest and ``key``, whose first field is a rank from
+    0 to 1. Ranks are counted in steps, then those within the step that holds
+    the cut-off in finer steps, and so on, so that in the end only a few
+    documents of a source have to be put in order. The document that crosses
+    the target is taken if that ends nearer to it.
+    """
+    cut = rows.groupBy("source").agg(F.lit(0).cast("long").alias("step"), F.lit(0).cast("long").alias("before"))
+    for depth in range(rounds + 1):
+        cut = written(cut.withColumnRenamed("source", "of"), "cuts")
+        inside = rows.join(cut, F.col("source").eqNullSafe(F.col("of")))
+        inside = inside.where(F.floor(F.col("key.rank") * float(STEPS ** depth)) == F.col("step"))
+        last = depth == rounds
+        step = F.col("key") if last else F.floor(F.col("key.rank") * float(STEPS ** (depth + 1)))
+        counts = inside.groupBy("source", step.alias("step")).agg(
+            F.sum("size").alias("words"), F.first("rest").alias("rest"), F.first("before").alias("before"), F.first(F.col("step")).alias("cell"))
+        upto = Window.partitionBy("source").orderBy("step")
+        filled = F.col("before") + F.sum("words").over(upto)
+        if last:
+            key_type = rows.schema["key"].dataType
+            # Nulls come first, so this lies below all documents of the step.
+            below = F.struct(*[(F.max("cell") / float(STEPS ** depth) if f.name == "rank" else F.lit(None).cast(f.dataType)).alias(f.name)
+                               for f in key_type])
+            taken = F.when(F.col("filled") - F.col("rest") <= F.col("words") / 2, F.col("step"))
+            return (counts.withColumn("filled", filled).groupBy(F.col("source").alias("taken_of"))
+                    .agg(F.coalesce(F.max(taken), below).alias("last")))
+        cut = (counts.withColumn("filled", filled).where("filled > rest").groupBy("source")
+               .agg(F.min(F.struct("step", (F.col("filled") - F.col("words")).alias("before"))).alias("cut")).select("source", "cut.*"))
+
+
+@clearing
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0,
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                with_rows: bool = False) -> DataFrame:
     """One row per document with the number of copies that the mix takes.
 
     Sizes are words. Documents without words take no copies, and a null
     source is a source of its own. Repeated rows are drawn together. Reruns
     with one seed agree. Each source ends within half of one document of its
     target. Within a source, long documents are drawn more often, in
-    proportion to their length as far as that stays below certainty. Columns named in ``keep`` are handed on; others are not read.
+    proportion to their length as far as that stays below certainty.
+
+    Each document is decided by itself against a table with one row per
+    source, so with ``with_rows`` the whole input row can be handed on in a
+    column ``row`` without moving texts between tasks.
 
-    Returns doc_id, source, size, source_size, target, copies, taken and ``keep``.
+    Returns doc_id, source, size, source_size, target, copies, taken and ``row``.
     """
-    rows = written(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col, F.lit(seed)).alias("tie"), *keep), "sizes")
+    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                        F.xxhash64(text_col, F.lit(seed)).alias("tie"), *[F.struct("*").alias("row")] * with_rows)
+    rows = written(sized.select("doc_id", "source", "size", "tie"), "sizes", lasting=True)
     sizes = written(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rest = F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))
     targets = written(source_targets(sizes, weights, most).withColumn("whole", F.floor(ratio + 1e-9)).select(
         F.col("source").alias("of"), "source_size", "target", "whole", rest.alias("rest")), "targets")
     rates = written(inclusion_rates(rows, targets), "rates")
-    targets = targets.join(rates, F.col("of").eqNullSafe(F.col("rate_of")), "left")
+    targets = written(targets.join(rates, F.col("of").eqNullSafe(F.col("rate_of")), "left"), "targets")
 
     p = F.least(F.greatest(F.coalesce("rate", F.lit(0.0)) * length_class(F.col("size")), F.lit(1e-9)), F.lit(1 - 1e-9))
     drawn = F.when(F.col("doc_id").isNull(), F.col("tie")).otherwise(F.xxhash64("doc_id", F.lit(seed)))
     u = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rank = (u / (1 - u)) / (p / (1 - p))
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "tie", "source_size", "target", "whole", "rest", rank.alias("rank"), *keep)
-    # Maps ranks from 0 to infinity to equal steps, in order.
-    rows = rows.withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * STEPS))
-    upto = Window.partitionBy("source").orderBy("step")
-    cut = (rows.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-           .withColumn("filled", F.sum("words").over(upto)).where("filled > rest")
-           .groupBy("source").agg(F.min(F.struct("step", (F.col("filled") - F.col("words")).alias("before"))).alias("cut"))
-           .select(F.col("source").alias("cut_source"), "cut.*").withColumnRenamed("step", "cut_step"))
-    rows = rows.join(written(cut, "cuts"), F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    inner = F.col("step") == F.col("cut_step")
-    near = Window.partitionBy("source", "step").orderBy("rank", "doc_id", "tie")
-    edge = rows.where(inner).withColumn("filled", F.col("before") + F.sum("size").over(near.rowsBetween(Window.unboundedPreceding, 0)))
-    # The document that crosses the target stays if that ends nearer to it.
-    edge = edge.withColumn("more", (F.col("filled") - F.col("rest") <= F.col("size") / 2).cast("long")).drop("filled")
-    rows = rows.where(~F.coalesce(inner, F.lit(False))).withColumn(
-        "more", F.coalesce(F.col("step") < F.col("cut_step"), F.col("rest") > 0).cast("long")).unionByName(edge)
-    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("more")).otherwise(0)
-    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                       (F.col("size") * copies).alias("taken"), *keep)
+    odds = (u / (1 - u)) / (p / (1 - p))
+    # From 0 to 1, in the order of the odds.
+    key = F.struct((odds / (1 + odds)).alias("rank"), "doc_id", "tie").alias("key")
+
+    def ranked(df: DataFrame, targets: DataFrame) -> DataFrame:
+        return df.join(targets, F.col("source").eqNullSafe(F.col("of"))).select("*", key)
+
+    last = last_taken(ranked(rows, targets).where("size > 0 and rest > 0").select("source", "size", "rest", "key"))
+    decisions = written(targets.join(last, F.col("of").eqNullSafe(F.col("taken_of")), "left"), "decisions", lasting=True)
+    more = F.coalesce(F.col("key") <= F.col("last"), F.lit(False)).cast("long")
+    copies = F.when(F.col("size") > 0, F.col("whole") + more).otherwise(0)
+    return ranked(sized if with_rows else rows, decisions).select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"), *["row"] * with_rows)

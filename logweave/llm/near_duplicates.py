@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
-from logweave.llm.staging import releasing, small_batches, written
+from logweave.llm.staging import clearing, releasing, small_batches, written
 from logweave.llm.words import NOT_SPACE, set_hash, shingle_hashes, split_words, text_slices
 
 #: N-grams counted in at least so many documents are ordered after the others.
@@ -39,8 +39,8 @@ COUNTED_TOGETHER = 2_000_000
 #: Cells of the table of common n-grams, two megabytes.
 CELLS = 1 << 21
 
-#: Bits of the map that tells which documents' n-gram sets are needed.
-MAP_BITS = 1 << 24
+#: Bits for each document, and at most, in the map that tells whose n-gram sets are needed: 32 megabytes.
+BITS_EACH, MOST_BITS = 8, 1 << 28
 
 
 def text_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -141,14 +141,15 @@ def promising_pairs(pairs: DataFrame, found: DataFrame, heads: DataFrame, percen
 def needed_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """(node, grams) of at least the documents in ``nodes`` (doc_id, node).
 
-    A bit map of fixed size, two megabytes, tells the scan which documents to work on, so
-    that texts are not shuffled. Documents that it lets through by chance
-    are dropped by the joins that follow.
+    A bit map tells the scan which documents to work on, so that texts are not
+    shuffled. Documents that it lets through by chance are dropped by the
+    joins that follow.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    size_of_map = min(MOST_BITS, 1 << max(16, (BITS_EACH * nodes.count()).bit_length()))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(size_of_map))
     marks = nodes.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(MAP_BITS // 64, np.int64)
+    bits = np.zeros(size_of_map // 64, np.int64)
     bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -166,6 +167,7 @@ def needed_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return written(found.join(nodes, "doc_id").select("node", "grams"), "sets")
 
 
+@clearing
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """One row per document: its number of distinct n-grams and its component of similar documents.
@@ -216,11 +218,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "gram", F.col("pivot.node").alias("a"), F.col("pivot.n").alias("m"), F.col("pivot.left").alias("room")), "pivots")
     could = F.least("left", "room") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
 
+    @clearing
     def links_of(pairs: DataFrame) -> DataFrame:
         pairs = written(promising_pairs(pairs, found, heads, percent), "promising")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         sets = needed_sets(docs, written(heads.join(nodes, "node"), "nodes"), size)
-        return written(similar_pairs(pairs, sets, alike), "links")
+        return written(similar_pairs(pairs, sets, alike), "links", lasting=True)
 
     tried = written(entries.join(pivots, "gram").where("node <> a").where(could)
                     .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
@@ -240,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         parts = connected_components(links.union(more))
 
     nodes = found.join(parts, "node", "left").select("doc_id", "n", "node", F.coalesce("component", "node").alias("part"))
-    nodes = written(nodes, "members")
-    smallest = written(nodes.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id")), "smallest")
+    nodes = written(nodes, "members", lasting=True)
+    smallest = written(nodes.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id")), "smallest", lasting=True)
     return nodes.join(smallest, "part", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -83,6 +83,16 @@ def test_shards_are_even_and_gapless(documents, spark, prose):
     assert sharding.shard_documents(documents, 3).count() == documents.count()
 
 
+def test_few_shards_of_a_given_capacity(spark, prose):
+    docs = spark.createDataFrame([(i, prose(i % 300, 5 + i % 90)) for i in range(900)] + [(1000, prose(1, 3000))], "doc_id long, text string")
+    size = Counter()
+    for r in sharding.shard_documents(docs, capacity=12_000).collect():
+        size[r.shard] += r.size
+    # One document is larger than a shard by itself.
+    assert sorted(s > 12_000 for s in size.values()) == [False] * (len(size) - 1) + [True]
+    assert len(size) <= 2 + (sum(size.values()) - max(size.values())) / 12_000 * 1.02
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert sharding.best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
 
