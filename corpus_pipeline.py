@@ -6,7 +6,8 @@ columns, and its result is written before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.decontamination import benchmark_hits, without_spans
@@ -14,7 +15,7 @@ from logweave.llm.language import UNKNOWN, detect_language, fit_languages
 from logweave.llm.mixing import mix_sources
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.sharding import shard_documents
-from logweave.llm.staging import written
+from logweave.llm.staging import clearing, written
 from logweave.sources.tables import read_table
 
 #: Documents whose language is less certain than this are rejected.
@@ -22,51 +23,72 @@ LEAST_CERTAIN = 0.4
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter and those in no language the model knows well enough."""
-    found = docs.withColumn("_found", detect_language(F.col("text"), fit_languages(docs), docs))
-    return found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAIN)).select(docs.columns)
+    """Drops documents without a letter and those in no language the model knows well enough.
+
+    Null and empty texts have no letter. Rows are judged by their text alone, so repeated ones share their fate.
+    """
+    found = docs.select(F.struct("*").alias("doc"), detect_language(F.col("text"), fit_languages(docs), docs).alias("found"))
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_CERTAIN)).select("doc.*")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own for every row, ``_row``, as ids may be null or repeated."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """(doc, row): each document with a number of its own, as ids may be null or repeated.
 
+    The number is the row's place in the files of the table, so the texts are
+    not copied to fix it. Documents that are not a table in files are written first.
+    """
+    try:
+        places = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        return numbered(written(docs, "documents", lasting=True))
+    files = places.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).alias("number"))
+    row = F.col("number") * F.lit(1 << 40) + F.col("place")
+    return places.join(written(files, "files", lasting=True), "file").select("doc", row.alias("row"))
 
+
+@clearing
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones.
 
     Rows are compared one by one, whatever their ids: of similar rows with
     the same id the first one stays, and one without an id only stays if no
-    row of its group has one.
+    row of its group has one. Null and empty texts are similar to nothing.
     """
     docs = numbered(docs)
-    near = near_duplicates(docs, id_col="_row").where("doc_id <> component_id")
-    near = written(near.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("component")), "near")
-    firsts = near.select(F.col("component").alias("_row"), "component").distinct()
-    members = written(near.union(firsts).join(docs.select("_row", "doc_id"), "_row"), "members")
-    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    stay = members.groupBy("component").agg(best.alias("best")).select("best._row")
-    copies = written(members.select("_row").join(stay, "_row", "left_anti"), "copies")
-    return docs.join(copies, "_row", "left_anti").drop("_row")
+    near = near_duplicates(docs, id_col="row", text_col="doc.text").where("doc_id <> component_id")
+    near = written(near.select(F.col("doc_id").alias("row"), F.col("component_id").alias("component")), "near")
+    firsts = near.select(F.col("component").alias("row"), "component").distinct()
+    members = written(near.union(firsts).join(docs.select("row", "doc.doc_id"), "row"), "members")
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    stay = members.groupBy("component").agg(best.alias("best")).select("best.row")
+    copies = written(members.select("row").join(stay, "row", "left_anti"), "copies", lasting=True)
+    return docs.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages of benchmark items out of the texts; documents with no word left go."""
-    found = docs.withColumn("_hits", benchmark_hits(F.col("text"), read_table(spark, folder, "benchmark")))
-    left = F.coalesce(F.col("_hits.n_hit") == 0, F.lit(True)) | (F.col("_hits.n_hit") < F.col("_hits.n_words"))
-    text = without_spans(F.col("text"), F.col("_hits.spans"))
-    return found.where(left).withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cuts passages of benchmark items out of the texts; documents with no word left go.
+
+    Texts without a passage stay as they are, null and empty ones included. A
+    column ``n_chars``, if there is one, follows the text.
+    """
+    found = docs.select(F.struct("*").alias("doc"), benchmark_hits(F.col("text"), read_table(spark, folder, "benchmark")).alias("hits"))
+    left = F.coalesce(F.col("hits.n_hit") == 0, F.lit(True)) | (F.col("hits.n_hit") < F.col("hits.n_words"))
+    text = without_spans(F.col("doc.text"), F.col("hits.spans"))
+    changed = {"text": text} | {f.name: F.length(text).cast(f.dataType) for f in docs.schema if f.name == "n_chars"}
+    return found.where(left).select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats or drops documents so that sources reach their target weights."""
-    docs = numbered(docs)
-    taken = written(mix_sources(docs, keep=("_row",)).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies")), "taken")
-    return docs.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_row", "_copies", "_copy")
+    """Repeats or drops documents so that sources reach their target weights.
+
+    Documents without a word are never taken; a null source is one of its own.
+    """
+    copies = F.sequence(F.lit(1), F.col("copies").cast("int"))
+    return mix_sources(docs, with_rows=True).where("copies > 0").select("row", F.explode(copies)).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The shard and slot of every document of the mix."""
+    """The shard and slot of every document of the mix, repeated and empty ones included."""
     return shard_documents(docs)
 
 
