@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.llm import personal_data as pii
 from logweave.llm import secrets as keys
 from logweave.llm.clustering import cluster_vectors
-from logweave.llm.decontamination import benchmark_hits
+from logweave.llm.decontamination import benchmark_passages
 from logweave.llm.exact_dedup import exact_duplicates
 from logweave.llm.language import detect_language, fit_languages
 from logweave.llm.mixing import mix_sources
@@ -81,9 +81,8 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """What every document shares with the benchmark items."""
-    docs = read_table(spark, folder, "documents")
-    hits = docs.select("doc_id", benchmark_hits(F.col("text"), read_table(spark, folder, "benchmark")).alias("hits"))
-    return hits.select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+    hits = benchmark_passages(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    return hits.select("doc.doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
                        "hits.items_sha256", (F.col("hits.n_hit") > 0).alias("contaminated"))
 
 

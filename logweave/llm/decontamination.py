@@ -10,27 +10,31 @@ are merged into spans to remove.
 Words that no test phrase holds cannot be part of a match. They only
 separate runs of words that can, and runs shorter than the shortest phrase
 are left out, so the index stays much smaller than the text.
+
+Test phrases are made by Spark and searched in blocks of a fixed size. Every
+block but the last leaves only the places it found, which the last one merges.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.staging import release_memory
+from logweave.llm.staging import clearing, numbered, release_memory, releasing, small_batches, written
 from logweave.llm.words import ALNUM, split_words, text_slices
 
 WINDOW = 10
 SAMPLE_EVERY = 16
 
-#: Test texts are held by every task; more than this many bytes of them are refused.
-MOST_PHRASE_BYTES = 256 << 20
-
+#: Each task holds this many phrases at a time, which takes about 100 bytes each.
+SEARCHED_TOGETHER = 1 << 19
 
 #: Symbols of a shard: its end, the gap between runs of words, and the first word.
 END, GAP, FIRST_WORD = 0, 1, 2
@@ -38,29 +42,54 @@ END, GAP, FIRST_WORD = 0, 1, 2
 
 @dataclass
 class Phrases:
-    """All distinct windows: symbols from last word to first (0 pads), lengths, and owners."""
+    """Distinct windows: symbols from last word to first (0 pads), lengths, and the items that hold each."""
 
     vocabulary: np.ndarray
     reversed: np.ndarray
     length: np.ndarray
-    items: list[list[str]]
+    names: np.ndarray
+    owners: np.ndarray  # numbers of names, by phrase
+    first: np.ndarray  # each phrase's first owner, one more entry than phrases
 
+    def items(self, phrase: int) -> list[str]:
+        return self.names[self.owners[self.first[phrase]:self.first[phrase + 1]]].tolist()
 
-def phrases(items: list[tuple[str, str | None]], window: int = WINDOW) -> Phrases:
-    """The windows of the test items; an item with fewer words than ``window`` is one window."""
-    found: dict[tuple[int, ...], list[str]] = {}
-    texts = pa.array([t for _, t in items], pa.large_string())
-    for first, data, offsets in text_slices(texts):
-        words = split_words(data, offsets, ALNUM)
-        for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-            own = words.hashes[a:b].tolist()
-            for at in range(max(1, len(own) - window + 1) if own else 0):
-                found.setdefault(tuple(own[at:at + window]), []).append(items[first + i][0])
-    vocabulary = np.unique(np.array([w for key in found for w in key], np.uint64))
-    table = np.zeros((len(found), window), np.int64)
-    for row, key in zip(table, found):
-        row[:len(key)] = np.searchsorted(vocabulary, np.array(key[::-1], np.uint64)) + FIRST_WORD
-    return Phrases(vocabulary, table, np.array([len(k) for k in found], np.int64), list(found.values()))
+
+def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """(words, item) of each distinct window, as word hashes from last to first.
+
+    An item with fewer words than ``window`` is one window, one without words none.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column("text")):
+                words = split_words(data, offsets, ALNUM)
+                for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
+                    if a == b:
+                        continue
+                    own = np.lib.stride_tricks.sliding_window_view(words.hashes[a:b], min(window, b - a))[:, ::-1]
+                    for at in range(0, len(own), 1 << 14):
+                        part = own[at:at + (1 << 14)]
+                        ends = np.arange(len(part) + 1, dtype=np.int32) * part.shape[1]
+                        item = pa.array([batch.column("item")[first + i].as_py()] * len(part), pa.string())
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.ListArray.from_arrays(pa.array(ends), pa.array(part.ravel().view(np.int64))), item], ["words", "item"])
+
+    return benchmark.mapInArrow(releasing(cut), "words array<long>, item string").distinct()
+
+
+def phrases(windows: pa.Table, window: int) -> Phrases:
+    """The searchable form of one block of windows."""
+    words = windows["words"].combine_chunks()
+    item = windows["item"].combine_chunks().dictionary_encode()
+    length = np.diff(words.offsets.to_numpy())
+    vocabulary, symbol = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    table = np.zeros((len(length), window), np.int32)
+    table[np.arange(window) < length[:, None]] = symbol + FIRST_WORD
+    order = np.lexsort(table.T)
+    new = np.flatnonzero(np.append(True, (table[order[1:]] != table[order[:-1]]).any(axis=1))[:len(order)])
+    return Phrases(vocabulary, table[order[new]], length[order[new]].astype(np.int64), np.array(item.dictionary.to_pylist(), object),
+                   item.indices.to_numpy()[order], np.append(new, len(order)))
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -118,7 +147,7 @@ class ShardIndex:
         for step in range(wanted.reversed.shape[1]):
             on = (step < wanted.length[which]) & (wanted.reversed[which, step] < len(self.before) - 1)
             gone = (step < wanted.length[which]) & ~on
-            symbol = wanted.reversed[which[on], step]
+            symbol = wanted.reversed[which[on], step].astype(np.int64)
             low[on] = self.before[symbol] + self.rank(symbol, low[on])
             high[on] = self.before[symbol] + self.rank(symbol, high[on])
             stay = (high > low) & ~gone
@@ -142,11 +171,15 @@ class ShardIndex:
         return place
 
 
-def search(texts: pa.Array, wanted: Phrases) -> pa.StructArray:
-    """n_words, n_hit, items and the character spans to remove, for each text of a shard."""
+def search(texts: pa.Array, earlier: pa.Array, wanted: Phrases) -> pa.StructArray:
+    """What each text of a shard shares with the phrases, together with what ``earlier`` blocks found in it."""
     n_words, n_hit = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-    items: list[list[str]] = [[] for _ in range(len(texts))]
-    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+    items: dict[int, set[str]] = {}
+    hits: dict[int, np.ndarray] = {}
+    for i in np.flatnonzero(earlier.is_valid().to_numpy(zero_copy_only=False)).tolist():
+        before = earlier[i].as_py()
+        items[i] = set(before["items"])
+        hits[i] = np.concatenate([np.arange(s["first_word"], s["last_word"] + 1) for s in before["spans"]])
     shortest = int(wanted.length.min()) if len(wanted.length) else 0
     runs, owners, places = [], [], []
     for first, data, offsets in text_slices(texts):
@@ -174,57 +207,83 @@ def search(texts: pa.Array, wanted: Phrases) -> pa.StructArray:
         np.add.at(cover, start, 1)
         np.add.at(cover, start + wanted.length[phrase], -1)
         hit = np.flatnonzero(np.cumsum(cover[:-1]) > 0)
-        n_hit += np.bincount(owner[hit], minlength=len(texts))
         for i, p in set(zip(owner[start].tolist(), phrase.tolist())):
-            items[i] += wanted.items[p]
-        for i in np.unique(owner[hit]).tolist():
-            spans[i] = word_spans(texts[i].as_py(), np.sort(place[hit[owner[hit] == i]]))
-    names = [sorted(set(x)) for x in items]
+            items.setdefault(i, set()).update(wanted.items(p))
+        found, at = np.unique(owner[hit], return_index=True)
+        for i, own in zip(found.tolist(), np.split(place[hit], at[1:])):
+            hits[i] = np.append(hits.get(i, own[:0]), own)
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+    for i, own in hits.items():
+        own = np.unique(own)
+        n_hit[i], spans[i] = len(own), word_spans(texts[i].as_py(), own)
+    names = [sorted(items.get(i, ())) for i in range(len(texts))]
     return pa.StructArray.from_arrays(
         [pa.array(n_words), pa.array(n_hit), pa.array(names, pa.list_(pa.string())),
          pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in names]),
-         pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+         pa.array(spans, pa.list_(pa.struct([(x, pa.int32()) for x in ("start", "end", "first_word", "last_word")])))],
         ["n_words", "n_hit", "items", "items_sha256", "spans"])
 
 
 def word_spans(text: str, hit: np.ndarray) -> list[dict]:
-    """Character spans (end exclusive) of runs of adjacent hit words."""
+    """Runs of adjacent hit words: their characters (end exclusive) and first and last word."""
     data = np.frombuffer(text.encode(), np.uint8)
     words = split_words(data, np.array([0, len(data)]), ALNUM)
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     cut = np.flatnonzero(np.diff(hit) > 1)
-    return [{"start": int(chars[words.begin[a]]), "end": int(chars[words.end[b]])}
+    return [{"start": int(chars[words.begin[a]]), "end": int(chars[words.end[b]]), "first_word": int(a), "last_word": int(b)}
             for a, b in zip(hit[np.append(0, cut + 1)], hit[np.append(cut, len(hit) - 1)])]
 
 
-FINDINGS = ("struct<n_words: bigint, n_hit: bigint, items: array<string>, items_sha256: string, "
-            "spans: array<struct<start: int, end: int>>>")
+SPANS = "array<struct<start: int, end: int, first_word: int, last_word: int>>"
+FINDINGS = f"struct<n_words: bigint, n_hit: bigint, items: array<string>, items_sha256: string, spans: {SPANS}>"
+EARLIER = f"struct<spans: {SPANS}, items: array<string>>"
 
 
-def benchmark_hits(text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                   window: int = WINDOW) -> Column:
-    """What each text shares with the test items, as a struct column.
+@clearing
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id: str = "item_id",
+                       item_text: str = "text", window: int = WINDOW, together: int = SEARCHED_TOGETHER) -> DataFrame:
+    """(doc, hits): each document with all its columns, and what its text shares with the test items.
 
     Words are lower-cased runs of letters, digits and non-ASCII characters.
     A word is hit when an occurrence of ``window`` consecutive words of an
     item covers it; an item with fewer words counts as a whole, one without
-    words never. Null and empty texts have no words. ``items`` are the
-    distinct ids with an occurrence, as sorted strings, and ``spans`` the
-    characters from the first to the last word of each run of hit words.
+    words never. Null and empty texts have no words. ``hits.items`` are the
+    distinct ids with an occurrence, as sorted strings (a null id is "null"),
+    and ``hits.spans`` the characters and words of each run of hit words.
+    Repeated documents and items are judged like single ones; without any
+    item nothing is hit.
+
+    The documents are read once for every ``together`` windows of the items.
     """
-    size = benchmark.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if size > MOST_PHRASE_BYTES:
-        raise ValueError(f"{size} bytes of test texts; search at most {MOST_PHRASE_BYTES} at once")
-    rows = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("null")), text_col).collect()
-    shared = benchmark.sparkSession.sparkContext.broadcast(phrases([tuple(r) for r in rows], window))
-
-    @F.arrow_udf(returnType=FINDINGS)
-    def hits(texts: pa.Array) -> pa.Array:
-        found = search(texts, shared.value)
-        release_memory()
-        return found
-
-    return hits(text)
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")).alias("item"), F.col(item_text).alias("text"))
+    windows = written(item_windows(items, window), "windows")
+    blocks = max(1, -(-windows.count() // together))
+    block = F.pmod(F.xxhash64("words", "item"), F.lit(blocks))
+
+    def found(text: Column, earlier: Column, number: int) -> Column:
+        with small_batches(docs.sparkSession):
+            rows = windows.where(block == number).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(phrases(rows, window))
+
+        @F.arrow_udf(returnType=FINDINGS)
+        def hits(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+            result = search(texts, earlier, shared.value)
+            release_memory()
+            return result
+
+        # So declared, it runs once for a row even where the result is filtered.
+        return hits.asNondeterministic()(text, earlier)
+
+    nothing = F.lit(None).cast(EARLIER)
+    if blocks == 1:
+        return docs.select(F.struct("*").alias("doc"), found(F.col(text_col), nothing, 0).alias("hits"))
+    docs = numbered(docs)
+    text = F.col("doc")[text_col]
+    parts = [written(docs.select("row", found(text, nothing, i).alias("hits")).where("hits.n_hit > 0").select("row", "hits.spans", "hits.items"),
+                     "passages") for i in range(1, blocks)]
+    earlier = reduce(DataFrame.union, parts).groupBy("row").agg(
+        F.struct(F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")).alias("earlier"))
+    return docs.join(written(earlier, "earlier", lasting=True), "row", "left").select("doc", found(text, F.col("earlier"), 0).alias("hits"))
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from logweave.llm import exact_dedup, near_duplicates, personal_data, secrets, sharding, url_filter
 from logweave.llm.components import connected_components
-from logweave.llm.decontamination import benchmark_hits, without_spans
+from logweave.llm.decontamination import benchmark_passages, without_spans
 from logweave.llm.language import detect_language, fit_languages
 from logweave.llm.mixing import mix_sources
 from logweave.llm.quality import fit_quality, quality_score
@@ -59,15 +59,19 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: 0 for i in range(71)}, 80: 80, 90: 80}
 
 
-def test_benchmark_hits(spark, documents, prose):
+@pytest.mark.parametrize("together", [1000, 7, 1])
+def test_benchmark_passages(spark, documents, prose, together):
     passage = " ".join(prose(2, 9000).split()[4000:4025])
     items = spark.createDataFrame([("i1", passage), ("i2", "Bb-b?"), ("i3", None), ("i4", "A")], "item_id string, text string")
-    rows = documents.withColumn("h", benchmark_hits(F.col("text"), items)).select(
-        "doc_id", "h.*", without_spans(F.col("text"), F.col("h.spans")).alias("rest")).collect()
+    rows = benchmark_passages(documents, items, together=together).select(
+        "doc.doc_id", "hits.*", without_spans(F.col("doc.text"), F.col("hits.spans")).alias("rest")).collect()
+    assert len(rows) == documents.count()
     got = {r.doc_id: (r.n_hit, r.items) for r in rows if r.n_hit}
     assert got == {3: (1, ["i4"]), 4: (1, ["i4"]), 8: (25, ["i1"])}
     assert {r.doc_id: r.rest for r in rows}[4] == " b"
     assert len({r.doc_id: r.rest for r in rows}[8].split()) == 9000 - 25
+    none = benchmark_passages(documents, items.limit(0)).select("hits.*").collect()
+    assert len(none) == len(rows) and not any(r.n_hit or r.items or r.spans for r in none)
 
 
 def test_shards_are_even_and_gapless(documents, spark, prose):
