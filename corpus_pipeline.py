@@ -6,16 +6,15 @@ columns, and its result is written before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.decontamination import benchmark_hits, without_spans
+from logweave.llm.decontamination import benchmark_passages, without_spans
 from logweave.llm.language import UNKNOWN, detect_language, fit_languages
 from logweave.llm.mixing import mix_sources
 from logweave.llm.near_duplicates import near_duplicates
 from logweave.llm.sharding import shard_documents
-from logweave.llm.staging import clearing, written
+from logweave.llm.staging import clearing, numbered, written
 from logweave.sources.tables import read_table
 
 #: Documents whose language is less certain than this are rejected.
@@ -31,21 +30,6 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_CERTAIN)).select("doc.*")
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """(doc, row): each document with a number of its own, as ids may be null or repeated.
-
-    The number is the row's place in the files of the table, so the texts are
-    not copied to fix it. Documents that are not a table in files are written first.
-    """
-    try:
-        places = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
-    except AnalysisException:
-        return numbered(written(docs, "documents", lasting=True))
-    files = places.select("file").distinct().select("file", F.row_number().over(Window.orderBy("file")).alias("number"))
-    row = F.col("number") * F.lit(1 << 40) + F.col("place")
-    return places.join(written(files, "files", lasting=True), "file").select("doc", row.alias("row"))
-
-
 @clearing
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of similar ones.
@@ -71,7 +55,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Texts without a passage stay as they are, null and empty ones included. A
     column ``n_chars``, if there is one, follows the text.
     """
-    found = docs.select(F.struct("*").alias("doc"), benchmark_hits(F.col("text"), read_table(spark, folder, "benchmark")).alias("hits"))
+    found = benchmark_passages(docs, read_table(spark, folder, "benchmark"))
     left = F.coalesce(F.col("hits.n_hit") == 0, F.lit(True)) | (F.col("hits.n_hit") < F.col("hits.n_words"))
     text = without_spans(F.col("doc.text"), F.col("hits.spans"))
     changed = {"text": text} | {f.name: F.length(text).cast(f.dataType) for f in docs.schema if f.name == "n_chars"}
