@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: The work on a slice of texts takes up to about 60 times its bytes.
+#: The work on so many bytes takes up to about 60 times as much; longer texts are worked on in parts.
 SLICE_BYTES = 1 << 18
 
 #: A-Z to a-z, all other bytes unchanged.
@@ -71,8 +71,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
-    """Lower-cased words of the texts that ``offsets`` cut ``data`` into."""
+def words_of_part(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
     inside = kind[data]
     n = len(data)
     if not n or not inside.any():
@@ -94,6 +93,27 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Word
     return Words(hashes, begin, begin + length, np.searchsorted(begin, offsets))
 
 
+def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, most: int = SLICE_BYTES) -> Words:
+    """Lower-cased words of the texts that ``offsets`` cut ``data`` into.
+
+    Long data are worked on in parts of about ``most`` bytes that end where a word does.
+    """
+    if len(data) <= 2 * most:
+        return words_of_part(data, offsets, kind)
+    parts, at = [], 0
+    while at < len(data):
+        to = at + most
+        while to < len(data) and kind[data[to:to + most]].all():
+            to += most
+        to = min(len(data), to + int(np.argmin(kind[data[to:to + most]])) if to < len(data) else to)
+        inner = offsets[np.searchsorted(offsets, at, side="right"):np.searchsorted(offsets, to)]
+        words = words_of_part(data[at:to], np.concatenate([[at], inner, [to]]) - at, kind)
+        parts.append((words.hashes, words.begin + at, words.end + at))
+        at = to
+    hashes, begin, end = (np.concatenate(x) for x in zip(*parts))
+    return Words(hashes, begin, end, np.searchsorted(begin, offsets))
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words of one text; of the whole text when it is shorter."""
     if len(words) < size:

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from logweave.llm.decontamination import benchmark_passages, without_spans
 from logweave.llm.language import detect_language, fit_languages
 from logweave.llm.mixing import mix_sources
 from logweave.llm.quality import fit_quality, quality_score
+from logweave.llm.words import ALNUM, NOT_SPACE, split_words
 
 
 @pytest.mark.parametrize("block", [3, 64, 4096])
@@ -28,6 +30,17 @@ def test_exact_duplicates(documents, block):
     assert sum(r.kept for r in got) == len(groups)
 
 
+@pytest.mark.parametrize("most", [1, 7, 50])
+@pytest.mark.parametrize("kind", [NOT_SPACE, ALNUM])
+def test_long_texts_have_the_same_words_in_parts(prose, most, kind):
+    texts = ["", prose(3, 40), "joined", "x" * 120, " - ", "\u00e9t\u00e9 " * 9, "", prose(4, 9)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.append(0, np.cumsum([len(t.encode()) for t in texts]))
+    whole, parts = split_words(data, offsets, kind, len(data)), split_words(data, offsets, kind, most)
+    for x, y in zip(vars(whole).values(), vars(parts).values()):
+        assert x.tolist() == y.tolist()
+
+
 def brute_components(rows, size, percent):
     sets = {}
     for r in rows:
