@@ -16,6 +16,9 @@ that can hold a similar pair are worked out:
 4. Documents that did not end in their pivot's component are then paired with
    every other component's documents in the column. What is left out are only
    pairs that are already connected, so the components are exact.
+5. Texts made of few distinct n-grams crowd the same columns. Where it saves
+   work, a column is divided by the n-gram that two documents share next, up to
+   three times, so that only documents with several n-grams in common are paired.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import connected_components
@@ -39,6 +42,11 @@ COUNTED_TOGETHER = 2_000_000
 #: Cells of the table of common n-grams, two megabytes.
 CELLS = 1 << 21
 
+#: Columns are divided by up to so many further n-grams.
+DEEPER = 3
+#: A column is divided if it holds so many times more pairs than the parts would have rows.
+WORTH_DIVIDING = 4
+
 #: Bits for each document, and at most, in the map that tells whose n-gram sets are needed: 32 megabytes.
 BITS_EACH, MOST_BITS = 8, 1 << 28
 
@@ -123,21 +131,76 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, alike: Fraction) -> DataFra
     return pairs.join(a, "a").join(b, "b").select("a", "b", "a_grams", "b_grams").mapInArrow(releasing(product), "a long, b long")
 
 
+def least_shared(n: Column, percent: int) -> Column:
+    """The fewest n-grams that a set of ``n`` has in common with any similar one."""
+    return F.ceil(n * percent / F.lit(100))
+
+
+def firsts_of(nodes: DataFrame, found: DataFrame, heads: DataFrame) -> DataFrame:
+    return found.join(heads.join(nodes, "node"), ["node", "doc_id"]).select("node", "n", "firsts")
+
+
 def promising_pairs(pairs: DataFrame, found: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """The pairs that can still be similar by the overlap of their first n-grams.
 
     Of two sets, all common n-grams up to where the first of the two parts
-    ends are counted; behind it lie at most ``ceil(t * n) - 1`` more.
+    ends are counted; behind it lie at most ``ceil(t * n) - 1 - DEEPER`` more.
     """
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    firsts = written(found.join(heads.join(nodes, "node"), ["node", "doc_id"]).select("node", "n", "firsts"), "firsts")
+    firsts = written(firsts_of(nodes, found, heads), "firsts")
     side = lambda x: firsts.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("firsts").alias(f"{x}_firsts"))
-    behind = F.ceil(F.greatest("a_n", "b_n") * percent / F.lit(100)) - 1
+    behind = F.greatest(least_shared(F.greatest("a_n", "b_n"), percent) - 1 - DEEPER, F.lit(0))
     most = F.size(F.array_intersect("a_firsts", "b_firsts")) + behind
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b"))
 
 
+def divided(entries: DataFrame, firsts: DataFrame, shared: int, percent: int) -> DataFrame:
+    """Entries of columns that stand for one more n-gram than the ``shared`` ones of the given columns.
+
+    A document enters one column for each n-gram that may come next among
+    those it has in common with a similar one, and one for "no other", if its
+    set is so small that the n-grams so far may be all.
+    """
+    place = F.col("n") - F.col("left") + shared - 1
+    after = F.concat(F.slice("firsts", (place + 2).cast("int"), F.size("firsts")), F.array(F.lit(None).cast("long")))
+    rows = entries.join(firsts.select("node", "firsts"), "node").select(
+        "gram", "node", "n", "part", place.alias("place"), F.posexplode(after).alias("further", "next"))
+    behind = F.when(F.col("next").isNull(), 0).otherwise(F.col("n") - F.col("place") - 1 - F.col("further"))
+    return (rows.select(F.xxhash64("gram", "next").alias("gram"), "node", "n", (behind + shared).alias("left"), "part")
+            .where(F.col("left") >= least_shared(F.col("n"), percent)))
+
+
+def pairs_apart(entries: DataFrame, found: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share a column, may be similar and are in different components so far.
+
+    In each column, documents outside the component with the most documents
+    there are paired with all others.
+    """
+    could = F.least("left", "room") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    steps = F.col("left") - least_shared(F.col("n"), percent) + 2
+    pairs = None
+    for shared in range(1, DEEPER + 2):
+        columns = (entries.groupBy("gram", "part").agg(F.count("*").alias("docs"), F.sum(steps).alias("steps"))
+                   .groupBy("gram").agg(F.max_by("part", "docs").alias("home"), F.sum("docs").alias("docs"),
+                                        (F.sum("docs") - F.max("docs")).alias("strays"), F.sum("steps").alias("steps"))
+                   .where("strays > 0"))
+        crowded = (F.col("docs") * F.col("strays") > F.col("steps") * WORTH_DIVIDING) & F.lit(shared <= DEEPER)
+        columns = written(columns.select("gram", "home", crowded.alias("crowded")), "columns")
+        strays = written(entries.join(columns.where("not crowded"), "gram").where("part <> home").select(
+            "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("left").alias("room"), F.col("part").alias("other")), "strays")
+        here = (entries.withColumnRenamed("node", "a").join(strays, "gram").where("part <> other").where(could)
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        pairs = here if pairs is None else pairs.union(here)
+        dense = columns.where("crowded")
+        if dense.isEmpty():
+            break
+        entries = written(entries.join(dense, "gram", "left_semi"), "crowded")
+        firsts = firsts_of(entries.select("node").distinct(), found, heads)
+        entries = written(divided(entries, firsts, shared, percent), "entries")
+    return pairs.distinct()
+
+
 def needed_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """(node, grams) of at least the documents in ``nodes`` (doc_id, node).
 
@@ -200,7 +263,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     sizes.append(n)
                     nodes.append(set_hash(grams) if n else None)
                     need = -(-n * alike.numerator // alike.denominator)
-                    firsts.append(ordered(grams, classes)[:n - need + 1 if n else 0].view(np.int64))
+                    firsts.append(ordered(grams, classes)[:n - need + 1 + DEEPER].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "node", "firsts"])
@@ -208,6 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = written(docs.mapInArrow(releasing(describe), "doc_id long, n long, node long, firsts array<long>"), "incidence")
     heads = written(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "heads")
     entries = found.select("node", "n", F.posexplode("firsts").alias("place", "gram"))
+    entries = entries.where(F.col("n") - F.col("place") >= least_shared(F.col("n"), percent))
     columns = entries.groupBy("gram").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot <> last")
     columns = written(columns.select("gram"), "columns")
     # Copies of one set are a single node here. What is left of a set from the n-gram on bounds the overlap.
@@ -232,11 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     entries = written(entries.join(parts, "node", "left").select(
         "gram", "node", "n", "left", F.coalesce("component", "node").alias("part")), "entries")
-    home = entries.join(pivots.select("gram", F.col("a").alias("node")), ["gram", "node"]).select("gram", F.col("part").alias("home"))
-    strays = written(entries.join(written(home, "home"), "gram").where("part <> home").select(
-        "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("left").alias("room"), F.col("part").alias("other")), "strays")
-    rest = (entries.withColumnRenamed("node", "a").join(strays, "gram").where("part <> other").where(could)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rest = pairs_apart(entries, found, heads, percent)
     rest = written(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     more = links_of(rest)
     if not more.isEmpty():

@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of what they compute."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -66,6 +67,18 @@ def test_near_duplicates_equal_brute_force(spark, documents, prose, size, percen
     assert {tuple(r) for r in got} == brute_components(docs.collect(), size, percent)
 
 
+@pytest.mark.parametrize("size,percent,worth", [(4, 85, 4), (4, 80, 0), (1, 50, 0)])
+def test_near_duplicates_among_few_distinct_ngrams(spark, monkeypatch, size, percent, worth):
+    monkeypatch.setattr(near_duplicates, "WORTH_DIVIDING", worth)
+    draw, texts = random.Random(size), ["a", "a b", "a b c", "b"]
+    for _ in range(110):
+        words = draw.choices("abc" if size > 1 else "abcdefgh", k=draw.randint(1, 45) if size > 1 else draw.randint(1, 5))
+        texts += [" ".join(words), " ".join(words + ["a"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, size=size, percent=percent).collect()
+    assert {tuple(r) for r in got} == brute_components(docs.collect(), size, percent)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(90, 80), (90, 90), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
