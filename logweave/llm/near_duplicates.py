@@ -44,7 +44,7 @@ CELLS = 1 << 21
 
 #: Columns are divided by up to so many further n-grams.
 DEEPER = 3
-#: A column is divided if it holds so many times more pairs than the parts would have rows.
+#: A column is divided if it gives so many times more pairs than the parts would have rows.
 WORTH_DIVIDING = 4
 
 #: Bits for each document, and at most, in the map that tells whose n-gram sets are needed: 32 megabytes.
@@ -185,14 +185,17 @@ def pairs_apart(entries: DataFrame, found: DataFrame, heads: DataFrame, percent:
                    .groupBy("gram").agg(F.max_by("part", "docs").alias("home"), F.sum("docs").alias("docs"),
                                         (F.sum("docs") - F.max("docs")).alias("strays"), F.sum("steps").alias("steps"))
                    .where("strays > 0"))
-        crowded = (F.col("docs") * F.col("strays") > F.col("steps") * WORTH_DIVIDING) & F.lit(shared <= DEEPER)
-        columns = written(columns.select("gram", "home", crowded.alias("crowded")), "columns")
-        strays = written(entries.join(columns.where("not crowded"), "gram").where("part <> home").select(
+        columns = written(columns, "columns")
+        strays = written(entries.join(columns.select("gram", "home"), "gram").where("part <> home").select(
             "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("left").alias("room"), F.col("part").alias("other")), "strays")
-        here = (entries.withColumnRenamed("node", "a").join(strays, "gram").where("part <> other").where(could)
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        here = entries.withColumnRenamed("node", "a").join(strays, "gram").where("part <> other").where(could)
+        # Sizes alone rule out most pairs of a column, so those that remain are counted before any is written.
+        dense = columns.where(F.col("docs") * F.col("strays") > F.col("steps") * WORTH_DIVIDING).where(F.lit(shared <= DEEPER))
+        dense = (here.join(dense.select("gram", "steps"), "gram").groupBy("gram", "steps").count()
+                 .where(F.col("count") > F.col("steps") * WORTH_DIVIDING).select("gram"))
+        dense = written(dense, "dense")
+        here = here.join(dense, "gram", "left_anti").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = here if pairs is None else pairs.union(here)
-        dense = columns.where("crowded")
         if dense.isEmpty():
             break
         entries = written(entries.join(dense, "gram", "left_semi"), "crowded")
