@@ -112,7 +112,7 @@ def is_calendar_date(c: Column | str) -> Column:
 def instant(time: Column | str, log_date: Column | str, log_hour: Column | str) -> Column:
     """Seconds since 1970 UTC of valid time text; null unless it is a real calendar time.
 
-    The offset is taken off as written. Hours to 23, minutes and seconds to 59 are real.
+    The offset is taken off as written. Years from 0001, hours to 23, minutes and seconds to 59 are real.
     """
     time, log_date, log_hour = col_of(time), col_of(log_date), col_of(log_hour)
 
@@ -121,6 +121,7 @@ def instant(time: Column | str, log_date: Column | str, log_hour: Column | str)
 
     offset = part(23) * 3600 + part(25) * 60
     offset = F.when(F.substring(time, 22, 1) == "-", -offset).otherwise(offset)
-    days = F.unix_date(F.when(is_calendar_date(log_date), F.try_to_date(log_date, "yyyy-MM-dd")))
+    written = log_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (log_date >= "0001")
+    days = F.unix_date(F.when(written, log_date.try_cast("date")))
     seconds = days.cast("long") * 86400 + log_hour * 3600 + part(16) * 60 + part(19) - offset
     return F.when(log_hour.between(0, 23) & (part(16) < 60) & (part(19) < 60), seconds)

@@ -132,3 +132,13 @@ def valid_records(lines: DataFrame, line_col: str = "raw_line") -> DataFrame:
     """Parsed valid records, without the validity flag or the raw line."""
     parsed = parse_logs(lines, line_col)
     return parsed.where("is_valid").drop("is_valid", line_col)
+
+
+def timed_records(records: DataFrame) -> DataFrame:
+    """Records with a real calendar time, which is added as seconds since 1970 UTC in ``at``.
+
+    The time is worked out behind a generator: the filter on it would
+    otherwise repeat every pattern behind each of its parts, for every line.
+    """
+    at = C.instant("timestamp", "log_date", "log_hour")
+    return _barrier(records, records.columns, at=at).where("at is not null")

@@ -5,7 +5,7 @@ file, then line. Only requests with a real calendar time take part.
 
 One host may send a large share of all requests. Requests are therefore
 first counted per host and second, which no host can exceed, and sequences are
-followed in parts (days or minutes) that hand on to each other.
+followed in parts of time that hand on to each other or overlap.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.functions.columns import instant
-from logweave.operators.ordered import with_earlier
+from logweave.operators.parsing import timed_records
 from logweave.operators.traffic import is_error
 from logweave.sources.tables import written_once
 
@@ -22,11 +21,6 @@ IDLE_SECONDS = 1800
 DAY = 86400
 
 
-def timed_requests(records: DataFrame) -> DataFrame:
-    """Requests with a real calendar time, which is added as seconds since 1970 UTC in ``at``."""
-    return records.withColumn("at", instant("timestamp", "log_date", "log_hour")).where("at is not null")
-
-
 def part_of(seconds: int) -> Column:
     return F.floor(F.col("at") / seconds)
 
@@ -39,7 +33,7 @@ def visitor_sessions(records: DataFrame, idle_seconds: int = IDLE_SECONDS, part_
     parts; a host has few of them, however many requests it sent.
     """
     place = F.struct("file_name", "line_number")
-    seconds = timed_requests(records).groupBy("host", "at").agg(
+    seconds = timed_records(records).groupBy("host", "at").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes_transferred").alias("bytes"), F.count_if(is_error()).alias("errors"),
         F.min_by("resource_path", place).alias("entry"), F.max_by("resource_path", place).alias("exit"))
 
@@ -62,17 +56,19 @@ def visitor_sessions(records: DataFrame, idle_seconds: int = IDLE_SECONDS, part_
                          F.col("errors").alias("error_count"), F.col("entry").alias("entry_path"), F.col("exit").alias("exit_path"))
 
 
-def navigation_steps(records: DataFrame, idle_seconds: int = IDLE_SECONDS, part_seconds: int = 60) -> DataFrame:
+def navigation_steps(records: DataFrame, idle_seconds: int = IDLE_SECONDS, part_seconds: int = 4 * 3600) -> DataFrame:
     """How often visitors went from one path directly to the next within a visit.
 
     ``share`` is the part of all steps from that path which led to this one.
-    Steps are first counted per host, then per pair of paths, so a popular
-    pair is spread over its hosts.
+    A part of time borrows the requests of the ``idle_seconds`` before it, so
+    each step is found within one part. Steps are first counted per host, then
+    per pair of paths, so a popular pair is spread over its hosts.
     """
-    requests = timed_requests(records).select("host", "at", "file_name", "line_number", "resource_path", part_of(part_seconds).alias("part"))
-    steps = with_earlier(requests, ["host"], "part", ["at", "file_name", "line_number"],
-                         last={"from_path": F.col("resource_path"), "from_at": F.col("at")})
-    steps = steps.where(F.col("at") - F.col("from_at") <= idle_seconds)
+    requests = timed_records(records).select("host", "at", "file_name", "line_number", "resource_path", part_of(part_seconds).alias("own"))
+    parts = requests.withColumn("part", F.explode(F.sequence("own", F.floor((F.col("at") + idle_seconds) / part_seconds))))
+    order = Window.partitionBy("host", "part").orderBy("at", "file_name", "line_number")
+    steps = parts.withColumns({"from_path": F.lag("resource_path").over(order), "from_at": F.lag("at").over(order)})
+    steps = steps.where((F.col("own") == F.col("part")) & (F.col("at") - F.col("from_at") <= idle_seconds))
     pairs = (steps.groupBy("from_path", F.col("resource_path").alias("to_path"), "host").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("from_path", "to_path").agg(F.sum("n").alias("step_count"), F.count(F.lit(1)).alias("visitor_count")))
     totals = pairs.groupBy(F.col("from_path").alias("_from")).agg(F.sum("step_count").alias("_all"))
@@ -86,7 +82,7 @@ def request_bursts(records: DataFrame, window_seconds: int = 60, part_seconds: i
     A window that holds the most requests can start at one of them. A part of
     time borrows the first seconds of the next one, so windows reach over its end.
     """
-    seconds = timed_requests(records).groupBy("host", "at").agg(F.count(F.lit(1)).alias("requests"))
+    seconds = timed_records(records).groupBy("host", "at").agg(F.count(F.lit(1)).alias("requests"))
     own, behind = part_of(part_seconds), F.floor((F.col("at") - window_seconds + 1) / part_seconds)
     parts = seconds.withColumn("own", own).withColumn("part", F.explode(F.array_distinct(F.array(own, behind))))
     ahead = Window.partitionBy("host", "part").orderBy("at").rangeBetween(0, window_seconds - 1)
@@ -102,7 +98,7 @@ def broken_paths(records: DataFrame) -> DataFrame:
     Everything after a path's last success is an error by itself, so the
     requests need no order: errors are compared with that one moment.
     """
-    requests = timed_requests(records).where("resource_path <> ''").select(
+    requests = timed_records(records).where("resource_path <> ''").select(
         "resource_path", "host", is_error().alias("error"), F.struct("at", "file_name", "line_number").alias("moment"))
     worked = requests.where("not error").groupBy(F.col("resource_path").alias("path")).agg(F.max("moment").alias("last"))
     since = requests.where("error").join(worked, F.col("resource_path") == F.col("path")).where("moment > last")

@@ -130,3 +130,15 @@ def test_loading_again_replaces_the_unified_table(spark, lines, sf001, tmp_dir):
     number, path = current_version(spark, roots[0])
     assert number == 1 and Counter(map(tuple, spark.read.parquet(path).collect())) == rows
     assert spark.read.parquet(current_version(spark, roots[1])[1]).count() == 2
+
+
+def repeats(df):
+    """How often the job's plan matches a pattern and how often it reads its lines."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("RLIKE"), plan.count("raw_line#") and plan.count("Generate inline(array(struct(_f")
+
+
+def test_steps_match_patterns_once_per_line(lines):
+    # The second reading only adds up steps per path, from the same shuffled rows.
+    matches, readings = repeats(visits.navigation_steps(valid_records(lines)))
+    assert matches < 20 and readings <= 2
