@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import columns as C
 from logweave.functions import patterns as P
-from logweave.operators.ordered import with_earlier
+from logweave.operators.parsing import timed_records
 from logweave.schemas import REASONS, SUMMARY_COUNT_COLUMNS
 
 REASON_NAMES = [r for r, _ in REASONS]
@@ -152,20 +152,30 @@ def rejects_by_file(parsed_classified: DataFrame) -> DataFrame:
                     (F.col("n") / F.col("lines")).alias("share")))
 
 
+def _line_ranges(lines: DataFrame, range_lines: int) -> DataFrame:
+    return lines.withColumn("part", F.floor((F.col("line_number") - 1) / range_lines))
+
+
 def repeated_line_report(parsed: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
     """Per file, lines that exactly repeat the line before them: a sign of re-sent data.
 
     ``repeated_records`` are those that traffic figures count again. Lines are
-    compared per range of a file's lines, and a range's first line with the
-    last one of the range before, so that no task holds a whole file.
+    compared and counted per range of a file's lines, so that no task holds a
+    whole file. A range's first line is compared with the last one of the range
+    before, when each range is a single row.
     """
-    lines = parsed.select("file_name", "line_number", "raw_line", "is_valid",
-                          F.floor((F.col("line_number") - 1) / range_lines).alias("part"))
-    lines = with_earlier(lines, ["file_name"], "part", ["line_number"], last={"before": F.col("raw_line")})
-    lines = lines.select("file_name", "is_valid", (F.col("raw_line") == F.col("before")).alias("again"))
-    return lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total_lines"), F.count_if("again").alias("repeated_lines"),
-        F.count_if(F.col("again") & F.col("is_valid")).alias("repeated_records"))
+    lines = _line_ranges(parsed.select("file_name", "line_number", "raw_line", "is_valid"), range_lines)
+    order = Window.partitionBy("file_name", "part").orderBy("line_number")
+    lines = lines.withColumns({"again": F.col("raw_line") == F.lag("raw_line").over(order),
+                               "first": F.row_number().over(order) == 1, "last": F.lead(F.lit(False), 1, True).over(order)})
+    ranges = lines.groupBy("file_name", "part").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("again").alias("repeated"), F.count_if(F.col("again") & F.col("is_valid")).alias("records"),
+        F.max(F.when(F.col("first"), F.col("raw_line"))).alias("head"), F.bool_or(F.col("first") & F.col("is_valid")).alias("valid_head"),
+        F.max(F.when(F.col("last"), F.col("raw_line"))).alias("tail"))
+    again = F.col("head") == F.lag("tail").over(Window.partitionBy("file_name").orderBy("part"))
+    return ranges.withColumn("again", again).groupBy("file_name").agg(
+        F.sum("lines").alias("total_lines"), (F.sum("repeated") + F.count_if("again")).alias("repeated_lines"),
+        (F.sum("records") + F.count_if(F.col("again") & F.col("valid_head"))).alias("repeated_records"))
 
 
 def late_line_report(records: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
@@ -174,14 +184,24 @@ def late_line_report(records: DataFrame, range_lines: int = RANGE_LINES) -> Data
     Sizes the lateness that a streaming job must allow for. Lines without a
     real calendar time are passed over. Times are compared as instants, with
     their offsets taken off; the delay is against the latest instant so far
-    in the file. Each range of a file's lines takes the last and the latest
-    instant from the ranges before it.
+    in the file. Lines are compared and counted per range of a file's lines.
+    What earlier ranges add is worked out when a range is one row per day: its
+    first line may be late too, and its earliest late line lies furthest
+    behind their latest instant.
     """
-    timed = records.select("file_name", "line_number", "log_date", C.instant("timestamp", "log_date", "log_hour").alias("at"),
-                           F.floor((F.col("line_number") - 1) / range_lines).alias("part")).where("at is not null")
-    seen = with_earlier(timed, ["file_name"], "part", ["line_number", "at"],
-                        last={"before": F.col("at")}, highest={"latest": F.col("at")})
-    late = F.col("at") < F.col("before")
-    return seen.groupBy("file_name", "log_date").agg(
-        F.count(F.lit(1)).alias("timed_lines"), F.count_if(late).alias("late_lines"),
-        F.coalesce(F.max(F.when(late, F.col("latest") - F.col("at"))), F.lit(0)).cast("long").alias("max_delay_seconds"))
+    timed = _line_ranges(timed_records(records).select("file_name", "line_number", "log_date", "at"), range_lines)
+    order = Window.partitionBy("file_name", "part").orderBy("line_number", "at")
+    seen = timed.withColumns({"before": F.lag("at").over(order), "after": F.lead("at").over(order),
+                              "latest": F.max("at").over(order.rowsBetween(Window.unboundedPreceding, -1))})
+    at, late = F.col("at"), F.col("at") < F.col("before")
+    ranges = seen.groupBy("file_name", "part", "log_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late"), F.max(F.when(late, F.col("latest") - at)).alias("delay"),
+        F.min(F.when(late, at)).alias("earliest"), F.max("at").alias("latest"),
+        F.max(F.when(F.col("before").isNull(), at)).alias("head"), F.max(F.when(F.col("after").isNull(), at)).alias("tail"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumns({"latest": F.max("latest").over(earlier),
+                                 "late_head": F.when(F.col("head") < F.last("tail", ignorenulls=True).over(earlier), F.col("head"))})
+    delay = F.greatest("delay", F.col("latest") - F.least("earliest", "late_head"))
+    return ranges.groupBy("file_name", "log_date").agg(
+        F.sum("lines").alias("timed_lines"), (F.sum("late") + F.count("late_head")).alias("late_lines"),
+        F.coalesce(F.max(delay), F.lit(0)).cast("long").alias("max_delay_seconds"))

@@ -142,3 +142,9 @@ def test_steps_match_patterns_once_per_line(lines):
     # The second reading only adds up steps per path, from the same shuffled rows.
     matches, readings = repeats(visits.navigation_steps(valid_records(lines)))
     assert matches < 20 and readings <= 2
+
+
+def test_late_lines_are_found_in_one_reading(lines):
+    matches, readings = repeats(quality.late_line_report(valid_records(lines)))
+    assert matches < 10 and readings == 1
+    assert repeats(quality.repeated_line_report(parse_logs(lines)))[1] == 1
