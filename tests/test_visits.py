@@ -135,7 +135,7 @@ def test_loading_again_replaces_the_unified_table(spark, lines, sf001, tmp_dir):
 def repeats(df):
     """How often the job's plan matches a pattern and how often it reads its lines."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return plan.count("RLIKE"), plan.count("raw_line#") and plan.count("Generate inline(array(struct(_f")
+    return plan.count("RLIKE"), plan.count("Generate inline(array(struct(_f")
 
 
 def test_steps_match_patterns_once_per_line(lines):
@@ -148,3 +148,8 @@ def test_late_lines_are_found_in_one_reading(lines):
     matches, readings = repeats(quality.late_line_report(valid_records(lines)))
     assert matches < 10 and readings == 1
     assert repeats(quality.repeated_line_report(parse_logs(lines)))[1] == 1
+
+
+def test_sessions_match_patterns_once_per_line(lines):
+    matches, readings = repeats(visits.visitor_sessions(valid_records(lines)))
+    assert matches < 10 and readings == 1
