@@ -153,3 +153,8 @@ def test_late_lines_are_found_in_one_reading(lines):
 def test_sessions_match_patterns_once_per_line(lines):
     matches, readings = repeats(visits.visitor_sessions(valid_records(lines)))
     assert matches < 10 and readings == 1
+
+
+def test_bursts_match_patterns_once_per_line(lines):
+    matches, readings = repeats(visits.request_bursts(valid_records(lines)))
+    assert matches < 10 and readings == 1
