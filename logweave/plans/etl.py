@@ -223,7 +223,10 @@ def run_pipeline(spark: SparkSession, paths: Sequence[str], store_root: str, wor
             # Staging of a fresh run replaces the previous run's batch files.
             tsv.write_batch_tsv(batching.batch_fixed(dated, batch_size), tsv_path,
                                 mode="overwrite")
-            query_rows = tsv.scan_records_tsv(spark, tsv_path)
+            # The batch files are read back once; every query reads the typed rows.
+            staged = os.path.join(work_root, "staged")
+            tsv.scan_records_tsv(spark, tsv_path).write.mode("overwrite").parquet(staged)
+            query_rows = spark.read.parquet(staged)
         else:
             query_rows = stage_records(records, os.path.join(work_root, "staged"))
 

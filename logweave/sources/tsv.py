@@ -27,7 +27,9 @@ def unescaped(field: Column) -> Column:
     out = F.replace(field, F.lit(ESCAPES[0][1]), F.lit(HELD))
     for raw, written in ESCAPES[1:]:
         out = F.replace(out, F.lit(written), F.lit(raw))
-    return F.when(field != NULL, F.replace(out, F.lit(HELD), F.lit(ESCAPES[0][0])))
+    # Few fields hold a backslash, and only those need the replacements.
+    held = F.when(field != NULL, F.replace(out, F.lit(HELD), F.lit(ESCAPES[0][0])))
+    return F.when(F.contains(field, F.lit(ESCAPES[0][0])), held).otherwise(field)
 
 
 def typed_lines(lines: DataFrame, layout: list[tuple[str, str]], *keep: str) -> DataFrame:
@@ -39,7 +41,9 @@ def typed_lines(lines: DataFrame, layout: list[tuple[str, str]], *keep: str) ->
             value = value.try_cast(kind) if kind == "double" else parse_integer(value, kind)
             ok = ok & value.isNotNull()
         typed.append(value.alias(name))
-    return lines.select(F.split("value", "\t", -1).alias("fields"), *keep).where(ok).select(*typed, *keep)
+    # Behind a generator, so that a line is split once and not for every use of a field.
+    fields = F.inline(F.array(F.struct(F.split("value", "\t", -1).alias("fields"))))
+    return lines.select(fields, *keep).where(ok).select(*typed, *keep)
 
 
 def write_batch_tsv(batched: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -171,3 +171,10 @@ def test_exported_paths_with_a_tab_come_back(spark, tmp_dir):
                                "total_bytes long, distinct_hosts long")
     tsv.export_results(q2, path)
     assert tsv.scan_results_tsv(spark, path, "q2").collect() == q2.collect()
+
+
+def test_batch_lines_are_split_once(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "batches")
+    tsv.write_batch_tsv(records_df(spark), path)
+    plan = tsv.scan_records_tsv(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
