@@ -7,10 +7,11 @@ so the same text serves the SQL checks). They end with ``\\z`` rather than
 
 # Whitespace as Python's str.isspace() sees it within U+0000..U+00FF:
 # TAB, LF, VT, FF, CR, U+001C..U+001F, SPACE, U+0085 (NEL), U+00A0 (NBSP).
-WHITESPACE_CLASS = r"\x09-\x0D\x1C-\x20\x85\xA0"
-WS = f"[{WHITESPACE_CLASS}]"
-# The same characters as a plain string, for trimming without a regex.
 WHITESPACE_CHARS = "".join(chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0])
+# Written without ranges: Java looks single characters up in one table, but tries
+# ranges one by one for each character of the text, which takes several times as long.
+WHITESPACE_CLASS = "".join(rf"\x{ord(c):02X}" for c in WHITESPACE_CHARS)
+WS = f"[{WHITESPACE_CLASS}]"
 TOKEN = f"[^{WHITESPACE_CLASS}]+"
 
 # Joins captured groups inside one string. A private-use character cannot

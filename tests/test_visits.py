@@ -4,10 +4,12 @@ import datetime as dt
 import hashlib
 import hmac
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from logweave.functions import patterns
 from logweave.operators import pseudonyms, quality, traffic, visits
 from logweave.operators.parsing import parse_logs, valid_records
 from logweave.plans.unified import load_unified_records
@@ -158,3 +160,9 @@ def test_sessions_match_patterns_once_per_line(lines):
 def test_bursts_match_patterns_once_per_line(lines):
     matches, readings = repeats(visits.request_bursts(valid_records(lines)))
     assert matches < 10 and readings == 1
+
+
+def test_whitespace_is_matched_without_ranges():
+    found = [chr(i) for i in range(256) if re.fullmatch(patterns.WS, chr(i))]
+    assert found == [chr(i) for i in range(256) if chr(i).isspace()]
+    assert "-" not in patterns.WS
