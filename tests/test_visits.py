@@ -166,3 +166,8 @@ def test_whitespace_is_matched_without_ranges():
     found = [chr(i) for i in range(256) if re.fullmatch(patterns.WS, chr(i))]
     assert found == [chr(i) for i in range(256) if chr(i).isspace()]
     assert "-" not in patterns.WS
+
+
+def test_bursts_read_lines_without_ranges_of_whitespace(lines):
+    plan = visits.request_bursts(valid_records(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert patterns.TOKEN in plan and r"\x09-\x0D" not in plan
