@@ -36,20 +36,10 @@ def nth_token(c: Column | str, n: int) -> Column:
     return F.regexp_extract_all(col_of(c), F.lit(f"({P.TOKEN})"), F.lit(1)).getItem(n - 1)
 
 
-def shape_groups(c: Column | str, pattern: str, groups: int) -> Column:
-    """Array of the capture groups of an anchored pattern; size 1 if no match.
-
-    One regex evaluation yields every group: the match is rewritten into
-    the groups joined by a separator that cannot occur in the text.
-    """
-    repl = P.FIELD_SEP.join(f"${i}" for i in range(1, groups + 1))
-    return F.split(F.regexp_replace(col_of(c), pattern, repl), P.FIELD_SEP, -1)
-
-
 def parse_integer(c: Column | str, type_name: str) -> Column:
     """Integer text by Python's int() rules, null when malformed or too large."""
     c = col_of(c)
-    digits = F.regexp_replace(c, "_", "")
+    digits = F.replace(c, F.lit("_"), F.lit(""))
     return F.when(c.rlike(P.INTEGER_SHAPE), digits.try_cast(type_name))
 
 

@@ -22,7 +22,6 @@ FIELD_SEP = "\uE000"
 LINE_SHAPE = (
     rf"^({TOKEN}) ({TOKEN}) ({TOKEN}) \[([^\]]+)\] \"([^\"]*)\" ({TOKEN}) ({TOKEN})\z"
 )
-LINE_FIELDS = 7
 
 # method path [protocol], single spaces.
 REQUEST_SHAPE = rf"^({TOKEN}) ({TOKEN})(?: ({TOKEN}))?\z"

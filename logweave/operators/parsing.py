@@ -34,29 +34,33 @@ def line_fields(lines: DataFrame, line_col: str = "raw_line") -> DataFrame:
     ``status_text``, ``bytes_text``.
     """
     keep = lines.columns
-    staged = _barrier(lines, keep, _f=C.shape_groups(C.strip_ws(line_col), P.LINE_SHAPE,
-                                                     P.LINE_FIELDS))
+    # A match becomes " host status bytes time]request". Stripped text never starts with a
+    # space, so nothing else does; a plain-text separator keeps the rewritten line cheap to split.
+    found = F.regexp_replace(C.strip_ws(line_col), P.LINE_SHAPE, " $1 $6 $7 $4]$5")
+    staged = _barrier(lines, keep, _f=F.split(found, " ", 5))
     f = F.col("_f")
-    ok = F.size(f) == P.LINE_FIELDS
+    ok = (F.size(f) == 5) & (_item(f, 1) == "")
+    time = F.substring_index(_item(f, 5), "]", 1)
     return staged.select(
         *keep,
         ok.alias("shape_ok"),
-        F.when(ok, _item(f, 1)).alias("host"),
-        F.when(ok, _item(f, 4)).alias("time_text"),
-        F.when(ok, _item(f, 5)).alias("request"),
-        F.when(ok, _item(f, 6)).alias("status_text"),
-        F.when(ok, _item(f, 7)).alias("bytes_text"),
+        F.when(ok, _item(f, 2)).alias("host"),
+        F.when(ok, time).alias("time_text"),
+        F.when(ok, F.substr(_item(f, 5), F.length(time) + 2)).alias("request"),
+        F.when(ok, _item(f, 3)).alias("status_text"),
+        F.when(ok, _item(f, 4)).alias("bytes_text"),
     )
 
 
-def derive_date_hour(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
+def derive_date_hour(df: DataFrame, time_col: str = "timestamp", shape_ok: Column | None = None) -> DataFrame:
     """Adds ``log_date`` (YYYY-MM-DD as written) and ``log_hour`` from time text.
 
     No zone conversion and no calendar check: ``31/Feb/2026:25:00:99`` gives
-    ``2026-02-31`` and 25. Text that lacks the time shape gives nulls.
+    ``2026-02-31`` and 25. Text that lacks the time shape gives nulls;
+    ``shape_ok`` tells which text has it, where that is already known.
     """
     t = F.col(time_col)
-    ok = C.time_shape_ok(t)
+    ok = C.time_shape_ok(t) if shape_ok is None else shape_ok
     return df.withColumns({
         "log_date": F.when(ok, C.log_date_of_time(t)),
         "log_hour": F.when(ok, C.log_hour_of_time(t)),
@@ -108,14 +112,18 @@ def parse_logs(lines: DataFrame, line_col: str = "raw_line") -> DataFrame:
     Common Log Format shape, its time has the ``DD/Mon/YYYY:HH:MM:SS +ZZZZ``
     shape, and status and bytes are integers; otherwise all nine fields are
     null.
+
+    What decides on validity is worked out behind a generator, since every
+    filter and column that depends on it would otherwise repeat its patterns.
     """
     keep = lines.columns
-    df = line_fields(lines, line_col)
-    df = coerce_status_bytes(df)
+    fields = line_fields(lines, line_col)
+    df = _barrier(coerce_status_bytes(fields), fields.columns, status_code=F.col("status_code"),
+                  bytes_transferred=F.col("bytes_transferred"), time_ok=C.time_shape_ok("time_text"))
     df = df.withColumn("timestamp", F.col("time_text"))
-    df = derive_date_hour(df, "timestamp")
+    df = derive_date_hour(df, "timestamp", F.col("time_ok"))
     df = split_request(df, "request")
-    valid = F.col("shape_ok") & F.col("numbers_ok") & F.col("log_date").isNotNull()
+    valid = F.col("shape_ok") & F.col("status_code").isNotNull() & F.col("bytes_transferred").isNotNull() & F.col("time_ok")
     return df.select(
         *keep,
         F.coalesce(valid, F.lit(False)).alias("is_valid"),

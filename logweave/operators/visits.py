@@ -81,12 +81,18 @@ def request_bursts(records: DataFrame, window_seconds: int = 60, part_seconds: i
 
     A window that holds the most requests can start at one of them. A part of
     time borrows the first seconds of the next one, so windows reach over its end.
+    What a window holds is the difference of two running totals: adding up each
+    window by itself takes longer the more seconds of it have requests.
     """
     seconds = timed_records(records).groupBy("host", "at").agg(F.count(F.lit(1)).alias("requests"))
     own, behind = part_of(part_seconds), F.floor((F.col("at") - window_seconds + 1) / part_seconds)
     parts = seconds.withColumn("own", own).withColumn("part", F.explode(F.array_distinct(F.array(own, behind))))
-    ahead = Window.partitionBy("host", "part").orderBy("at").rangeBetween(0, window_seconds - 1)
-    found = parts.withColumn("held", F.sum("requests").over(ahead)).where("own = part")
+    order = Window.partitionBy("host", "part").orderBy("at")
+
+    def total(ahead: int) -> Column:
+        return F.sum("requests").over(order.rangeBetween(Window.unboundedPreceding, ahead))
+
+    found = parts.withColumn("held", total(window_seconds - 1) - total(0) + F.col("requests")).where("own = part")
     peak = F.max(F.struct("held", (-F.col("at")).alias("sooner")))
     return found.groupBy("host").agg(F.sum("requests").alias("request_count"), peak.alias("peak")).select(
         "host", "request_count", F.col("peak.held").alias("peak_requests"), F.timestamp_seconds(-F.col("peak.sooner")).alias("peak_start"))

@@ -171,3 +171,14 @@ def test_whitespace_is_matched_without_ranges():
 def test_bursts_read_lines_without_ranges_of_whitespace(lines):
     plan = visits.request_bursts(valid_records(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert patterns.TOKEN in plan and r"\x09-\x0D" not in plan
+
+
+def test_bursts_keep_running_totals(lines):
+    # Frames that start anew at each row would add up a busy minute's seconds once for every second.
+    plan = visits.request_bursts(valid_records(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("specifiedwindowframe(") == plan.count("unboundedpreceding$()") == 2
+
+
+def test_validity_is_decided_once_per_line(lines):
+    plan = visits.request_bursts(valid_records(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count(patterns.TIME_SHAPE), plan.count(patterns.INTEGER_SHAPE)) == (1, 2)
